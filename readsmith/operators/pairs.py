@@ -14,7 +14,6 @@ from readsmith.functions.headers import header_columns, pair_id
 from readsmith.functions.trims import standard_prefix_len
 from readsmith.operators.delivery import latest_deliveries
 
-RECORD = F.concat_ws("\n", "name1", "seq", "name2", "phred")
 
 
 def mate_reads(records: DataFrame, files: DataFrame) -> DataFrame:
