@@ -50,10 +50,21 @@ def with_offsets(records: DataFrame, files: DataFrame, runs: DataFrame) -> DataF
     return records.join(file_offsets(records, files, runs), "file_id")
 
 
+# Printable quality characters '!' (33) to '~' (126) and their Phred+64 -> Phred+33 images.
+_PRINTABLE = "".join(chr(c) for c in range(33, 127))
+_SHIFTED = "".join(chr(max(c - 31, 33)) for c in range(33, 127))
+
+
 def to_phred33(records_with_offset: DataFrame) -> DataFrame:
-    """Re-encode Phred+64 quality strings as Phred+33 (below '!' becomes '!')."""
-    shifted = F.array_join(F.transform(codes("phred"), lambda c: F.chr(F.greatest(c - 31, F.lit(33)))), "")
-    return records_with_offset.withColumn("phred", F.when(F.col("offset") == 64, shifted).otherwise(F.col("phred")))
+    """Re-encode Phred+64 quality strings as Phred+33 (below '!' becomes '!').
+
+    Printable strings go through one ``translate``; anything else falls back to
+    per-character arithmetic.
+    """
+    phred = F.col("phred")
+    slow = F.array_join(F.transform(codes(phred), lambda c: F.chr(F.greatest(c - 31, F.lit(33)))), "")
+    shifted = F.when(phred.rlike("^[!-~]*$"), F.translate(phred, _PRINTABLE, _SHIFTED)).otherwise(slow)
+    return records_with_offset.withColumn("phred", F.when(F.col("offset") == 64, shifted).otherwise(phred))
 
 
 def _low_class(offset: int, threshold: int) -> str:
@@ -97,16 +108,22 @@ def quality_end_trim(records_with_offset: DataFrame, leading: int = 3, trailing:
 
 
 def sliding_window_cut(phred: Column, offset: Column, window: int, threshold: int) -> Column:
-    """Kept length under a sliding-window trim of width ``window`` and mean ``threshold``."""
+    """Kept length under a sliding-window trim of width ``window`` and mean ``threshold``.
+
+    Window sums are built from ``window`` shifted slices of the score array, so
+    the cost is linear in read length.
+    """
     qs = scores(phred, offset)
     n = F.length(phred)
-    starts = F.sequence(F.lit(0), n - window)
-    below = F.filter(starts, lambda i: F.aggregate(F.slice(qs, i + 1, window), F.lit(0), lambda a, b: a + b)
-                     < window * threshold)
+    m = n - window + 1
+    sums = F.slice(qs, 1, m)
+    for j in range(1, window):
+        sums = F.zip_with(sums, F.slice(qs, j + 1, m), lambda a, b: a + b)
+    first_low = F.array_position(F.transform(sums, lambda v: v < window * threshold), True)
     total = F.aggregate(qs, F.lit(0).cast("long"), lambda a, b: a + b)
     return (F.when(n == 0, F.lit(0))
             .when(n < window, F.when(total >= F.lit(threshold) * n, n).otherwise(F.lit(0)))
-            .when(F.size(below) > 0, F.element_at(below, 1))
+            .when(first_low > 0, (first_low - 1).cast("int"))
             .otherwise(n))
 
 

@@ -13,6 +13,16 @@ READ_COLUMNS = ["path", "read_idx", "file_id", "run_id", "run_name", "mate",
                 "name1", "seq", "name2", "phred", "qual_offset"]
 
 
+READ_TYPES = {"path": "string", "read_idx": "bigint", "file_id": "bigint", "run_id": "bigint", "run_name": "string",
+              "mate": "int", "name1": "string", "seq": "string", "name2": "string", "phred": "string",
+              "qual_offset": "int"}
+
+
+def typed(df: DataFrame) -> DataFrame:
+    """Reads-table columns in order with their declared types (partition folders lose the types)."""
+    return df.select(*[F.col(c).cast(t).alias(c) for c, t in READ_TYPES.items()])
+
+
 def reads_table(records: DataFrame, files: DataFrame, runs: DataFrame) -> DataFrame:
     """Valid records of each path's latest delivery joined to their run.
 

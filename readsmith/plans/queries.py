@@ -457,3 +457,114 @@ def sam_pair_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lines_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_lines(Inputs(spark, tables_dir).lines)
+
+
+# ---- jobs that write outputs (into a fresh folder under spark.checkpoint.dir) -------
+
+def _work(spark: SparkSession, label: str) -> str:
+    from readsmith.tables import new_work_dir
+
+    return new_work_dir(spark, label)
+
+
+def trim_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from readsmith.plans.jobs import trim_preview_job as job
+
+    return job(Inputs(spark, tables_dir).records, 10)
+
+
+def reads_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from readsmith.plans.jobs import reads_ingest_job as job
+
+    t = Inputs(spark, tables_dir)
+    root = _work(spark, "reads_ingest")
+    return job(spark, t.lines, t.files, t.runs, root + "/reads", root + "/quarantine")
+
+
+def reads_ingest_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from readsmith.plans.jobs import reads_ingest_incremental as job
+
+    t = Inputs(spark, tables_dir)
+    return job(spark, t.lines, t.files, t.runs, _work(spark, "reads_incremental"), n_batches=3)
+
+
+def fastq_export_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from readsmith.plans.jobs import fastq_export_by_run as job
+
+    return job(spark, ingested_reads(Inputs(spark, tables_dir)), _work(spark, "export_by_run"))
+
+
+def reference_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from readsmith.plans.jobs import reference_ingest_job as job
+
+    return job(spark, Inputs(spark, tables_dir).fasta, _work(spark, "reference"))
+
+
+def sam_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from readsmith.plans.jobs import sam_ingest_job as job
+
+    return job(spark, Inputs(spark, tables_dir).sam, _work(spark, "sam_ingest"))
+
+
+def align_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from readsmith.plans.jobs import align_pairs_job as job
+
+    t = Inputs(spark, tables_dir)
+    return job(spark, t.records, t.files, t.fasta, _work(spark, "align_pairs"))
+
+
+def trimmer_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from readsmith.plans.jobs import trimmer_chain_job as job
+
+    t = Inputs(spark, tables_dir)
+    return job(spark, t.records, t.files, t.runs, t.adapters, _work(spark, "trimmer_chain"))
+
+
+def dedup_reads_by_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from readsmith.plans.jobs import write_table
+
+    return write_table(dedup_reads(spark, tables_dir), _work(spark, "dedup_reads"))
+
+
+def fastq_interleave_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Interleaved pairs, written as text with both mates of a pair in one record."""
+    out = _work(spark, "interleave")
+    df = fastq_interleave(spark, tables_dir)
+    df.select("value").write.mode("errorifexists").text(out)
+    return df
+
+
+def trim_pairs_sync_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trim both mates; write paired survivors interleaved and single survivors to an unpaired folder."""
+    t = Inputs(spark, tables_dir)
+    from readsmith.tables import checkpointed
+
+    p = checkpointed(pairs.trim_pairs_sync(t.records, t.files, 36))
+    root = _work(spark, "pairs_sync")
+    k1, k2 = F.col("len1"), F.col("len2")
+
+    def rec(i, k):
+        return [F.col(f"name1{i}"), F.col(f"seq{i}").substr(F.lit(1), k), F.col(f"name2{i}"),
+                F.col(f"phred{i}").substr(F.lit(1), k)]
+
+    p.where("status = 'both'").select(F.concat_ws("\n", *rec(1, k1), *rec(2, k2)).alias("value")) \
+        .write.mode("errorifexists").text(root + "/paired")
+    single = p.where("status = 'mate1_only'").select(F.concat_ws("\n", *rec(1, k1)).alias("value")).unionByName(
+        p.where("status = 'mate2_only'").select(F.concat_ws("\n", *rec(2, k2)).alias("value")))
+    single.write.mode("errorifexists").text(root + "/unpaired")
+    return p.select("run_id", "lane", "pair_id", "len1", "len2", "status")
+
+
+def sam_to_fastq_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from readsmith.plans.jobs import write_mate_fastq
+
+    return write_mate_fastq(sam_to_fastq(spark, tables_dir), _work(spark, "sam_to_fastq"))
+
+
+def sam_coordinate_sort_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from readsmith.plans.jobs import write_sorted_sam
+
+    t = Inputs(spark, tables_dir)
+    aln = alignments(t.sam)
+    ranked = sam_ops.coordinate_sort(aln, t.sam)
+    return write_sorted_sam(aln, t.sam, ranked, _work(spark, "sam_sorted"))

@@ -32,17 +32,21 @@ def read_fastq_compat(spark: SparkSession, paths) -> DataFrame:
     return rec.select("name1", "seq", "name2", checked.alias("phred"))
 
 
-def numbered_lines(spark: SparkSession, paths) -> DataFrame:
-    """Every line of the input files with its 0-based line number: ``file_path, file, line_no, line``."""
+def numbered_lines(spark: SparkSession, paths, keep: list[str] | None = None) -> DataFrame:
+    """Every line of the input files with its 0-based line number: ``file_path, file, line_no, line``.
+
+    ``keep`` names partition columns discovered from the folder layout to carry along.
+    """
+    keep = keep or []
     raw = spark.read.text(paths, lineSep="\n").select(
-        F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_path"),
+        *keep, F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("_id"))
     splits = raw.groupBy("file_path", "block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_id0"))
     w = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_first", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     return raw.join(splits, ["file_path", "block"]).select(
-        "file_path", "file", (F.col("_first") + F.col("_id") - F.col("_id0")).alias("line_no"), "line")
+        *keep, "file_path", "file", (F.col("_first") + F.col("_id") - F.col("_id0")).alias("line_no"), "line")
 
 
 def read_fastq(spark: SparkSession, paths) -> DataFrame:
