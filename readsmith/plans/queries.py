@@ -568,3 +568,36 @@ def sam_coordinate_sort_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     aln = alignments(t.sam)
     ranked = sam_ops.coordinate_sort(aln, t.sam)
     return write_sorted_sam(aln, t.sam, ranked, _work(spark, "sam_sorted"))
+
+
+# ---- streams over the tables ---------------------------------------------------------
+
+LINES_SCHEMA = "file_id bigint, line_no bigint, line string"
+FILES_SCHEMA = "file_id bigint, run_id bigint, lane int, mate int, path string, codec string, arrived_at timestamp"
+
+
+def _table_stream(spark: SparkSession, tables_dir: str, name: str, schema: str, max_files: int = 1) -> DataFrame:
+    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet") \
+        .option("maxFilesPerTrigger", max_files).parquet(tables_dir)
+
+
+def stream_qc_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from readsmith.streaming.qc_stream import run_totals, start_qc_stream
+
+    t = Inputs(spark, tables_dir)
+    root = _work(spark, "qc_stream")
+    q_ = start_qc_stream(spark, _table_stream(spark, tables_dir, "fastq_lines", LINES_SCHEMA), t.files,
+                         root + "/out", root + "/checkpoint", available_now=True)
+    q_.awaitTermination()
+    return run_totals(spark, root + "/out")
+
+
+def stream_delivery_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from readsmith.streaming.lateness_stream import start_lateness_stream
+
+    t = Inputs(spark, tables_dir)
+    root = _work(spark, "lateness_stream")
+    q_ = start_lateness_stream(spark, _table_stream(spark, tables_dir, "fastq_files", FILES_SCHEMA), t.runs,
+                               root + "/out", root + "/checkpoint", available_now=True)
+    q_.awaitTermination()
+    return spark.read.parquet(root + "/out")
