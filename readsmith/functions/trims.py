@@ -78,3 +78,10 @@ def suffix(s, n) -> Column:
     """Last ``n`` characters of ``s`` (empty when ``n`` is 0)."""
     s, n = _col(s), _col(n)
     return s.substr(F.length(s) - n + 1, n)
+
+
+def after_last_bad(s, phred, bad: str = DEFAULT_BAD_SCORES) -> Column:
+    """Characters of ``s`` after the position of the last bad score in ``phred`` (positions aligned)."""
+    s, phred = _col(s), _col(phred)
+    start = F.length(phred) - standard_suffix_len(phred, bad) + 1
+    return s.substr(start, F.lit(1 << 30))

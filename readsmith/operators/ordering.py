@@ -15,29 +15,38 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK = 1 << 20
 
 
-def carry_forward(df: DataFrame, order: str, value: str, out: str, block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """Add ``out``: the last non-NULL ``value`` at or before each row in ``order``."""
-    blk = F.floor(F.col(order) / block_size)
-    df = df.withColumn("_blk", blk)
-    last_in_block = df.where(F.col(value).isNotNull()).groupBy("_blk").agg(
-        F.max_by(F.col(value), F.col(order)).alias("_v"))
-    blocks = df.select("_blk").distinct().join(last_in_block, "_blk", "left")
-    prior = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = blocks.select("_blk", F.last("_v", ignorenulls=True).over(prior).alias("_carry"))
-    within = Window.partitionBy("_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return df.join(carry, "_blk").withColumn(
+def carry_forward(df: DataFrame, order: str, value: str, out: str, block_size: int = DEFAULT_BLOCK,
+                  partition: list[str] | None = None, inclusive: bool = True, reverse: bool = False) -> DataFrame:
+    """Add ``out``: the last non-NULL ``value`` at (or, not ``inclusive``, strictly) before each row.
+
+    Rows are ordered by ``order`` within each ``partition`` group (descending
+    when ``reverse``, which makes it "the next value at or after").
+    """
+    part = list(partition or [])
+    key = -F.col(order) if reverse else F.col(order)
+    df = df.withColumn("_o", key).withColumn("_blk", F.floor(F.col("_o") / block_size))
+    last_in_block = df.where(F.col(value).isNotNull()).groupBy(*part, "_blk").agg(
+        F.max_by(F.col(value), F.col("_o")).alias("_v"))
+    blocks = df.select(*part, "_blk").distinct().join(last_in_block, part + ["_blk"], "left")
+    prior = Window.partitionBy(*part).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = blocks.select(*part, "_blk", F.last("_v", ignorenulls=True).over(prior).alias("_carry"))
+    upto = 0 if inclusive else -1
+    within = Window.partitionBy(*part, "_blk").orderBy("_o").rowsBetween(Window.unboundedPreceding, upto)
+    return df.join(carry, part + ["_blk"]).withColumn(
         out, F.coalesce(F.last(F.col(value), ignorenulls=True).over(within), F.col("_carry"))
-    ).drop("_blk", "_carry")
+    ).drop("_blk", "_carry", "_o")
 
 
-def prefix_sum(df: DataFrame, order: str, value: str, out: str, block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over all rows strictly before each row in ``order``."""
+def prefix_sum(df: DataFrame, order: str, value: str, out: str, block_size: int = DEFAULT_BLOCK,
+               partition: list[str] | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over rows strictly before each row (within ``partition``)."""
+    part = list(partition or [])
     df = df.withColumn("_blk", F.floor(F.col(order) / block_size))
-    totals = df.groupBy("_blk").agg(F.sum(value).alias("_t"))
-    prior = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select("_blk", F.coalesce(F.sum("_t").over(prior), F.lit(0)).alias("_carry"))
-    within = Window.partitionBy("_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return df.join(carry, "_blk").withColumn(
+    totals = df.groupBy(*part, "_blk").agg(F.sum(value).alias("_t"))
+    prior = Window.partitionBy(*part).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*part, "_blk", F.coalesce(F.sum("_t").over(prior), F.lit(0)).alias("_carry"))
+    within = Window.partitionBy(*part, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return df.join(carry, part + ["_blk"]).withColumn(
         out, (F.col("_carry") + F.coalesce(F.sum(value).over(within), F.lit(0))).cast("long")
     ).drop("_blk", "_carry")
 

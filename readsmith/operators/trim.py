@@ -45,9 +45,8 @@ def standard_trailing(records: DataFrame, bad: str = DEFAULT_BAD_SCORES) -> Data
 
 def standard_leading(records: DataFrame, bad: str = DEFAULT_BAD_SCORES) -> DataFrame:
     """Cut ``seq`` and ``phred`` to the longest suffix of ``phred`` without a bad score."""
-    k = T.standard_suffix_len("phred", bad)
-    return records.withColumn("_k", k).withColumns(
-        {"seq": T.suffix("seq", "_k"), "phred": T.suffix("phred", "_k")}).drop("_k")
+    return records.withColumns({"seq": T.after_last_bad("seq", "phred", bad),
+                                "phred": T.after_last_bad("phred", "phred", bad)})
 
 
 def standard_compare(records: DataFrame, bad: str = DEFAULT_BAD_SCORES) -> DataFrame:
@@ -55,10 +54,10 @@ def standard_compare(records: DataFrame, bad: str = DEFAULT_BAD_SCORES) -> DataF
     lead = T.standard_suffix_len("phred", bad)
     trail = T.standard_prefix_len("phred", bad)
     return records.select(
-        "file_id", "read_idx", "seq", lead.alias("leading_kept"), trail.alias("trailing_kept"),
+        "file_id", "read_idx", "seq", "phred", lead.alias("leading_kept"), trail.alias("trailing_kept"),
     ).select(
         "file_id", "read_idx", F.col("seq").alias("original"),
-        T.suffix("seq", "leading_kept").alias("leadingTrim"),
+        F.col("seq").substr(F.length("phred") - F.col("leading_kept") + 1, F.lit(1 << 30)).alias("leadingTrim"),
         T.prefix("seq", "trailing_kept").alias("trailingTrim"),
         F.col("leading_kept").cast("int"), F.col("trailing_kept").cast("int"),
     )

@@ -601,3 +601,9 @@ def stream_delivery_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
                                root + "/out", root + "/checkpoint", available_now=True)
     q_.awaitTermination()
     return spark.read.parquet(root + "/out")
+
+
+def fastq_parse_wrapped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from readsmith.sources.fastq_wrapped import parse_wrapped_fastq
+
+    return parse_wrapped_fastq(Inputs(spark, tables_dir).lines)

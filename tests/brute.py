@@ -229,3 +229,43 @@ def floor_div(a, b):
 
 
 __all__ = ["Counter", "defaultdict"]
+
+
+def parse_wrapped(folder):
+    return parse_wrapped_df(load(folder, "fastq_lines"))
+
+
+def parse_wrapped_df(lines):
+    lines = lines.drop_duplicates(["file_id", "line_no"])
+    out = []
+    for fid, g in lines.groupby("file_id"):
+        ls = []
+        for no, line in sorted(zip(g.line_no, g.line)):
+            if line.endswith("\r"):
+                line = line[:-1]
+            if line != "":
+                ls.append((int(no), line))
+        i, idx = 0, 0
+        while i < len(ls):
+            no, line = ls[i]
+            if not line.startswith("@"):
+                i += 1
+                continue
+            name1, i = line, i + 1
+            seq = []
+            while i < len(ls) and not ls[i][1].startswith("+"):
+                seq.append(ls[i][1])
+                i += 1
+            seq = "".join(seq)
+            name2 = phred = None
+            if i < len(ls):
+                name2, i = ls[i][1], i + 1
+                ph = ""
+                while len(ph) < len(seq) and i < len(ls):
+                    ph += ls[i][1]
+                    i += 1
+                phred = ph
+            out.append(dict(file_id=int(fid), read_idx=idx, line_no=no, name1=name1, seq=seq, name2=name2, phred=phred,
+                            valid=name2 is not None and len(phred) == len(seq)))
+            idx += 1
+    return out

@@ -269,3 +269,7 @@ def test_header_fields(spark, folder, recs):
                          index=g[6], mate=int(g[7]))
         exp.append(d)
     assert_same(q.header_fields_parse(spark, folder), exp)
+
+
+def test_fastq_parse_wrapped(spark, folder):
+    assert_same(q.fastq_parse_wrapped(spark, folder), B.parse_wrapped(folder))
