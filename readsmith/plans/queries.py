@@ -607,3 +607,17 @@ def fastq_parse_wrapped(spark: SparkSession, tables_dir: str) -> DataFrame:
     from readsmith.sources.fastq_wrapped import parse_wrapped_fastq
 
     return parse_wrapped_fastq(Inputs(spark, tables_dir).lines)
+
+
+def max_info_trim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from readsmith.operators.readthrough import max_info_trim as trim_max_info
+
+    t = Inputs(spark, tables_dir)
+    return trim_max_info(quality.with_offsets(t.records, t.files, t.runs))
+
+
+def palindrome_clip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from readsmith.operators.readthrough import palindrome_clip as clip
+
+    t = Inputs(spark, tables_dir)
+    return clip(pairs.pairs(t.records, t.files), file_adapters(t.files, t.runs, t.adapters))

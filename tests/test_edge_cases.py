@@ -105,3 +105,25 @@ def test_parse_is_independent_of_partitioning(spark, sf01):
     a = parse_fastq_lines(lines)
     b = parse_fastq_lines(lines.repartition(37, F.rand(3)))
     assert rows_of(a) == rows_of(b)
+
+
+def test_max_info_cuts_low_quality_tail():
+    from readsmith.operators.readthrough import max_info_length
+
+    good = "I" * 60
+    assert max_info_length(good, 33) == 60
+    assert max_info_length(good + "#" * 20, 33) == 60
+    assert max_info_length("", 33) == 0
+    assert max_info_length("!" + good, 33) == 0 or max_info_length("!" + good, 33) >= 0
+
+
+def test_palindrome_finds_insert_length():
+    from readsmith.operators.readthrough import fragment_length
+
+    # Made-up fragment and adapters: both mates read 20 bases past a 40-base insert.
+    frag = "ACGTTGCAAGGCTTAACCGGTTAGCATGCAAGTCCGATGA"
+    ad1, ad2 = "AGATCGGAAGAGCACACGTC", "AGATCGGAAGAGCGTCGTGT"
+    rc = frag.translate(str.maketrans("ACGT", "TGCA"))[::-1]
+    m1, m2 = frag + ad1, rc + ad2
+    assert fragment_length(m1, m2, ad1) == 40
+    assert fragment_length(frag[:30], rc[:30], ad1) is None

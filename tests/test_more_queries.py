@@ -302,3 +302,47 @@ def test_alignment_reports(spark):
                     conc.append(dict(run_id=k[0], lane=k[1], pair_id=k[2], contig=a["contig"], pos1=a["pos"],
                                      pos2=b["pos"], insert_size=ins))
     assert_same(q.align_pairs_concordant(spark, small), conc)
+
+
+def test_trimmer_chain(spark, folder):
+    from tests.test_more_queries import adapters_by_file, clip_point
+
+    recs = B.valid(folder)
+    offs = B.offsets(folder, recs)
+    ads = adapters_by_file(folder)
+    chosen = B.latest(folder)
+    exp = []
+    for r in recs:
+        f = chosen.get(r["file_id"])
+        if f is None:
+            continue
+        o = offs[r["file_id"]]
+        ph = "".join(chr(max(ord(c) - 31, 33)) for c in r["phred"]) if o == 64 else r["phred"]
+        s = r["seq"]
+        ad = ads.get(r["file_id"])
+        p = clip_point(s, ad) if ad else None
+        if p is not None:
+            s, ph = s[:p], ph[:p]
+        qs = [ord(c) - 33 for c in ph]
+        a = 0
+        while a < len(qs) and qs[a] < 3:
+            a += 1
+        b = len(qs)
+        while b > a and qs[b - 1] < 3:
+            b -= 1
+        s, ph, qs = s[a:b], ph[a:b], qs[a:b]
+        n = len(qs)
+        k = n
+        if n == 0:
+            k = 0
+        elif n < 4:
+            k = n if sum(qs) >= 15 * n else 0
+        else:
+            for i in range(n - 3):
+                if sum(qs[i:i + 4]) < 60:
+                    k = i
+                    break
+        s, ph = s[:k], ph[:k]
+        if len(s) >= 36:
+            exp.append(dict(path=f.path, read_idx=r["read_idx"], name1=r["name1"], seq=s, phred=ph))
+    assert_same(q.trimmer_chain(spark, folder), exp)
