@@ -39,9 +39,13 @@ def phred_offset_detect(records: DataFrame, files: DataFrame, runs: DataFrame) -
 
 def file_offsets(records: DataFrame, files: DataFrame, runs: DataFrame) -> DataFrame:
     """Per file with records: the offset used to decode qualities."""
-    ext = char_extremes(records).withColumn("detected", detect_offset("min_char", "max_char"))
-    ids = records.select("file_id").distinct()
-    out = ids.join(ext, "file_id", "left").join(recorded_offsets(files, runs), "file_id", "left")
+    c = codes("phred")
+    nonempty = F.length("phred") > 0
+    ext = records.groupBy("file_id").agg(
+        F.min(F.when(nonempty, F.array_min(c))).cast("int").alias("min_char"),
+        F.max(F.when(nonempty, F.array_max(c))).cast("int").alias("max_char"))
+    out = ext.withColumn("detected", detect_offset("min_char", "max_char")) \
+        .join(recorded_offsets(files, runs), "file_id", "left")
     return out.select("file_id", F.coalesce("recorded", "detected", F.lit(33)).cast("int").alias("offset"))
 
 
