@@ -18,7 +18,11 @@ from pyspark.sql import functions as F
 from readsmith.functions.dna import genome_mismatches, is_acgt, reverse_complement
 from readsmith.sources.fasta import contig_lengths, tiles
 
-DEFAULT_TILE = 1 << 16
+# Tiles for the k-mer index: short, because taking a substring costs time proportional to its
+# start position; windows for verification come from tiles sized to the longest read.
+INDEX_TILE = 256
+MIN_WINDOW_TILE = 1024
+DEFAULT_TILE = INDEX_TILE
 
 
 def _seed_len(length, max_mismatches: int, seed_len: int):
@@ -42,7 +46,7 @@ def kmer_index(tiled: DataFrame, ks: list[int], tile: int) -> DataFrame:
 
 
 def align(reads: DataFrame, fasta: DataFrame, max_mismatches: int = 2, seed_len: int = 24,
-          min_len: int | None = None, tile: int = DEFAULT_TILE) -> DataFrame:
+          min_len: int | None = None) -> DataFrame:
     """All placements of reads ``(key..., seq)`` with at most ``max_mismatches`` mismatches.
 
     ``reads`` must have a ``seq`` column; every other column is a key carried to
@@ -63,6 +67,7 @@ def align(reads: DataFrame, fasta: DataFrame, max_mismatches: int = 2, seed_len:
                         F.col("length")).limit(0)
     overlap = int(stats["mx"])
     ks = sorted(int(k) for k in stats["ks"])
+    tile = max(MIN_WINDOW_TILE, 4 * overlap)
     tiled = tiles(fasta, tile, overlap)
 
     stranded = r.select(*keys, "length", "k", F.explode(F.array(
@@ -73,7 +78,7 @@ def align(reads: DataFrame, fasta: DataFrame, max_mismatches: int = 2, seed_len:
         .select(*keys, "strand", "k", (F.col("j") * F.col("k")).alias("o"),
                 F.col("t").substr(F.col("j") * F.col("k") + 1, F.col("k")).alias("kmer")) \
         .where(is_acgt("kmer"))
-    idx = kmer_index(tiled, ks, tile)
+    idx = kmer_index(tiles(fasta, INDEX_TILE, max(ks) - 1), ks, INDEX_TILE)
     cand = seeds.join(idx, ["k", "kmer"]).select(*keys, "strand", "contig", (F.col("gpos") - F.col("o")).alias("p0")) \
         .where(F.col("p0") >= 0).distinct()
     cand = cand.join(stranded.select(*keys, "strand", "length", "t"), keys + ["strand"])

@@ -36,7 +36,7 @@ def top_kmers(records: DataFrame, k: int = 21, top: int = 20) -> DataFrame:
         .select("kmer", F.col("occurrences").cast("double").alias("est_count"))
 
 
-def reference_kmer_index(tiled: DataFrame, k: int = 24, tile: int = 1 << 16, min_count: int = 2) -> DataFrame:
+def reference_kmer_index(tiled: DataFrame, k: int = 24, tile: int = 256, min_count: int = 2) -> DataFrame:
     """Canonical k-mers of the forward strand of every contig occurring at least ``min_count`` times."""
     n_pos = F.least(F.lit(tile), F.col("contig_length") - F.col("start") - k + 1)
     t = tiled.where(n_pos > 0).select(

@@ -130,9 +130,9 @@ def delivery_batches(files: DataFrame, n_batches: int) -> DataFrame:
 
     f = unique_files(files).withColumn("_known", F.col("arrived_at").isNotNull())
     ranked = global_rank(f, ["_known", "arrived_at", "file_id"])
-    total = ranked.agg(F.count(F.lit(1)).alias("_n"))
-    return ranked.crossJoin(total).withColumn(
-        "batch", F.floor((F.col("rank") - 1) * n_batches / F.col("_n")).cast("int")).drop("_known", "_n", "rank")
+    total = max(ranked.count(), 1)
+    return ranked.withColumn("batch", F.floor((F.col("rank") - 1) * n_batches / F.lit(total)).cast("int")) \
+        .drop("_known", "rank")
 
 
 def merge_deliveries(spark: SparkSession, lines: DataFrame, batch_files: DataFrame, runs: DataFrame,

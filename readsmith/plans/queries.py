@@ -303,7 +303,7 @@ def reference_gc_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reference_kmer_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Inputs(spark, tables_dir)
-    return kmers.reference_kmer_index(fa.tiles(t.fasta, A.DEFAULT_TILE, 24), 24, A.DEFAULT_TILE)
+    return kmers.reference_kmer_index(fa.tiles(t.fasta, A.INDEX_TILE, 23), 24, A.INDEX_TILE)
 
 
 def _hits(t: Inputs) -> DataFrame:
