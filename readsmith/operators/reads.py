@@ -77,3 +77,11 @@ def dedup_by_sequence(reads: DataFrame) -> DataFrame:
     g = reads.where(F.length("seq") > 0).groupBy("run_id", "mate", F.upper("seq").alias("_s")).agg(
         F.min(F.struct("path", "read_idx")).alias("_k"), F.count(F.lit(1)).alias("copies"))
     return g.select("run_id", "mate", F.col("_k.path").alias("path"), F.col("_k.read_idx").alias("read_idx"), "copies")
+
+
+def as_reads(df: DataFrame, name1: str = "name1", seq: str = "seq", name2: str = "name2",
+             phred: str = "phred") -> DataFrame:
+    """Bind four columns of ``df`` to the read schema (as strings), keeping every other column."""
+    mapping = {name1: "name1", seq: "seq", name2: "name2", phred: "phred"}
+    others = [c for c in df.columns if c not in mapping]
+    return df.select(*others, *[F.col(src).cast("string").alias(dst) for src, dst in mapping.items()])

@@ -621,3 +621,78 @@ def palindrome_clip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = Inputs(spark, tables_dir)
     return clip(pairs.pairs(t.records, t.files), file_adapters(t.files, t.runs, t.adapters))
+
+
+# ---- building blocks of the original job, each as a query over the tables -------------
+
+def fastq_format(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid records as four-line text values."""
+    from readsmith.sources.fastq_text import format_fastq
+
+    return format_fastq(Inputs(spark, tables_dir).records)
+
+
+def fastq_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid records written as FASTQ part files, read back as lines."""
+    from readsmith.sources.fastq_text import write_fastq
+
+    out = _work(spark, "fastq_write")
+    write_fastq(Inputs(spark, tables_dir).records, out, order_by=["file_id", "read_idx"])
+    return spark.read.text(out, lineSep="\n")
+
+
+def reads_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed, untrimmed records saved as a reloadable Parquet table and read back."""
+    from readsmith.plans.jobs import write_table
+
+    return write_table(Inputs(spark, tables_dir).records, _work(spark, "reads_snapshot"))
+
+
+def reads_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Any four columns bound to the read schema and queried through SQL."""
+    from readsmith.operators.reads import as_reads
+
+    raw = Inputs(spark, tables_dir).records.select(
+        "file_id", "read_idx", F.col("name1").alias("header"), F.col("seq").alias("bases"),
+        F.col("name2").alias("separator"), F.col("phred").alias("quality"))
+    reads_df = as_reads(raw, name1="header", seq="bases", name2="separator", phred="quality")
+    return spark.sql("SELECT file_id, read_idx, name1, seq, name2, phred FROM {reads}", reads=reads_df)
+
+
+def trim_trailing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compat trailing trim of every valid record."""
+    from readsmith.functions.trims import compat_trailing
+
+    r = Inputs(spark, tables_dir).records
+    return r.select("file_id", "read_idx", "seq", compat_trailing("seq", "phred").alias("trailing"))
+
+
+def trim_trailing_standard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trim.standard_trailing(Inputs(spark, tables_dir).records) \
+        .select("file_id", "read_idx", "name1", "seq", "name2", "phred")
+
+
+def trim_leading(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compat leading trim of every valid record."""
+    from readsmith.functions.trims import compat_leading
+
+    r = Inputs(spark, tables_dir).records
+    return r.select("file_id", "read_idx", "seq", compat_leading("seq", "phred").alias("leading"))
+
+
+def trim_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The original read trim: ``seq`` replaced by its compat trailing trim, all else unchanged."""
+    return trim.compat_trim_reads(Inputs(spark, tables_dir).records)
+
+
+def trim_reads_standard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trim_trailing_standard(spark, tables_dir)
+
+
+def trim_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Original beside both compat trims, for every valid record."""
+    return trim.compat_compare(Inputs(spark, tables_dir).records)
+
+
+def sam_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sam_alignments(spark, tables_dir)

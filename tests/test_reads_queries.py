@@ -273,3 +273,25 @@ def test_header_fields(spark, folder, recs):
 
 def test_fastq_parse_wrapped(spark, folder):
     assert_same(q.fastq_parse_wrapped(spark, folder), B.parse_wrapped(folder))
+
+
+def test_original_operator_keys(spark, folder, recs):
+    assert_same(q.trim_trailing(spark, folder),
+                [dict(r, trailing=B.compat_trailing(r["seq"], r["phred"])) for r in recs],
+                ["file_id", "read_idx", "seq", "trailing"])
+    assert_same(q.trim_leading(spark, folder),
+                [dict(r, leading=B.compat_leading(r["seq"], r["phred"])) for r in recs],
+                ["file_id", "read_idx", "seq", "leading"])
+    assert_same(q.trim_reads(spark, folder), [dict(r, seq=B.compat_trailing(r["seq"], r["phred"])) for r in recs],
+                ["file_id", "read_idx", "name1", "seq", "name2", "phred"])
+    assert_same(q.trim_compare(spark, folder),
+                [dict(file_id=r["file_id"], read_idx=r["read_idx"], original=r["seq"],
+                      leadingTrim=B.compat_leading(r["seq"], r["phred"]),
+                      trailingTrim=B.compat_trailing(r["seq"], r["phred"])) for r in recs])
+    cols = ["file_id", "read_idx", "name1", "seq", "name2", "phred"]
+    assert_same(q.reads_table(spark, folder), recs, cols)
+    assert_same(q.reads_snapshot(spark, folder), recs, cols)
+    values = ["\n".join([r["name1"], r["seq"], r["name2"], r["phred"]]) for r in recs]
+    assert_same(q.fastq_format(spark, folder), [dict(value=v) for v in values])
+    lines = [dict(value=x) for v in values for x in v.split("\n")]
+    assert_same(q.fastq_write(spark, folder), lines)
