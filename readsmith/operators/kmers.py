@@ -14,9 +14,26 @@ from readsmith.functions.dna import canonical_kmer, is_acgt, kmers
 from readsmith.sources.fasta import contig_lines
 
 
+CHUNK = 256
+
+
+def read_chunks(seq, k: int, chunk: int = CHUNK):
+    """Pieces of ``seq`` of ``chunk + k - 1`` characters starting every ``chunk`` characters.
+
+    Every k-mer of the read starts in exactly one piece and lies wholly in it, and
+    taking k-mers from short pieces keeps each substring lookup cheap on long reads.
+    """
+    seq = F.col(seq) if isinstance(seq, str) else seq
+    n = F.length(seq)
+    starts = F.sequence(F.lit(0), F.greatest(n - k, F.lit(0)), F.lit(chunk))
+    return F.when(n >= k, F.transform(starts, lambda i: seq.substr(i + 1, F.lit(chunk + k - 1)))) \
+        .otherwise(F.array().cast("array<string>"))
+
+
 def read_kmer_counts(records: DataFrame, k: int = 21) -> DataFrame:
     """Occurrences of each canonical all-ACGT k-mer over all reads: ``kmer, occurrences``."""
-    w = records.select(F.explode(kmers(F.upper("seq"), k)).alias("w")).where(is_acgt("w"))
+    pieces = records.select(F.explode(read_chunks(F.upper("seq"), k)).alias("p"))
+    w = pieces.select(F.explode(kmers(F.col("p"), k)).alias("w")).where(is_acgt("w"))
     return w.groupBy(canonical_kmer("w").alias("kmer")).agg(F.count(F.lit(1)).alias("occurrences"))
 
 
