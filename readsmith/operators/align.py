@@ -16,12 +16,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from readsmith.functions.dna import genome_mismatches, is_acgt, reverse_complement
-from readsmith.sources.fasta import contig_lengths, tiles
+from readsmith.sources.fasta import contig_lengths, contig_lines, tiles
+from readsmith.tables import checkpointed
 
 # Tiles for the k-mer index: short, because taking a substring costs time proportional to its
 # start position; windows for verification come from tiles sized to the longest read.
 INDEX_TILE = 256
 MIN_WINDOW_TILE = 1024
+# Reads up to this length are verified against small tiles; longer reads get their own, larger tiles.
+SHORT_READ = 1024
 DEFAULT_TILE = INDEX_TILE
 
 
@@ -60,15 +63,14 @@ def align(reads: DataFrame, fasta: DataFrame, max_mismatches: int = 2, seed_len:
     keys = [c for c in reads.columns if c != "seq"]
     r = reads.select(*keys, F.upper("seq").alias("s")).where(F.length("s") >= min_len) \
         .withColumn("length", F.length("s")).withColumn("k", _seed_len(F.col("length"), m, seed_len))
-    stats = r.agg(F.max("length").alias("mx"), F.collect_set("k").alias("ks")).collect()[0]
+    stats = r.agg(F.max(F.when(F.col("length") <= SHORT_READ, F.col("length"))).alias("short_max"),
+                  F.max("length").alias("mx"), F.collect_set("k").alias("ks")).collect()[0]
     if stats["mx"] is None:
         return r.select(*keys, F.lit(None).cast("string").alias("contig"), F.lit(None).cast("long").alias("pos"),
                         F.lit(None).cast("string").alias("strand"), F.lit(None).cast("int").alias("mismatches"),
                         F.col("length")).limit(0)
-    overlap = int(stats["mx"])
     ks = sorted(int(k) for k in stats["ks"])
-    tile = max(MIN_WINDOW_TILE, 4 * overlap)
-    tiled = tiles(fasta, tile, overlap)
+    layout = checkpointed(contig_lines(fasta))
 
     stranded = r.select(*keys, "length", "k", F.explode(F.array(
         F.struct(F.lit("+").alias("strand"), F.col("s").alias("t")),
@@ -78,15 +80,26 @@ def align(reads: DataFrame, fasta: DataFrame, max_mismatches: int = 2, seed_len:
         .select(*keys, "strand", "k", (F.col("j") * F.col("k")).alias("o"),
                 F.col("t").substr(F.col("j") * F.col("k") + 1, F.col("k")).alias("kmer")) \
         .where(is_acgt("kmer"))
-    idx = kmer_index(tiles(fasta, INDEX_TILE, max(ks) - 1), ks, INDEX_TILE)
+    idx = kmer_index(tiles(fasta, INDEX_TILE, max(ks) - 1, layout), ks, INDEX_TILE)
     cand = seeds.join(idx, ["k", "kmer"]).select(*keys, "strand", "contig", (F.col("gpos") - F.col("o")).alias("p0")) \
         .where(F.col("p0") >= 0).distinct()
     cand = cand.join(stranded.select(*keys, "strand", "length", "t"), keys + ["strand"])
-    cand = cand.withColumn("tile_no", F.floor(F.col("p0") / tile))
-    placed = cand.join(tiled, ["contig", "tile_no"]).where(F.col("p0") + F.col("length") <= F.col("contig_length"))
-    window = F.col("bases").substr(F.col("p0") - F.col("start") + 1, F.col("length"))
-    hits = placed.select(*keys, "contig", (F.col("p0") + 1).alias("pos"), "strand", "length",
-                         genome_mismatches(F.col("t"), window).cast("int").alias("mismatches"))
+
+    classes = []
+    if stats["short_max"] is not None:
+        classes.append((F.col("length") <= SHORT_READ, int(stats["short_max"])))
+    if int(stats["mx"]) > SHORT_READ:
+        classes.append((F.col("length") > SHORT_READ, int(stats["mx"])))
+    hits = None
+    for cond, overlap in classes:
+        tile = max(MIN_WINDOW_TILE, 4 * overlap)
+        tiled = tiles(fasta, tile, overlap, layout)
+        c = cand.where(cond).withColumn("tile_no", F.floor(F.col("p0") / tile))
+        placed = c.join(tiled, ["contig", "tile_no"]).where(F.col("p0") + F.col("length") <= F.col("contig_length"))
+        window = F.col("bases").substr(F.col("p0") - F.col("start") + 1, F.col("length"))
+        h = placed.select(*keys, "contig", (F.col("p0") + 1).alias("pos"), "strand", "length",
+                          genome_mismatches(F.col("t"), window).cast("int").alias("mismatches"))
+        hits = h if hits is None else hits.unionByName(h)
     return hits.where(F.col("mismatches") <= m).select(*keys, "contig", "pos", "strand", "mismatches", "length")
 
 

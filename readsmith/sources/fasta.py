@@ -74,14 +74,15 @@ def contig_lengths(fasta: DataFrame) -> DataFrame:
         .select("contig", F.coalesce("length", F.lit(0)).cast("long").alias("length"))
 
 
-def tiles(fasta: DataFrame, tile: int, overlap: int) -> DataFrame:
+def tiles(fasta: DataFrame, tile: int, overlap: int, lines: DataFrame | None = None) -> DataFrame:
     """Overlapping upper-case tiles: ``contig, tile_no, start, bases, contig_length``.
 
     Tile ``c`` starts at position ``c * tile`` and holds ``tile + overlap`` bases
     (fewer at the contig end), so any window of at most ``overlap + 1`` bases that
     starts inside tile ``c`` lies wholly in it.
     """
-    lines = contig_lines(fasta).withColumn("_n", F.length("text"))
+    base = lines if lines is not None else contig_lines(fasta)
+    lines = base.withColumn("_n", F.length("text"))
     lo = F.greatest(F.lit(0), F.floor((F.col("offset") - overlap) / tile))
     hi = F.floor((F.col("offset") + F.col("_n") - 1) / tile)
     spread = lines.select("header_no", "offset", "text",
@@ -97,6 +98,6 @@ def tiles(fasta: DataFrame, tile: int, overlap: int) -> DataFrame:
     t = agg.select("header_no", "tile_no", start.alias("start"),
                    F.upper(joined).substr(start - first + 1, F.lit(tile + overlap)).alias("bases"))
     names = contig_headers(fasta).select("header_no", "contig")
-    lengths = contig_lines(fasta).groupBy("header_no").agg(F.sum(F.length("text")).cast("long").alias("contig_length"))
+    lengths = base.groupBy("header_no").agg(F.sum(F.length("text")).cast("long").alias("contig_length"))
     return t.join(names, "header_no").join(lengths, "header_no") \
         .select("contig", "tile_no", "start", "bases", "contig_length")
