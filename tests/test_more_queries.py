@@ -5,6 +5,7 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from readsmith.plans import queries as q
 from tests import brute as B
@@ -346,3 +347,45 @@ def test_trimmer_chain(spark, folder):
         if len(s) >= 36:
             exp.append(dict(path=f.path, read_idx=r["read_idx"], name1=r["name1"], seq=s, phred=ph))
     assert_same(q.trimmer_chain(spark, folder), exp)
+
+
+def test_hits_to_sam_round_trip(spark):
+    from readsmith.sources.sam import parse_sam
+
+    small = folder_of("sf0.001")
+    rendered = q.hits_to_sam(spark, small)
+    lines = rendered.select(F.lit(0).cast("long").alias("sam_id"), F.monotonically_increasing_id().alias("line_no"),
+                            "line")
+    good, bad = parse_sam(lines)
+    assert bad.count() == 0
+    best = rows_of(q.align_best_hits(spark, small).select("contig", "pos", "strand", "mismatches"))
+    back = rows_of(good.selectExpr("rname as contig", "pos",
+                                   "case when flag & 16 != 0 then '-' else '+' end as strand",
+                                   "cast(tags['NM'] as int) as mismatches"))
+    assert back == best
+
+
+def test_duplicate_marking(spark, folder):
+    import re
+    recs = B.sam_records(folder)
+    groups = defaultdict(list)
+    for r in recs:
+        f = r["flag"]
+        if f & 4 or f & 256 or f & 2048 or r["cigar"] == "*":
+            continue
+        ops = [(int(n), o) for n, o in re.findall(r"(\d+)([MIDNSHP=X])", r["cigar"])]
+        ref_len = sum(n for n, o in ops if o in "MDN=X")
+        lead = ops[0][0] if ops and ops[0][1] in "SH" else 0
+        tail = ops[-1][0] if ops and ops[-1][1] in "SH" else 0
+        rev = bool(f & 16)
+        five = r["pos"] + ref_len - 1 + tail if rev else r["pos"] - lead
+        score = 0 if r["qual"] == "*" else sum(map(ord, r["qual"]))
+        groups[(r["sam_id"], r["rname"], rev, bool(f & 128), five)].append((score, -r["line_no"], r["line_no"]))
+    dup = {}
+    for (sid, *_), v in groups.items():
+        keep = max(v)[2]
+        for _, _, ln in v:
+            dup[(sid, ln)] = ln != keep
+    exp = [dict(sam_id=r["sam_id"], line_no=r["line_no"], duplicate=dup.get((r["sam_id"], r["line_no"]), False))
+           for r in recs]
+    assert_same(q.sam_duplicate_marking(spark, folder), exp)
