@@ -389,3 +389,32 @@ def test_duplicate_marking(spark, folder):
     exp = [dict(sam_id=r["sam_id"], line_no=r["line_no"], duplicate=dup.get((r["sam_id"], r["line_no"]), False))
            for r in recs]
     assert_same(q.sam_duplicate_marking(spark, folder), exp)
+
+
+def test_qc_stream_survives_restarts_and_split_records(spark):
+    import tempfile
+
+    from readsmith.streaming.qc_stream import run_totals, start_qc_stream
+
+    folder = folder_of("odd")
+    lines = spark.read.parquet(f"{folder}/fastq_lines.parquet")
+    files = spark.read.parquet(f"{folder}/fastq_files.parquet")
+    root = tempfile.mkdtemp(prefix="readsmith-qc-")
+    landing = f"{root}/landing"
+    # Three waves cut by a hash of the row, so records straddle waves; wave 3 repeats part of wave 1.
+    wave = (F.abs(F.xxhash64("file_id", "line_no")) % 3)
+    parts = [lines.where(wave == 0), lines.where(wave == 1), lines.where(wave == 2).unionByName(
+        lines.where((wave == 0) & (F.col("line_no") % 5 == 0)))]
+    os.makedirs(landing)
+    stream = spark.readStream.schema("file_id bigint, line_no bigint, line string").parquet(landing)
+    for i, part in enumerate(parts):
+        part.write.parquet(f"{root}/w{i}")
+        for name in os.listdir(f"{root}/w{i}"):
+            if name.endswith(".parquet"):
+                os.rename(f"{root}/w{i}/{name}", f"{landing}/w{i}-{name}")
+        start_qc_stream(spark, stream, files, f"{root}/out", f"{root}/checkpoint", available_now=True).awaitTermination()
+    assert_same(run_totals(spark, f"{root}/out"), rows_as_dicts(q.stream_qc_per_run(spark, folder)))
+
+
+def rows_as_dicts(df):
+    return [r.asDict() for r in df.collect()]
