@@ -1,5 +1,6 @@
 import math
 
+import numpy as np
 import pandas as pd
 
 
@@ -10,13 +11,10 @@ def norm(v):
         if math.isnan(v):
             return None
         return round(v, 9)
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        try:
-            return norm(v.item())
-        except (ValueError, AttributeError):
-            pass
-    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, str)):
+    if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(norm(x) for x in list(v))
+    if isinstance(v, np.generic):
+        return norm(v.item())
     if isinstance(v, pd.Timestamp):
         return v.value
     try:
