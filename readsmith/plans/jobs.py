@@ -80,30 +80,37 @@ _LATEST = "_LATEST"
 
 
 def read_versioned(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current version of a table written by ``write_versioned``."""
-    version = read_text_file(spark, posixpath.join(table_dir, _LATEST)).strip()
+    """The current version of a table written by ``write_versioned``: the newest pointer's target."""
+    from readsmith.tables import filesystem
+
+    fs, jdir = filesystem(spark, table_dir)
+    pointers = sorted(st.getPath().getName() for st in fs.listStatus(jdir)
+                      if st.isFile() and st.getPath().getName().startswith(_LATEST + "-"))
+    version = read_text_file(spark, posixpath.join(table_dir, pointers[-1])).strip()
     return spark.read.parquet(posixpath.join(table_dir, version))
 
 
 def write_versioned(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version folder, then switch the ``_LATEST`` pointer to it.
+    """Write ``df`` as a new version folder, then publish it with a new pointer file.
 
-    Readers see either the old or the new version, never a partial one.
+    Pointer names sort by version, and a pointer is renamed into place only after
+    the version is complete, so readers see either the old or the new version,
+    never a partial one; nothing is deleted or overwritten.
     """
-    version = f"v-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+    from readsmith.tables import filesystem
+
+    version = f"v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(posixpath.join(table_dir, version))
     spark = df.sparkSession
-    tmp = posixpath.join(table_dir, f"_LATEST.{uuid.uuid4().hex}")
+    tmp = posixpath.join(table_dir, f"_pending-{version}")
     write_text_file(spark, tmp, version)
-    from readsmith.tables import _fs
-    fs, jtmp = _fs(spark, tmp)
-    _, jdst = _fs(spark, posixpath.join(table_dir, _LATEST))
-    if fs.exists(jdst):
-        fs.delete(jdst, False)
-    fs.rename(jtmp, jdst)
+    fs, jtmp = filesystem(spark, tmp)
+    _, jdst = filesystem(spark, posixpath.join(table_dir, f"{_LATEST}-{version}"))
+    if not fs.rename(jtmp, jdst):
+        raise RuntimeError(f"could not publish {version}")
     return version
 
 

@@ -593,14 +593,14 @@ def stream_qc_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_delivery_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from readsmith.streaming.lateness_stream import start_lateness_stream
+    from readsmith.streaming.lateness_stream import current_lateness, start_lateness_stream
 
     t = Inputs(spark, tables_dir)
     root = _work(spark, "lateness_stream")
     q_ = start_lateness_stream(spark, _table_stream(spark, tables_dir, "fastq_files", FILES_SCHEMA), t.runs,
                                root + "/out", root + "/checkpoint", available_now=True)
     q_.awaitTermination()
-    return spark.read.parquet(root + "/out")
+    return current_lateness(spark, root + "/out")
 
 
 def fastq_parse_wrapped(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Repeated delivery rows are removed with streaming de-duplication on
 ``file_id``, runs come from a stream-static join, and the per-run aggregate is
 kept in state with no watermark, so records arriving late in the stream still
-count.  The result table has one row per run and is written whole each trigger.
+count.  The result table has one row per run; each trigger writes it whole to a
+new batch folder, and ``current_lateness`` reads the latest complete one.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from readsmith.tables import batch_output_dir, completed_batches
+
 
 def lateness(deliveries: DataFrame, runs: DataFrame, late_days: int = 7) -> DataFrame:
     """Per run: deliveries, unknown / early / late arrivals, first and last arrival."""
@@ -31,8 +34,15 @@ def start_lateness_stream(spark: SparkSession, deliveries_stream: DataFrame, run
     result = lateness(deliveries_stream, runs)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_dir)
+        target = batch_output_dir(batch.sparkSession, output_dir, batch_id)
+        if target:
+            batch.write.mode("errorifexists").parquet(target)
 
     writer = result.writeStream.outputMode("complete").foreachBatch(each).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
+
+
+def current_lateness(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The most recent complete lateness table written by the stream."""
+    return spark.read.parquet(completed_batches(spark, output_dir)[-1])

@@ -5,8 +5,9 @@ may arrive at any time.  A stateful operator keyed by record keeps the four
 line slots; whenever a batch changes a record it emits the change in that
 record's contribution (a delta), so totals are plain sums of deltas.  A
 completed record keeps only a small marker, so late copies of its lines change
-nothing.  Each batch's deltas are pre-aggregated per run and written to a
-folder named by batch id with overwrite, so a replayed batch cannot count twice.
+nothing.  Each batch's deltas are pre-aggregated per run and written to a fresh
+folder per batch attempt; a replayed batch with a complete attempt is skipped, so
+nothing counts twice and nothing is overwritten.
 
 A record is counted once it has a non-empty line; an incomplete record counts
 as invalid until its last line arrives.
@@ -25,10 +26,12 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from readsmith.functions import ship_with_udfs
 from readsmith.functions.patterns import DEFAULT_BAD_SCORES
+from readsmith.tables import batch_output_dir, completed_batches
 
 ship_with_udfs(__name__)
 
 STATE_SCHEMA = "run_id long, s0 string, s1 string, s2 string, s3 string, done boolean"
+_DELTAS = "run_id long, d_records long, d_valid long, d_bases long, d_kept long, d_invalid long"
 DELTA_SCHEMA = "run_id long, file_id long, d_records long, d_valid long, d_bases long, d_kept long, d_invalid long"
 
 
@@ -88,12 +91,15 @@ def start_qc_stream(spark: SparkSession, lines_stream: DataFrame, files: DataFra
         _update, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        part = f"batch={batch_id}"
-        per_run = batch.groupBy("run_id").agg(*[F.sum(c).alias(c) for c in
-                                                ["d_records", "d_valid", "d_bases", "d_kept", "d_invalid"]])
-        per_run.write.mode("overwrite").parquet(posixpath.join(output_dir, "deltas", part))
-        batch.select("run_id", "file_id").distinct().write.mode("overwrite") \
-            .parquet(posixpath.join(output_dir, "files", part))
+        spark_ = batch.sparkSession
+        deltas_dir = batch_output_dir(spark_, posixpath.join(output_dir, "deltas"), batch_id)
+        if deltas_dir:
+            per_run = batch.groupBy("run_id").agg(*[F.sum(c).alias(c) for c in
+                                                    ["d_records", "d_valid", "d_bases", "d_kept", "d_invalid"]])
+            per_run.write.mode("errorifexists").parquet(deltas_dir)
+        files_dir = batch_output_dir(spark_, posixpath.join(output_dir, "files"), batch_id)
+        if files_dir:
+            batch.select("run_id", "file_id").distinct().write.mode("errorifexists").parquet(files_dir)
 
     writer = deltas.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -102,10 +108,14 @@ def start_qc_stream(spark: SparkSession, lines_stream: DataFrame, files: DataFra
 
 def run_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     """Current totals per run: ``run_id, deliveries, reads, bases, kept, invalid``."""
-    d = spark.read.parquet(posixpath.join(output_dir, "deltas")).groupBy("run_id").agg(
+    if not completed_batches(spark, posixpath.join(output_dir, "deltas")):
+        return spark.createDataFrame([], "run_id long, deliveries long, reads long, bases long, kept long, invalid long")
+    d = spark.read.schema(_DELTAS).parquet(*completed_batches(spark, posixpath.join(output_dir, "deltas"))) \
+        .groupBy("run_id").agg(
         F.sum("d_valid").alias("reads"), F.sum("d_bases").alias("bases"), F.sum("d_kept").alias("kept"),
         F.sum("d_invalid").alias("invalid"))
-    f = spark.read.parquet(posixpath.join(output_dir, "files")).groupBy("run_id").agg(
+    f = spark.read.schema("run_id long, file_id long") \
+        .parquet(*completed_batches(spark, posixpath.join(output_dir, "files"))).groupBy("run_id").agg(
         F.countDistinct("file_id").alias("deliveries"))
     return f.join(d, "run_id", "full").select(
         F.col("run_id").cast("long"), *[F.coalesce(c, F.lit(0)).cast("long").alias(c)

@@ -2,10 +2,11 @@
 
 The ``binaryFile`` source lists newly landed files; only the ``path`` column is
 selected, so file contents are not read by the source.  Each micro-batch runs
-the standard trim job over exactly the files of that batch and writes them to
-``<output>/batch=<id>`` with overwrite, so a batch replayed after a failure
-rewrites its own folder: with the same checkpoint, every file's records appear
-exactly once.
+the standard trim job over exactly the files of that batch and writes a fresh
+folder per attempt; a batch replayed after a failure is skipped when a complete
+attempt exists, and readers take one complete attempt per batch, so with the
+same checkpoint every file's records appear exactly once and nothing is
+overwritten.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from readsmith.functions.patterns import DEFAULT_BAD_SCORES
 from readsmith.operators.trim import standard_trailing
 from readsmith.sources.fastq_lines import FIELDS
 from readsmith.sources.fastq_text import format_fastq, read_fastq
+from readsmith.tables import batch_output_dir, checkpointed, completed_batches
 
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -27,14 +29,17 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 
 def _process(spark: SparkSession, paths: list[str], output_dir: str, quarantine_dir: str, batch_id: int,
              bad: str) -> None:
-    parsed = read_fastq(spark, paths)
+    parsed = checkpointed(read_fastq(spark, paths))
     trimmed = standard_trailing(parsed.where("valid"), bad).select("file", "read_idx", *FIELDS)
-    part = f"batch={batch_id}"
-    trimmed.write.mode("overwrite").parquet(posixpath.join(output_dir, "records", part))
-    format_fastq(trimmed.orderBy("file", "read_idx")).write.mode("overwrite").text(
-        posixpath.join(output_dir, "fastq", part))
-    parsed.where(~F.col("valid")).select("file", "read_idx", "reason").write.mode("overwrite") \
-        .parquet(posixpath.join(quarantine_dir, part))
+    fastq_dir = batch_output_dir(spark, posixpath.join(output_dir, "fastq"), batch_id)
+    if fastq_dir:
+        format_fastq(trimmed.orderBy("file", "read_idx")).write.mode("errorifexists").text(fastq_dir)
+    q_dir = batch_output_dir(spark, quarantine_dir, batch_id)
+    if q_dir:
+        parsed.where(~F.col("valid")).select("file", "read_idx", "reason").write.mode("errorifexists").parquet(q_dir)
+    rec_dir = batch_output_dir(spark, posixpath.join(output_dir, "records"), batch_id)
+    if rec_dir:
+        trimmed.write.mode("errorifexists").parquet(rec_dir)
 
 
 def start_trim_stream(spark: SparkSession, watch_dir: str, output_dir: str, quarantine_dir: str,
@@ -56,4 +61,8 @@ def start_trim_stream(spark: SparkSession, watch_dir: str, output_dir: str, quar
 
 def trimmed_records(spark: SparkSession, output_dir: str) -> DataFrame:
     """Everything the stream has written so far: ``file, read_idx, name1, seq, name2, phred``."""
-    return spark.read.parquet(posixpath.join(output_dir, "records")).select("file", "read_idx", *FIELDS)
+    dirs = completed_batches(spark, posixpath.join(output_dir, "records"))
+    if not dirs:
+        return spark.createDataFrame([], "file string, read_idx bigint, name1 string, seq string, name2 string, "
+                                         "phred string")
+    return spark.read.parquet(*dirs).select("file", "read_idx", *FIELDS)

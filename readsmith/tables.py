@@ -34,33 +34,34 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return posixpath.join(checkpoint_root(spark), "readsmith", f"{label}-{uuid.uuid4().hex}")
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop FileSystem holding ``path`` and the path as a Hadoop ``Path``."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     return bool(fs.exists(jpath))
 
 
 def list_files(spark: SparkSession, folder: str) -> list[str]:
     """Names of the plain files directly inside ``folder``."""
-    fs, jpath = _fs(spark, folder)
+    fs, jpath = filesystem(spark, folder)
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isFile())
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, jsrc = _fs(spark, src)
-    _, jdst = _fs(spark, dst)
+    fs, jsrc = filesystem(spark, src)
+    _, jdst = filesystem(spark, dst)
     if not fs.rename(jsrc, jdst):
         raise RuntimeError(f"could not rename {src} to {dst}")
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (markers and logs, never data) through Hadoop FS."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     out = fs.create(jpath, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
@@ -69,7 +70,7 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text_file(spark: SparkSession, path: str) -> str:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     stream = fs.open(jpath)
     try:
         jvm = spark.sparkContext._jvm
@@ -85,3 +86,34 @@ def checkpointed(df: DataFrame) -> DataFrame:
     if sc._jsc.sc().getCheckpointDir().isEmpty():
         sc.setCheckpointDir(checkpoint_root(spark))
     return df.checkpoint(eager=True)
+
+
+def _batch_dirs(spark: SparkSession, root: str) -> dict[int, list[str]]:
+    """Complete attempt folders (holding ``_SUCCESS``) under ``root``, by batch id."""
+    fs, jroot = filesystem(spark, root)
+    out: dict[int, list[str]] = {}
+    if not fs.exists(jroot):
+        return out
+    jvm = spark.sparkContext._jvm
+    for st in fs.listStatus(jroot):
+        name = st.getPath().getName()
+        if not (st.isDirectory() and name.startswith("batch=")):
+            continue
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.setdefault(int(name.split("=", 1)[1].split("-", 1)[0]), []).append(posixpath.join(root, name))
+    return out
+
+
+def batch_output_dir(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    """A fresh folder for one attempt of a micro-batch, or None when a complete attempt exists.
+
+    A replayed batch therefore never writes twice and nothing is overwritten.
+    """
+    if batch_id in _batch_dirs(spark, root):
+        return None
+    return posixpath.join(root, f"batch={batch_id}-{uuid.uuid4().hex[:12]}")
+
+
+def completed_batches(spark: SparkSession, root: str) -> list[str]:
+    """One complete attempt folder per batch id, in batch order."""
+    return [sorted(v)[0] for _, v in sorted(_batch_dirs(spark, root).items())]

@@ -418,3 +418,17 @@ def test_qc_stream_survives_restarts_and_split_records(spark):
 
 def rows_as_dicts(df):
     return [r.asDict() for r in df.collect()]
+
+
+def test_reads_ingest_rerun_publishes_a_new_version(spark):
+    from readsmith.plans.inputs import Inputs
+    from readsmith.plans.jobs import reads_ingest_job
+    from readsmith.tables import new_work_dir
+
+    t = Inputs(spark, folder_of("sf0.001"))
+    table = new_work_dir(spark, "ingest-rerun")
+    first = rows_of(reads_ingest_job(spark, t.lines, t.files, t.runs, table))
+    second = rows_of(reads_ingest_job(spark, t.lines, t.files, t.runs, table))
+    assert first == second
+    pointers = [p for p in os.listdir(table) if p.startswith("_LATEST-")]
+    assert len(pointers) == 2
