@@ -37,21 +37,42 @@ def phred_offset_detect(records: DataFrame, files: DataFrame, runs: DataFrame) -
     return out.select("file_id", "min_char", "max_char", "detected", "recorded", conflict.alias("conflict"))
 
 
-def file_offsets(records: DataFrame, files: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per file with records: the offset used to decode qualities."""
+# Largest number of undetermined files filtered by an id list; beyond it a join is used.
+MAX_ID_FILTER = 10000
+
+
+def file_offsets(records: DataFrame, files: DataFrame, runs: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """Per file with records: the offset used to decode qualities.
+
+    Encodings are detected only for files whose run records no offset.  When the
+    lines table is given, those files are found from it (a cheap per-file
+    aggregate) and the detection pass is restricted to them with a filter that
+    reaches the scan, so files with a recorded offset are parsed only once.
+    """
+    recorded = recorded_offsets(files, runs)
+    known = recorded.where(F.col("recorded").isNotNull())
+    ids = records.select("file_id").distinct() if lines is None else lines.select("file_id").distinct()
+    unknown = ids.join(known, "file_id", "left_anti")
+    to_detect = records
+    if lines is not None:
+        listed = [r[0] for r in unknown.limit(MAX_ID_FILTER + 1).collect()]
+        if len(listed) <= MAX_ID_FILTER:
+            to_detect = records.where(F.col("file_id").isin(listed)) if listed else records.limit(0)
+        else:
+            to_detect = records.join(unknown, "file_id", "left_semi")
     c = codes("phred")
     nonempty = F.length("phred") > 0
-    ext = records.groupBy("file_id").agg(
+    ext = to_detect.groupBy("file_id").agg(
         F.min(F.when(nonempty, F.array_min(c))).cast("int").alias("min_char"),
         F.max(F.when(nonempty, F.array_max(c))).cast("int").alias("max_char"))
-    out = ext.withColumn("detected", detect_offset("min_char", "max_char")) \
-        .join(recorded_offsets(files, runs), "file_id", "left")
+    detected = ext.select("file_id", detect_offset("min_char", "max_char").alias("detected"))
+    out = ids.join(known, "file_id", "left").join(detected, "file_id", "left")
     return out.select("file_id", F.coalesce("recorded", "detected", F.lit(33)).cast("int").alias("offset"))
 
 
-def with_offsets(records: DataFrame, files: DataFrame, runs: DataFrame) -> DataFrame:
+def with_offsets(records: DataFrame, files: DataFrame, runs: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """Records with an ``offset`` column."""
-    return records.join(file_offsets(records, files, runs), "file_id")
+    return records.join(file_offsets(records, files, runs, lines), "file_id")
 
 
 # Printable quality characters '!' (33) to '~' (126) and their Phred+64 -> Phred+33 images.

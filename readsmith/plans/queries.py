@@ -81,7 +81,7 @@ def phred_offset_detect(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def phred64_to_phred33(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Inputs(spark, tables_dir)
-    r = quality.to_phred33(quality.with_offsets(t.records, t.files, t.runs))
+    r = quality.to_phred33(quality.with_offsets(t.records, t.files, t.runs, t.lines))
     return r.select("file_id", "read_idx", "offset", "seq", "phred")
 
 
@@ -139,19 +139,19 @@ def sampled_trim_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_end_trim(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Inputs(spark, tables_dir)
-    return quality.quality_end_trim(quality.with_offsets(t.records, t.files, t.runs), 3, 3) \
+    return quality.quality_end_trim(quality.with_offsets(t.records, t.files, t.runs, t.lines), 3, 3) \
         .select("file_id", "read_idx", "seq", "phred")
 
 
 def sliding_window_trim(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Inputs(spark, tables_dir)
-    return quality.sliding_window_trim(quality.with_offsets(t.records, t.files, t.runs), 4, 15) \
+    return quality.sliding_window_trim(quality.with_offsets(t.records, t.files, t.runs, t.lines), 4, 15) \
         .select("file_id", "read_idx", "seq", "phred")
 
 
 def avg_quality_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Inputs(spark, tables_dir)
-    return quality.avg_quality_filter(quality.with_offsets(t.records, t.files, t.runs), 20.0)
+    return quality.avg_quality_filter(quality.with_offsets(t.records, t.files, t.runs, t.lines), 20.0)
 
 
 def adapter_clip_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,7 +164,7 @@ def adapter_clip_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def per_position_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Inputs(spark, tables_dir)
-    return qc.per_position_quality(quality.with_offsets(t.records, t.files, t.runs))
+    return qc.per_position_quality(quality.with_offsets(t.records, t.files, t.runs, t.lines))
 
 
 def base_composition_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,7 +173,7 @@ def base_composition_by_position(spark: SparkSession, tables_dir: str) -> DataFr
 
 def quality_score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Inputs(spark, tables_dir)
-    return qc.quality_score_histogram(quality.with_offsets(t.records, t.files, t.runs))
+    return qc.quality_score_histogram(quality.with_offsets(t.records, t.files, t.runs, t.lines))
 
 
 def gc_content_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,7 +200,7 @@ def adapter_content(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def per_tile_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Inputs(spark, tables_dir)
-    return qc.per_tile_quality(quality.with_offsets(t.records, t.files, t.runs))
+    return qc.per_tile_quality(quality.with_offsets(t.records, t.files, t.runs, t.lines))
 
 
 def reads_per_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,7 +250,7 @@ def approx_quality_quantiles_by_position(spark: SparkSession, tables_dir: str) -
     from readsmith.functions.quality import scores
 
     t = Inputs(spark, tables_dir)
-    r = quality.with_offsets(t.records, t.files, t.runs)
+    r = quality.with_offsets(t.records, t.files, t.runs, t.lines)
     x = r.select("file_id", F.posexplode(scores(F.col("phred"), F.col("offset"))).alias("position", "q"))
     h = x.groupBy("file_id", "position", "q").agg(F.count(F.lit(1)).alias("c"))
     w = Window.partitionBy("file_id", "position").orderBy("q").rowsBetween(Window.unboundedPreceding, 0)
@@ -613,7 +613,7 @@ def max_info_trim(spark: SparkSession, tables_dir: str) -> DataFrame:
     from readsmith.operators.readthrough import max_info_trim as trim_max_info
 
     t = Inputs(spark, tables_dir)
-    return trim_max_info(quality.with_offsets(t.records, t.files, t.runs))
+    return trim_max_info(quality.with_offsets(t.records, t.files, t.runs, t.lines))
 
 
 def palindrome_clip(spark: SparkSession, tables_dir: str) -> DataFrame:
