@@ -336,9 +336,10 @@ def mapping_rate_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Inputs(spark, tables_dir)
     best = A.best_hits(_hits(t), ["file_id", "read_idx"])
     per_read = best.groupBy("file_id", "read_idx").agg(F.max("n_best").alias("n_best"))
-    eligible = t.records.where(F.length("seq") >= 72).select("file_id", "read_idx")
-    j = eligible.join(per_read, ["file_id", "read_idx"], "left")
-    g = j.groupBy("file_id").agg(F.count(F.lit(1)).alias("reads"), F.count("n_best").alias("aligned"),
+    all_reads = t.records.select("file_id", "read_idx", (F.length("seq") >= 72).alias("eligible"))
+    j = all_reads.join(per_read, ["file_id", "read_idx"], "left")
+    g = j.groupBy("file_id").agg(F.count(F.when(F.col("eligible"), 1)).alias("reads"),
+                                 F.count("n_best").alias("aligned"),
                                  F.count(F.when(F.col("n_best") == 1, 1)).alias("unique_reads"))
     return g.withColumn("rate", F.when(F.col("reads") > 0, F.col("aligned") / F.col("reads")))
 
