@@ -430,5 +430,6 @@ def test_reads_ingest_rerun_publishes_a_new_version(spark):
     first = rows_of(reads_ingest_job(spark, t.lines, t.files, t.runs, table))
     second = rows_of(reads_ingest_job(spark, t.lines, t.files, t.runs, table))
     assert first == second
-    pointers = [p for p in os.listdir(table) if p.startswith("_LATEST-")]
+    local = table[len("file:"):] if table.startswith("file:") else table
+    pointers = [p for p in os.listdir(local) if p.startswith("_LATEST-")]
     assert len(pointers) == 2
