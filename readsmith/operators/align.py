@@ -25,7 +25,6 @@ INDEX_TILE = 256
 MIN_WINDOW_TILE = 1024
 # Reads up to this length are verified against small tiles; longer reads get their own, larger tiles.
 SHORT_READ = 1024
-DEFAULT_TILE = INDEX_TILE
 
 
 def _seed_len(length, max_mismatches: int, seed_len: int):

@@ -5,9 +5,8 @@ They load whole tables into memory and loop per row: fine for test data only.
 
 from __future__ import annotations
 
-import math
 import unicodedata
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pandas as pd
 
@@ -220,16 +219,6 @@ def sam_records(folder):
     return out
 
 
-def counter_rows(counter, names):
-    return [dict(zip(names, (*k, v))) if isinstance(k, tuple) else dict(zip(names, (k, v))) for k, v in counter.items()]
-
-
-def floor_div(a, b):
-    return math.floor(a / b)
-
-
-__all__ = ["Counter", "defaultdict"]
-
 
 def parse_wrapped(folder):
     return parse_wrapped_df(load(folder, "fastq_lines"))
