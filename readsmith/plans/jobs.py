@@ -267,11 +267,11 @@ def align_pairs_job(spark: SparkSession, records: DataFrame, files: DataFrame, f
 
 
 def trimmer_chain(records: DataFrame, files: DataFrame, runs: DataFrame, adapters: DataFrame,
-                  min_len: int = 36) -> DataFrame:
+                  min_len: int = 36, lines: DataFrame | None = None) -> DataFrame:
     """Unify encoding, clip adapters, trim ends and windows, drop short reads (latest deliveries only)."""
     kept = latest_deliveries(files).select("file_id", "path")
     r = records.join(kept, "file_id")
-    r = quality.to_phred33(quality.with_offsets(r, files, runs)).withColumn("offset", F.lit(33))
+    r = quality.to_phred33(quality.with_offsets(r, files, runs, lines)).withColumn("offset", F.lit(33))
     r = adapter_clip(r, file_adapters(files, runs, adapters)).drop("clipped")
     r = quality.quality_end_trim(r, 3, 3)
     r = quality.sliding_window_trim(r, 4, 15)
@@ -279,11 +279,11 @@ def trimmer_chain(records: DataFrame, files: DataFrame, runs: DataFrame, adapter
 
 
 def trimmer_chain_job(spark: SparkSession, records: DataFrame, files: DataFrame, runs: DataFrame,
-                      adapters: DataFrame, out_dir: str) -> DataFrame:
+                      adapters: DataFrame, out_dir: str, lines: DataFrame | None = None) -> DataFrame:
     """Run the trimmer chain; write cleaned FASTQ per input file and per-file read counts in and out."""
     _refuse_existing(spark, out_dir)
     records = checkpointed(records)
-    out = checkpointed(trimmer_chain(records, files, runs, adapters))
+    out = checkpointed(trimmer_chain(records, files, runs, adapters, lines=lines))
     out.orderBy("file_id", "read_idx").select(F.concat_ws("\n", *FIELDS).alias("value"), "file_id") \
         .write.mode("errorifexists").partitionBy("file_id").text(posixpath.join(out_dir, "fastq"))
     kept = latest_deliveries(files).select("file_id", "path")

@@ -518,7 +518,7 @@ def trimmer_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     from readsmith.plans.jobs import trimmer_chain_job as job
 
     t = Inputs(spark, tables_dir)
-    return job(spark, t.records, t.files, t.runs, t.adapters, _work(spark, "trimmer_chain"))
+    return job(spark, t.records, t.files, t.runs, t.adapters, _work(spark, "trimmer_chain"), t.lines)
 
 
 def dedup_reads_by_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
