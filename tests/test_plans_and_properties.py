@@ -80,3 +80,55 @@ def test_write_then_scan_is_identity(spark, pairs):
             assert (r.reason, r.seq, r.phred, r.read_idx) == ("short_record", "", None, last[r.file])
             rebuilt.append((r.name1, r.seq, r.name2, ""))
     assert sorted(rebuilt) == sorted(recs)
+
+
+LINE = st.sampled_from(["@r1", "@r2 x", "+", "+r1", "ACGT", "AC", "acgN", "IIII", "II", "@I", "+I", "", "I#!",
+                        "ACGT\r", "+\r", "@r3\r", "\r"])
+
+
+def _brute_four_line(rows):
+    import pandas as pd
+
+    files = {}
+    for fid, no, line in rows:
+        files.setdefault(fid, {})[no] = line[:-1] if line.endswith("\r") else line
+    out = []
+    for fid, ls in files.items():
+        nonempty = [n for n, x in ls.items() if x != ""]
+        if not nonempty:
+            continue
+        last = max(nonempty)
+        for r in range(last // 4 + 1):
+            f = [ls.get(4 * r + i) if 4 * r + i <= last else None for i in range(4)]
+            if any(x is None for x in f):
+                reason = "short_record"
+            elif not f[0].startswith("@"):
+                reason = "bad_header"
+            elif not f[2].startswith("+"):
+                reason = "bad_separator"
+            elif len(f[1]) != len(f[3]):
+                reason = "length_mismatch"
+            else:
+                reason = None
+            out.append((fid, r, *f, reason is None, reason))
+    return sorted(out, key=repr), pd.DataFrame(rows, columns=["file_id", "line_no", "line"])
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.lists(LINE, min_size=0, max_size=14), min_size=1, max_size=3), st.integers(0, 3))
+def test_parsers_match_sequential_versions(spark, files, dup_every):
+    from readsmith.sources.fastq_lines import parse_fastq_lines
+    from readsmith.sources.fastq_wrapped import parse_wrapped_fastq
+
+    rows = [(fid, no, line) for fid, ls in enumerate(files) for no, line in enumerate(ls)]
+    if dup_every:
+        rows += rows[::dup_every + 1]
+    if not rows:
+        return
+    expected, pdf = _brute_four_line(rows)
+    df = spark.createDataFrame(rows, "file_id long, line_no long, line string")
+    got = sorted((tuple(r) for r in parse_fastq_lines(df).collect()), key=repr)
+    assert got == expected
+    wrapped = sorted((tuple(r) for r in parse_wrapped_fastq(df, block_size=4).collect()), key=repr)
+    exp_w = sorted((tuple(d.values()) for d in B.parse_wrapped_df(pdf)), key=repr)
+    assert wrapped == exp_w
