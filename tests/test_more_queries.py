@@ -433,3 +433,24 @@ def test_reads_ingest_rerun_publishes_a_new_version(spark):
     local = table[len("file:"):] if table.startswith("file:") else table
     pointers = [p for p in os.listdir(local) if p.startswith("_LATEST-")]
     assert len(pointers) == 2
+
+
+def test_sam_quarantine(spark, folder):
+    from readsmith.sources.sam import parse_sam
+
+    sam = B.load(folder, "sam_lines")
+    bad = []
+    for sid, no, line in sam.drop_duplicates(["sam_id", "line_no"]).itertuples(index=False):
+        if line.startswith("@") or line == "":
+            continue
+        f = line.split("\t")
+        if len(f) < 11:
+            bad.append((int(sid), int(no), "too_few_fields"))
+            continue
+        try:
+            [int(f[i]) for i in (1, 3, 4, 7, 8)]
+        except ValueError:
+            bad.append((int(sid), int(no), "bad_number"))
+    _, quarantine = parse_sam(spark.read.parquet(f"{folder}/sam_lines.parquet"))
+    assert rows_of(quarantine.select("sam_id", "line_no", "reason")) == sorted(bad, key=repr)
+    assert len(bad) > 0
