@@ -3,7 +3,7 @@
 Every job takes its input and output locations as arguments, refuses to write
 into an existing output folder unless it says otherwise, and returns a
 DataFrame of what it produced.  Inputs used by more than one write are
-materialised once as a reliable checkpoint, so the scan and shuffle are not
+persisted once (memory, spilling to disk), so the scan and shuffle are not
 repeated per output.
 """
 
@@ -27,7 +27,7 @@ from readsmith.sources import fasta as fa
 from readsmith.sources.fastq_lines import FIELDS, parse_fastq_lines
 from readsmith.sources.fastq_text import format_fastq, read_fastq, read_fastq_compat, write_fastq
 from readsmith.sources.sam import header_contigs, parse_sam
-from readsmith.tables import checkpointed, path_exists, read_text_file, write_text_file
+from readsmith.tables import checkpointed, path_exists, read_text_file, reused, write_text_file
 
 
 def _refuse_existing(spark: SparkSession, *paths: str) -> None:
@@ -58,7 +58,7 @@ def trim_fastq_job_standard(spark: SparkSession, input_path: str, output_path: s
     Returns ``file, read_idx, name1, seq, name2, phred`` of the written records.
     """
     _refuse_existing(spark, output_path, quarantine_path)
-    parsed = checkpointed(read_fastq(spark, input_path))
+    parsed = reused(read_fastq(spark, input_path))
     trimmed = standard_trailing(parsed.where("valid"), bad).select("file", "read_idx", *FIELDS)
     write_fastq(trimmed, output_path, order_by=["file", "read_idx"] if ordered else None)
     if quarantine_path:
@@ -121,7 +121,7 @@ def reads_ingest_job(spark: SparkSession, lines: DataFrame, files: DataFrame, ru
     A rerun writes a new version and switches the pointer, so it replaces the
     table atomically.  Invalid records of kept files go to a versioned quarantine table.
     """
-    parsed = checkpointed(parse_fastq_lines(lines))
+    parsed = reused(parse_fastq_lines(lines))
     rows = reads.reads_table(parsed.where("valid").drop("valid", "reason"), files, runs)
     write_versioned(rows, table_dir, ["run_id"])
     if quarantine_dir:
@@ -255,7 +255,7 @@ def align_pairs_job(spark: SparkSession, records: DataFrame, files: DataFrame, f
                     max_mismatches: int = 2) -> DataFrame:
     """Interleave mates, align both mates to the reference and write the hits table."""
     _refuse_existing(spark, out_dir)
-    p = checkpointed(pairs.pairs(records, files))
+    p = reused(pairs.pairs(records, files))
     value = F.concat_ws("\n", "name11", "seq1", "name21", "phred1", "name12", "seq2", "name22", "phred2")
     p.select(value.alias("value")).write.mode("errorifexists").text(posixpath.join(out_dir, "interleaved"))
     mates = p.select("pair_id", F.lit(1).alias("mate"), F.col("seq1").alias("seq")).unionByName(
@@ -282,8 +282,8 @@ def trimmer_chain_job(spark: SparkSession, records: DataFrame, files: DataFrame,
                       adapters: DataFrame, out_dir: str, lines: DataFrame | None = None) -> DataFrame:
     """Run the trimmer chain; write cleaned FASTQ per input file and per-file read counts in and out."""
     _refuse_existing(spark, out_dir)
-    records = checkpointed(records)
-    out = checkpointed(trimmer_chain(records, files, runs, adapters, lines=lines))
+    records = reused(records)
+    out = reused(trimmer_chain(records, files, runs, adapters, lines=lines))
     out.orderBy("file_id", "read_idx").select(F.concat_ws("\n", *FIELDS).alias("value"), "file_id") \
         .write.mode("errorifexists").partitionBy("file_id").text(posixpath.join(out_dir, "fastq"))
     kept = latest_deliveries(files).select("file_id", "path")

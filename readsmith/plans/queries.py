@@ -538,9 +538,9 @@ def fastq_interleave_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trim_pairs_sync_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trim both mates; write paired survivors interleaved and single survivors to an unpaired folder."""
     t = Inputs(spark, tables_dir)
-    from readsmith.tables import checkpointed
+    from readsmith.tables import reused
 
-    p = checkpointed(pairs.trim_pairs_sync(t.records, t.files, 36))
+    p = reused(pairs.trim_pairs_sync(t.records, t.files, 36))
     root = _work(spark, "pairs_sync")
     k1, k2 = F.col("len1"), F.col("len2")
 

@@ -21,7 +21,7 @@ from readsmith.functions.patterns import DEFAULT_BAD_SCORES
 from readsmith.operators.trim import standard_trailing
 from readsmith.sources.fastq_lines import FIELDS
 from readsmith.sources.fastq_text import format_fastq, read_fastq
-from readsmith.tables import batch_output_dir, checkpointed, completed_batches
+from readsmith.tables import batch_output_dir, completed_batches, reused
 
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -29,7 +29,7 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 
 def _process(spark: SparkSession, paths: list[str], output_dir: str, quarantine_dir: str, batch_id: int,
              bad: str) -> None:
-    parsed = checkpointed(read_fastq(spark, paths))
+    parsed = reused(read_fastq(spark, paths))
     trimmed = standard_trailing(parsed.where("valid"), bad).select("file", "read_idx", *FIELDS)
     fastq_dir = batch_output_dir(spark, posixpath.join(output_dir, "fastq"), batch_id)
     if fastq_dir:
@@ -40,6 +40,7 @@ def _process(spark: SparkSession, paths: list[str], output_dir: str, quarantine_
     rec_dir = batch_output_dir(spark, posixpath.join(output_dir, "records"), batch_id)
     if rec_dir:
         trimmed.write.mode("errorifexists").parquet(rec_dir)
+    parsed.unpersist()
 
 
 def start_trim_stream(spark: SparkSession, watch_dir: str, output_dir: str, quarantine_dir: str,

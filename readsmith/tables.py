@@ -117,3 +117,14 @@ def batch_output_dir(spark: SparkSession, root: str, batch_id: int) -> str | Non
 def completed_batches(spark: SparkSession, root: str) -> list[str]:
     """One complete attempt folder per batch id, in batch order."""
     return [sorted(v)[0] for _, v in sorted(_batch_dirs(spark, root).items())]
+
+
+def reused(df: DataFrame) -> DataFrame:
+    """Keep ``df`` for reuse by several actions of one job (memory, spilling to executor disk).
+
+    Lost partitions are recomputed from lineage; use ``checkpointed`` where the
+    lineage is long (iterations) or where two passes must see identical rows.
+    """
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
