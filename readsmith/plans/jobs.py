@@ -64,6 +64,7 @@ def trim_fastq_job_standard(spark: SparkSession, input_path: str, output_path: s
     if quarantine_path:
         parsed.where(~F.col("valid")).select("file", "read_idx", "reason").write.mode("errorifexists") \
             .parquet(quarantine_path)
+    parsed.unpersist()
     return trimmed
 
 
@@ -128,6 +129,7 @@ def reads_ingest_job(spark: SparkSession, lines: DataFrame, files: DataFrame, ru
         kept = latest_deliveries(files).select("file_id", "path")
         bad = parsed.where(~F.col("valid")).join(kept, "file_id").select("path", "file_id", "read_idx", "reason")
         write_versioned(bad, quarantine_dir)
+    parsed.unpersist()
     return reads.typed(read_versioned(spark, table_dir))
 
 
@@ -263,6 +265,7 @@ def align_pairs_job(spark: SparkSession, records: DataFrame, files: DataFrame, f
     hits = A.align(mates, fasta, max_mismatches, 24, min_len=24).select(
         "pair_id", F.col("mate").cast("int").alias("mate"), "contig", "pos", "strand", "mismatches")
     hits.write.mode("errorifexists").parquet(posixpath.join(out_dir, "hits"))
+    p.unpersist()
     return spark.read.parquet(posixpath.join(out_dir, "hits"))
 
 
@@ -292,6 +295,8 @@ def trimmer_chain_job(spark: SparkSession, records: DataFrame, files: DataFrame,
     reads_in.join(reads_out, "file_id", "left").select("file_id", "path", "reads_in",
                                                        F.coalesce("reads_out", F.lit(0)).alias("reads_out")) \
         .write.mode("errorifexists").parquet(posixpath.join(out_dir, "counts"))
+    out.unpersist()
+    records.unpersist()
     return out.select("path", "read_idx", "name1", "seq", "phred")
 
 

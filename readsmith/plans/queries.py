@@ -553,6 +553,7 @@ def trim_pairs_sync_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     single = p.where("status = 'mate1_only'").select(F.concat_ws("\n", *rec(1, k1)).alias("value")).unionByName(
         p.where("status = 'mate2_only'").select(F.concat_ws("\n", *rec(2, k2)).alias("value")))
     single.write.mode("errorifexists").text(root + "/unpaired")
+    p.unpersist()
     return p.select("run_id", "lane", "pair_id", "len1", "len2", "status")
 
 
