@@ -59,7 +59,7 @@ def _variants(seq):
         (n_pos - 1).alias("i"), F.element_at(hashes, n_pos).alias("h"))))
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, keys: list[str], max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame, keys: list[str]) -> DataFrame:
     """Smallest node id of each node's component.
 
     ``nodes``: keys + ``node``; ``edges``: keys + ``src, dst`` (undirected).
@@ -69,7 +69,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, keys: list[str], ma
         edges.select(*keys, F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     both = checkpointed(both)
     labels = checkpointed(nodes.select(*keys, "node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         nbr = both.join(labels.withColumnRenamed("node", "dst"), keys + ["dst"]) \
             .groupBy(*keys, F.col("src").alias("node")).agg(F.min("label").alias("_m"))
         step = labels.join(nbr, keys + ["node"], "left") \
@@ -84,7 +84,6 @@ def connected_components(edges: DataFrame, nodes: DataFrame, keys: list[str], ma
         labels = hop
         if changed == 0:
             return labels
-    raise RuntimeError("connected components did not converge")
 
 
 def near_duplicate_clusters(records: DataFrame) -> DataFrame:
