@@ -1,10 +1,10 @@
 """Token ids of whole texts, exactly as the tokenizers library gives them, at corpus speed.
 
-Byte-level BPE splits a text into pieces before it merges bytes.  A blank that
-is followed by something other than white space always begins a new piece,
-whatever stands before it, so a text may be cut in front of every such blank
-and its parts encoded on their own.  Most parts (words) come up again and
-again: each is encoded by the library once and then looked up.
+Byte-level BPE splits a text into pieces before it merges bytes.  A blank followed by something
+other than white space always begins a new piece, whatever stands before it; so do a line feed
+after a visible character, what is visible after such a line feed, and a full stop or comma after a letter or digit.  A text may be cut there and its parts
+encoded on their own.  Most parts (words) come up again and again: each is
+encoded by the library once and its ids are then looked up by its hash, a batch at a time.
 
 Texts above ``CHUNK`` characters are encoded in overlapping chunks instead.
 Both chunks of an overlap report where their tokens begin.  A position where
@@ -17,22 +17,77 @@ position, it is widened until one is found or the text ends.
 from __future__ import annotations
 
 import os
-import re
+import sys
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
 
+from readsmith.llm.words import ALPHANUMERIC, WordReader, utf8
+
 CHUNK = 1 << 16
 OVERLAP = 256
-#: Parts kept in a task's look-up table; it starts afresh beyond that.
-KEPT_PARTS = 600_000
-
-_BLANKS = re.compile(r" (?=\s|$)")
-_PARTS = re.compile(r" (?=\S)")
+#: Slots of the table of known parts; it starts afresh when half of them are taken.
+SLOTS = 1 << 21
+
+_SPACE = np.zeros(256, dtype=bool)
+_SPACE[[9, 10, 11, 12, 13, 28, 29, 30, 31, 32]] = True
+#: Also the first bytes of white space beyond ASCII.
+_MAYBE_SPACE = _SPACE.copy()
+_MAYBE_SPACE[[0xC2, 0xE1, 0xE2, 0xE3]] = True
+_LETTER_OR_DIGIT = ALPHANUMERIC.copy()
+_LETTER_OR_DIGIT[65:91] = True
+_LETTER_OR_DIGIT[128:] = False
+
+
+def part_starts(data: np.ndarray) -> np.ndarray:
+    """Which bytes of a UTF-8 text surely begin a new piece."""
+    starts = np.zeros(len(data), dtype=bool)
+    this, before = data[1:], data[:-1]
+    starts[1:] = (this == 10) & (before < 128) & ~_SPACE[before] | ((this == 44) | (this == 46)) & _LETTER_OR_DIGIT[before]
+    starts[2:] |= (before[1:] == 10) & ~_MAYBE_SPACE[this[1:]] & (data[:-2] < 128) & ~_SPACE[data[:-2]]
+    starts[:-1] |= (before == 32) & ~_MAYBE_SPACE[this]
+    return starts
+
+
+class PartTable:
+    """Ids by the hash of a part: a hash table in NumPy arrays."""
+
+    def __init__(self):
+        self.key, self.entry = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS, np.int32)
+        self.start, self.count, self.pool, self.size, self.used = np.zeros(SLOTS, np.int64), np.zeros(SLOTS, np.int64), np.zeros(1 << 20, "<u4"), 0, 0
+
+    def find(self, h: np.ndarray) -> np.ndarray:
+        """The entry of each hash, or -1."""
+        out, at = np.full(len(h), -1), np.arange(len(h))
+        slot = (h & np.uint64(SLOTS - 1)).astype(np.int64)
+        while len(at):
+            key = self.key[slot]
+            hit = key == h[at]
+            out[at[hit]] = self.entry[slot[hit]]
+            go = ~hit & (key != 0)
+            at, slot = at[go], (slot[go] + 1) & (SLOTS - 1)
+        return out
+
+    def add(self, h: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+        """Add distinct new hashes with their ids end to end."""
+        while self.used + len(ids) > len(self.pool):
+            self.pool = np.concatenate([self.pool, np.zeros_like(self.pool)])
+        self.pool[self.used:self.used + len(ids)] = ids
+        entry = np.arange(self.size, self.size + len(h))
+        self.start[entry], self.count[entry] = self.used + np.cumsum(counts) - counts, counts
+        self.size, self.used = self.size + len(h), self.used + len(ids)
+        slot = (h & np.uint64(SLOTS - 1)).astype(np.int64)
+        while len(h):
+            free = self.key[slot] == 0
+            self.key[slot[free]] = h[free]
+            won = free & (self.key[slot] == h)
+            self.entry[slot[won]] = entry[won]
+            h, entry, slot = h[~won], entry[~won], (slot[~won] + 1) & (SLOTS - 1)
 
 
 class Encoder:
-    """Ids of texts under one byte-level BPE file; one instance per task."""
+    """Ids of texts under one byte-level BPE file."""
 
     def __init__(self, content: str, chunk: int = CHUNK, overlap: int = OVERLAP):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -40,9 +95,9 @@ class Encoder:
 
         self._tok = Tokenizer.from_str(content)
         added = self._tok.get_added_tokens_decoder()
-        self._added = [t.content for t in added.values()]
+        self._added = [t.content.encode() for t in added.values()]
         self._chunk, self._overlap = chunk, overlap
-        self._known: dict[str | tuple[str], bytes] = {}
+        self._known, self._reader = PartTable(), WordReader()
         #: Bytes of text behind each id: in byte-level BPE one symbol of a token stands for one byte.
         vocab = self._tok.get_vocab(with_added_tokens=False)
         self._width = np.zeros(max([*vocab.values(), *added], default=0) + 1, dtype=np.int64)
@@ -51,42 +106,65 @@ class Encoder:
 
     def ids(self, text: str) -> np.ndarray:
         """The ids of ``text`` as unsigned 32-bit integers."""
-        return self.many([text])[0]
-
-    def many(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text."""
-        split: list[list | None] = []
-        for text in texts:
-            if len(text) > self._chunk or any(a in text for a in self._added):
-                split.append(None)  # in chunks; or whole, as an added token changes how blanks before it split
-            elif _BLANKS.search(text):
-                cuts = [0, *(m.start() for m in _PARTS.finditer(text)), len(text)]
-                split.append([text[a + 1:b] if a else (text[:b],) for a, b in zip(cuts, cuts[1:]) if a < b])
-            elif text:
-                parts = text.split(" ")
-                parts[0] = (parts[0],)
-                split.append(parts)
-            else:
-                split.append([])
-        self._learn(set().union(*(p for p in split if p)))
-        get = self._known.__getitem__
-        return [self._long(t) if p is None else np.frombuffer(b"".join(map(get, p)), dtype="<u4") for t, p in zip(texts, split)]
-
-    def _learn(self, parts: set) -> None:
-        """Look up the ids of parts not seen before.  A part stands without its blank; a text's first part in a tuple."""
-        known = self._known
-        if len(known) > KEPT_PARTS:
-            known.clear()
-        missing = list(parts - known.keys())
-        plain = [p for p in missing if isinstance(p, str)]
-        known.update((p, self._library(p[0])) for p in missing if isinstance(p, tuple))
-        for i in range(0, len(plain), 2000):
-            some = plain[i:i + 2000]
-            ids = self._library(" " + " ".join(some))
-            ends = np.cumsum(self._width[np.frombuffer(ids, dtype="<u4")])
-            lengths = np.fromiter((len(p) if p.isascii() else len(p.encode()) for p in some), dtype=np.int64, count=len(some))
-            cuts = [0, *(4 * (np.searchsorted(ends, np.cumsum(lengths + 1)) + 1)).tolist()]
-            known.update(zip(some, map(ids.__getitem__, map(slice, cuts, cuts[1:]))))
+        return self.many(pa.array([text]))[0]
+
+    def many(self, column: pa.Array) -> list[np.ndarray]:
+        """The ids of each text of an Arrow column; a null is an empty text."""
+        data, offsets = utf8(column)
+        data, offsets = data[offsets[0]:offsets[-1]], offsets - offsets[0]
+        apart = np.diff(offsets) > self._chunk  # in chunks; or whole, as an added token changes how blanks before it split
+        whole = data.tobytes()
+        for token in self._added:
+            at = whole.find(token)
+            while at >= 0:
+                apart[np.searchsorted(offsets, at, "right") - 1] = True
+                at = whole.find(token, at + 1)
+        starts = part_starts(data)
+        starts[offsets[:-1][offsets[:-1] < len(data)]] = True
+        start = np.flatnonzero(starts)
+        end = np.append(start[1:], len(data))
+        if apart.any():
+            near = ~apart[np.searchsorted(offsets, start, "right") - 1]
+            start, end = start[near], end[near]
+        found = self._find(whole, start, end, self._reader.hashes(data, start, end))
+        count = self._known.count[found]
+        upto = np.concatenate([[0], np.cumsum(count)])
+        ids = self._known.pool[np.repeat(self._known.start[found] - upto[:-1], count) + np.arange(upto[-1])]
+        cuts = upto[np.searchsorted(start, offsets)].tolist()
+        return [self._long(whole[offsets[i]:offsets[i + 1]].decode()) if far else ids[cuts[i]:cuts[i + 1]] for i, far in enumerate(apart.tolist())]
+
+    def _find(self, data: bytes, start: np.ndarray, end: np.ndarray, h: np.ndarray) -> np.ndarray:
+        """The entry of each part in the table; the library encodes those not seen before."""
+        found = self._known.find(h)
+        missing = np.flatnonzero(found < 0)
+        if not len(missing):
+            return found
+        if self._known.size + len(missing) > SLOTS // 2 and self._known.size:
+            self._known = PartTable()
+            return self._find(data, start, end, h)
+        new, first = np.unique(h[missing], return_index=True)
+        if len(new) > SLOTS // 2:
+            raise ValueError("too many different words in one batch")
+        at, to = start[missing[first]], end[missing[first]]
+        parts = [data[a:b] for a, b in zip(at.tolist(), to.tolist())]
+        words = np.array([len(p) > 1 and p[0] == 32 and not _MAYBE_SPACE[p[1]] for p in parts])
+        visible = np.array([p[0] not in b" \n" and not (p[:4].decode("utf-8", "ignore")[:1].isspace() or p.decode()[-1].isspace()) for p in parts])
+        # Words with their blank, and visible parts on a line each, begin pieces wherever they stand: many go in one text.
+        for which, lead in ((words, b""), (visible, b"\n")):
+            rows = np.flatnonzero(which)
+            for i in range(0, len(rows), 2000):
+                some = rows[i:i + 2000]
+                ids = np.frombuffer(self._library(b"".join([lead + parts[j] for j in some]).decode()), dtype="<u4")
+                ends = np.searchsorted(np.cumsum(self._width[ids]), np.cumsum(to[some] - at[some] + len(lead))) + 1
+                counts = np.diff(ends, prepend=0)
+                if lead:
+                    ids, counts = np.delete(ids, ends - counts), counts - 1
+                self._known.add(new[some], ids, counts)
+        rest = np.flatnonzero(~words & ~visible)
+        ids = [np.frombuffer(self._library(parts[j].decode()), dtype="<u4") for j in rest]
+        if ids:
+            self._known.add(new[rest], np.concatenate(ids), np.array([len(x) for x in ids]))
+        return self._known.find(h)
 
     def _library(self, text: str) -> bytes:
         return np.array(self._tok.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4").tobytes()
@@ -126,21 +204,26 @@ class Encoder:
 
     def _common_boundary(self, text: str, a: np.ndarray, b: np.ndarray, begin: int, end: int) -> int | None:
         """The first position past ``begin`` where both chunks start a word at a single blank, or None."""
+        added = [t.decode() for t in self._added]
         for p in np.intersect1d(a[np.searchsorted(a, begin + 1):], b[: np.searchsorted(b, end - 1)]).tolist():
-            if text[p] == " " and not text[p + 1].isspace() and not text[p - 1].isspace() and not self._near_added(text, p):
+            if text[p] == " " and not text[p + 1].isspace() and not text[p - 1].isspace() and not any(text.startswith(t, p + 1) for t in added):
                 return p
         return None
 
-    def _near_added(self, text: str, p: int) -> bool:
-        return any(text.startswith(t, p + 1) or t.find(" ") >= 0 for t in self._added)
+
+def shared_encoder(content: str) -> Encoder:
+    """The encoder of this Python process for a file's ``content``.
+
+    A worker process serves many tasks, and the parts looked up for one serve the next.  They are kept as a module,
+    because all other state comes anew with each task.
+    """
+    kept = vars(sys.modules.setdefault("_readsmith_encoders", ModuleType("_readsmith_encoders")))
+    if kept.get("content") != content:
+        kept.update(content=content, encoder=Encoder(content))
+    return kept["encoder"]
 
 
 def tokenizer_file(folder: str | None, name: str) -> str:
     """Contents of the tokenizer file ``name`` in ``folder`` (default: the folder in ``TOKENIZER_DIR``)."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
         return f.read()
-
-
-def texts_of(column: pa.Array) -> list[str]:
-    """The texts of an Arrow column, nulls as empty texts."""
-    return [t or "" for t in column.to_pylist()]

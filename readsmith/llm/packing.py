@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readsmith.llm.encoding import Encoder, texts_of
+from readsmith.llm.encoding import shared_encoder
 from readsmith.llm.words import slices
 from readsmith.tables import checkpointed
 
@@ -191,9 +191,9 @@ def cut_documents(documents: DataFrame, tokenizer: str, end_id: int, capacity: i
         return [{"piece": i, "start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[a:b])} for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(content.value), np.array([end_id], dtype="<u4")
+        encoder, end = shared_encoder(content.value), np.array([end_id], dtype="<u4")
         for batch in slices(batches, "text"):
-            found = [pieces(np.concatenate([x, end])) for x in encoder.many(texts_of(batch.column("text")))]
+            found = [pieces(np.concatenate([x, end])) for x in encoder.many(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in schema), pa.array(found, kind)], names=[*schema, "pieces"])
 
     kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in documents.schema if f.name != "text")

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from readsmith.llm.encoding import CHUNK, OVERLAP, Encoder, texts_of
+from readsmith.llm.encoding import CHUNK, OVERLAP, Encoder, shared_encoder
 from readsmith.llm.words import slices
 
 
@@ -29,11 +29,11 @@ def count_tokens(documents: DataFrame, tokenizer: str, chunk: int = CHUNK, overl
     content = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(content.value, chunk, overlap)
+        encoder = shared_encoder(content.value) if (chunk, overlap) == (CHUNK, OVERLAP) else Encoder(content.value, chunk, overlap)
         for batch in slices(batches, "text"):
             column = batch.column("text")
             sizes = pc.fill_null(pc.binary_length(column), 0).cast(pa.int64())
-            counts = pa.array([len(x) for x in encoder.many(texts_of(column))], pa.int64())
+            counts = pa.array([len(x) for x in encoder.many(column)], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], sizes, counts], names=schema.names)
 
     return texts.mapInArrow(scan, schema)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from readsmith.llm.encoding import Encoder, texts_of
+from readsmith.llm.encoding import shared_encoder
 from readsmith.llm.simple8b import pack, unpack
 from readsmith.llm.words import slices
 
@@ -31,9 +31,9 @@ def write_token_files(documents: DataFrame, tokenizer: str, end_id: int, path: s
     content = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(content.value), np.array([end_id], dtype="<u4")
+        encoder, end = shared_encoder(content.value), np.array([end_id], dtype="<u4")
         for run, batch in enumerate(slices(batches, "text")):
-            ids = encoder.many(texts_of(batch.column("text")))
+            ids = encoder.many(batch.column("text"))
             words, offsets = pack(np.concatenate([x for text in ids for x in (text, end)]))
             yield pa.RecordBatch.from_pydict({
                 "shard": pa.array([batch.column("shard")[0].as_py()], pa.int32()), "run": pa.array([run], pa.int32()),

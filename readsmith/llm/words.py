@@ -95,9 +95,10 @@ class WordReader:
         last[edges - 1] |= inside[edges - 1]
         start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
         doc = np.searchsorted(offsets, start, "right") - 1
-        return Words(data, start, end, doc, self._hash(data, start, end), np.bincount(doc, minlength=len(offsets) - 1))
+        return Words(data, start, end, doc, self.hashes(data, start, end), np.bincount(doc, minlength=len(offsets) - 1))
 
-    def _hash(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    def hashes(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of the bytes of each word."""
         out, i = np.empty(len(start), dtype=np.uint64), 0
         while i < len(start):
             j = max(i + 1, int(np.searchsorted(end, start[i] + _SEGMENT, "right")))

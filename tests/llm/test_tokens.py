@@ -3,6 +3,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from readsmith.llm import simple8b
@@ -10,7 +11,7 @@ from readsmith.llm.encoding import Encoder, tokenizer_file
 from readsmith.llm.token_counts import count_tokens
 from readsmith.llm.token_files import read_token_files, write_token_files
 
-PIECES = ["\0", "a", "b", " ", "  ", "\n", " \n", "\t", "é", "'s", "1", "<|endoftext|>", "!!", "the", "　", "\x1c", "漢字", " word", "\xa0", "😀"]
+PIECES = ["\0", "a", "b", " ", "  ", "\n", " \n", "\t", "é", "'s", "1", "<|endoftext|>", "!!", "the", ".", ",", "_", "　", "\x1c", "漢字", " word", "\xa0", "😀"]
 
 
 @pytest.fixture(scope="module")
@@ -33,12 +34,12 @@ def random_texts(n, length=80, seed=1):
 
 def test_ids_equal_the_librarys(content, library):
     texts = random_texts(2000)
-    assert [x.tolist() for x in Encoder(content).many(texts)] == [library(t) for t in texts]
+    assert [x.tolist() for x in Encoder(content).many(pa.array(texts))] == [library(t) for t in texts]
 
 
 def test_chunks_splice_to_the_librarys_ids(content, library):
     texts = random_texts(1500, seed=2) + ["x" * 500 + " y", " " * 300 + "z", "no blanks:" * 60]
-    assert [x.tolist() for x in Encoder(content, chunk=40, overlap=4).many(texts)] == [library(t) for t in texts]
+    assert [x.tolist() for x in Encoder(content, chunk=40, overlap=4).many(pa.array(texts))] == [library(t) for t in texts]
 
 
 def test_simple8b_round_trip():
