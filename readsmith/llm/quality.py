@@ -111,6 +111,16 @@ def _logistic(margin: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(max(theta[0], 1e-3)), float(theta[1])
 
 
+def _constant(labels: list[int]) -> tuple:
+    """The model when there is nothing to tell apart: every text gets the share of ones."""
+    share = (sum(labels) + 1) / (len(labels) + 2)
+    return np.zeros(FEATURES), np.zeros(FEATURES), 0.0, 1.0, float(np.log(share / (1 - share)))
+
+
+def _packed(model: tuple) -> bytes:
+    return b"".join(np.asarray(x, dtype="<f4").tobytes() for x in model)
+
+
 def train(texts: DataFrame, seed: int = 0) -> bytes:
     """The model behind ``texts`` (``text``, ``label`` 0 or 1), a bounded sample that one task learns from."""
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,15 +129,11 @@ def train(texts: DataFrame, seed: int = 0) -> bytes:
             labels += batch.column("label").to_pylist()
             for n, doc, feature in ngram_features(batch, reader):
                 rows += np.split(feature, np.searchsorted(doc, np.arange(1, n)))
-        if len(set(labels)) < 2:  # nothing to tell apart: the share of ones, as a constant
-            share = (sum(labels) + 1) / (len(labels) + 2)
-            model = np.zeros(FEATURES), np.zeros(FEATURES), 0.0, 1.0, float(np.log(share / (1 - share)))
-        else:
-            model = fit(rows, np.array(labels), seed)
-        packed = b"".join(np.asarray(x, dtype="<f4").tobytes() for x in model)
-        yield pa.RecordBatch.from_pydict({"model": pa.array([packed], pa.binary())})
-
-    return texts.orderBy("order").coalesce(1).select("text", "label").mapInArrow(learn, "model binary").collect()[0]["model"]
+        model = fit(rows, np.array(labels), seed) if len(set(labels)) > 1 else _constant(labels)
+        yield pa.RecordBatch.from_pydict({"model": pa.array([_packed(model)], pa.binary())})
+
+    found = texts.orderBy("order").coalesce(1).select("text", "label").mapInArrow(learn, "model binary").collect()
+    return bytes(found[0]["model"]) if found else _packed(_constant([]))
 
 
 def score(documents: DataFrame, model: bytes) -> DataFrame:
