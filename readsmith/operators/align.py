@@ -20,11 +20,11 @@ from readsmith.sources.fasta import contig_lengths, contig_lines, tiles
 from readsmith.tables import checkpointed
 
 # Tiles for the k-mer index: short, because taking a substring costs time proportional to its
-# start position; windows for verification come from tiles sized to the longest read.
+# start position.
 INDEX_TILE = 256
-MIN_WINDOW_TILE = 1024
-# Reads up to this length are verified against small tiles; longer reads get their own, larger tiles.
-SHORT_READ = 1024
+# Reads of any length are compared with the genome in pieces of this many bases.
+PIECE = 256
+PIECE_TILE = 1024
 
 
 def _seed_len(length, max_mismatches: int, seed_len: int):
@@ -62,13 +62,11 @@ def align(reads: DataFrame, fasta: DataFrame, max_mismatches: int = 2, seed_len:
     keys = [c for c in reads.columns if c != "seq"]
     r = reads.select(*keys, F.upper("seq").alias("s")).where(F.length("s") >= min_len) \
         .withColumn("length", F.length("s")).withColumn("k", _seed_len(F.col("length"), m, seed_len))
-    stats = r.agg(F.max(F.when(F.col("length") <= SHORT_READ, F.col("length"))).alias("short_max"),
-                  F.max("length").alias("mx"), F.collect_set("k").alias("ks")).collect()[0]
-    if stats["mx"] is None:
+    ks = sorted(int(row["k"]) for row in r.select("k").distinct().collect())  # at most seed_len values
+    if not ks:
         return r.select(*keys, F.lit(None).cast("string").alias("contig"), F.lit(None).cast("long").alias("pos"),
                         F.lit(None).cast("string").alias("strand"), F.lit(None).cast("int").alias("mismatches"),
                         F.col("length")).limit(0)
-    ks = sorted(int(k) for k in stats["ks"])
     layout = checkpointed(contig_lines(fasta))
 
     stranded = r.select(*keys, "length", "k", F.explode(F.array(
@@ -84,22 +82,19 @@ def align(reads: DataFrame, fasta: DataFrame, max_mismatches: int = 2, seed_len:
         .where(F.col("p0") >= 0).distinct()
     cand = cand.join(stranded.select(*keys, "strand", "length", "t"), keys + ["strand"])
 
-    classes = []
-    if stats["short_max"] is not None:
-        classes.append((F.col("length") <= SHORT_READ, int(stats["short_max"])))
-    if int(stats["mx"]) > SHORT_READ:
-        classes.append((F.col("length") > SHORT_READ, int(stats["mx"])))
-    hits = None
-    for cond, overlap in classes:
-        tile = max(MIN_WINDOW_TILE, 4 * overlap)
-        tiled = tiles(fasta, tile, overlap, layout)
-        c = cand.where(cond).withColumn("tile_no", F.floor(F.col("p0") / tile))
-        placed = c.join(tiled, ["contig", "tile_no"]).where(F.col("p0") + F.col("length") <= F.col("contig_length"))
-        window = F.col("bases").substr(F.col("p0") - F.col("start") + 1, F.col("length"))
-        h = placed.select(*keys, "contig", (F.col("p0") + 1).alias("pos"), "strand", "length",
-                          genome_mismatches(F.col("t"), window).cast("int").alias("mismatches"))
-        hits = h if hits is None else hits.unionByName(h)
-    return hits.where(F.col("mismatches") <= m).select(*keys, "contig", "pos", "strand", "mismatches", "length")
+    # Each piece of a read is compared with the genome bases below it; the pieces' mismatches add up.
+    piece_no = F.explode(F.sequence(F.lit(0), F.floor((F.col("length") - 1) / PIECE).cast("int")))
+    pieces = cand.select("*", piece_no.alias("i")).select(
+        *keys, "contig", "p0", "strand", "length", (F.col("p0") + F.col("i") * PIECE).alias("at"),
+        F.col("t").substr(F.col("i") * PIECE + 1, F.lit(PIECE)).alias("piece"))
+    pieces = pieces.withColumn("tile_no", F.floor(F.col("at") / PIECE_TILE))
+    placed = pieces.join(tiles(fasta, PIECE_TILE, PIECE, layout), ["contig", "tile_no"]) \
+        .where(F.col("p0") + F.col("length") <= F.col("contig_length"))
+    window = F.col("bases").substr(F.col("at") - F.col("start") + 1, F.length("piece"))
+    placement = [*keys, "contig", "p0", "strand", "length"]
+    hits = placed.select(*placement, genome_mismatches(F.col("piece"), window).alias("n")) \
+        .groupBy(*placement).agg(F.sum("n").cast("int").alias("mismatches")).where(F.col("mismatches") <= m)
+    return hits.select(*keys, "contig", (F.col("p0") + 1).alias("pos"), "strand", "mismatches", "length")
 
 
 def best_hits(hits: DataFrame, keys: list[str]) -> DataFrame:

@@ -72,8 +72,7 @@ def drop_filtered(records: DataFrame, files: DataFrame) -> DataFrame:
     """Remove reads flagged by the chastity filter; in mate files a flagged read drops its whole pair."""
     flagged = header_columns("name1")["filtered"]
     r = records.withColumn("_flagged", F.coalesce(flagged, F.lit(False)))
-    m = mate_reads(r.where("_flagged"), files)
-    bad_pairs = m.select("run_id", "lane", "pair_id").distinct()
+    bad_pairs = mate_reads(records, files).where(flagged).select("run_id", "lane", "pair_id").distinct()
     mates = latest_deliveries(files).where(F.col("mate").isin(1, 2)).select("file_id", "run_id", "lane")
     r = r.where(~F.col("_flagged")).join(mates, "file_id", "left").withColumn("pair_id", pair_id("name1"))
     kept = r.join(bad_pairs, ["run_id", "lane", "pair_id"], "left_anti")

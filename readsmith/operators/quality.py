@@ -37,17 +37,13 @@ def phred_offset_detect(records: DataFrame, files: DataFrame, runs: DataFrame) -
     return out.select("file_id", "min_char", "max_char", "detected", "recorded", conflict.alias("conflict"))
 
 
-# Largest number of undetermined files filtered by an id list; beyond it a join is used.
-MAX_ID_FILTER = 10000
-
-
 def file_offsets(records: DataFrame, files: DataFrame, runs: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """Per file with records: the offset used to decode qualities.
 
     Encodings are detected only for files whose run records no offset.  When the
     lines table is given, those files are found from it (a cheap per-file
-    aggregate) and the detection pass is restricted to them with a filter that
-    reaches the scan, so files with a recorded offset are parsed only once.
+    aggregate) and the detection pass is restricted to them, so files with a
+    recorded offset are parsed only once.
     """
     recorded = recorded_offsets(files, runs)
     known = recorded.where(F.col("recorded").isNotNull())
@@ -55,11 +51,7 @@ def file_offsets(records: DataFrame, files: DataFrame, runs: DataFrame, lines: D
     unknown = ids.join(known, "file_id", "left_anti")
     to_detect = records
     if lines is not None:
-        listed = [r[0] for r in unknown.limit(MAX_ID_FILTER + 1).collect()]
-        if len(listed) <= MAX_ID_FILTER:
-            to_detect = records.where(F.col("file_id").isin(listed)) if listed else records.limit(0)
-        else:
-            to_detect = records.join(unknown, "file_id", "left_semi")
+        to_detect = records.join(unknown, "file_id", "left_semi")
     c = codes("phred")
     nonempty = F.length("phred") > 0
     ext = to_detect.groupBy("file_id").agg(

@@ -23,21 +23,18 @@ _COMP = {ord("A"): ord("T"), ord("C"): ord("G"), ord("G"): ord("C"), ord("T"): o
 def max_info_length(phred: str, offset: int, target: int = 40, strictness: float = 0.5) -> int:
     """Prefix length ``l`` maximising ``(1 - s) * (ln l + ln sigmoid(l - target)) + s * sum(ln(1 - p_i))``.
 
-    ``p_i = 10 ** (-q_i / 10)`` is the error probability of base ``i``; a base of
-    quality 0 ends every longer prefix.  Returns 0 for an empty read.
+    ``p_i = 10 ** (-q_i / 10)`` is the error probability of base ``i``, 0.9 at most, so
+    that one base of quality 0 costs a good read little.  Returns 0 for an empty read.
     """
     if not phred:
         return 0
     q = np.frombuffer(phred.encode("utf-32-le"), dtype=np.uint32).astype(np.float64) - offset
     p = np.power(10.0, -np.clip(q, 0, None) / 10.0)
-    with np.errstate(divide="ignore"):
-        log_ok = np.log1p(-np.minimum(p, 1.0))
+    log_ok = np.log1p(-np.minimum(p, 0.9))
     l = np.arange(1, len(q) + 1, dtype=np.float64)
     length_term = np.log(l) - np.logaddexp(0.0, target - l)
     score = (1 - strictness) * length_term + strictness * np.cumsum(log_ok)
-    if not np.isfinite(score).any():
-        return 0
-    return int(np.nanargmax(np.where(np.isfinite(score), score, -np.inf)) + 1)
+    return int(np.argmax(score) + 1)
 
 
 @F.pandas_udf(T.IntegerType())

@@ -173,11 +173,11 @@ def header_check(sam_lines: DataFrame, reference_lengths: DataFrame) -> DataFram
 
 
 def mark_duplicates(aln: DataFrame) -> DataFrame:
-    """Flag copies of one fragment: same file, contig, strand and unclipped 5' position.
+    """Flag copies of one fragment: same file, and the same contig, strand and unclipped 5' position at every end.
 
-    Among primary mapped records sharing that key (mates are keyed separately by
-    their first/second-in-pair bit), the record with the highest sum of base
-    qualities (then the smallest line number) is kept; the others are duplicates.
+    A fragment is all primary mapped records of one name, so mates are kept or marked
+    together, and fragments that share one end only are no copies.  Of equal fragments the one
+    with the highest sum of base qualities stays (then the one that comes first).
     Unmapped, secondary and supplementary records are never marked.
     """
     lens, ops = cigar_ops("cigar")
@@ -191,12 +191,14 @@ def mark_duplicates(aln: DataFrame) -> DataFrame:
     eligible = ~bit("flag", 4) & ~bit("flag", 256) & ~bit("flag", 2048) & (F.col("cigar") != "*")
     qsum = F.aggregate(F.transform(F.split("qual", ""), lambda c: F.ascii(c)), F.lit(0).cast("long"),
                        lambda a, b: a + b)
-    base = aln.select("sam_id", "line_no", "rname", "flag", "cigar", "pos", "qual")
+    base = aln.select("sam_id", "line_no", "qname", "rname", "flag", "cigar", "pos", "qual")
     cand = base.where(eligible).select(
-        "sam_id", "line_no", "rname", rev.alias("rev"), bit("flag", 128).alias("second"),
-        five_prime.alias("five"), F.when(F.col("qual") == "*", F.lit(0).cast("long")).otherwise(qsum).alias("score"))
-    key = ["sam_id", "rname", "rev", "second", "five"]
-    best = cand.groupBy(*key).agg(F.max(F.struct("score", (-F.col("line_no")).alias("neg_line"))).alias("_b"))
-    marked = cand.join(best, key).select("sam_id", "line_no", (F.col("line_no") != -F.col("_b.neg_line")).alias("duplicate"))
+        "sam_id", "line_no", F.coalesce("qname", F.col("line_no").cast("string")).alias("qname"), F.struct("rname", five_prime.alias("five"), rev.alias("rev")).alias("end"),
+        F.when(F.col("qual") == "*", F.lit(0).cast("long")).otherwise(qsum).alias("score"))
+    fragments = cand.groupBy("sam_id", "qname").agg(F.sort_array(F.collect_list("end")).alias("ends"), F.sum("score").alias("score"),
+                                                    F.min("line_no").alias("first"))
+    best = fragments.groupBy("sam_id", "ends").agg(F.max(F.struct("score", (-F.col("first")).alias("neg_line"))).alias("_b"))
+    copies = fragments.join(best, ["sam_id", "ends"]).where(F.col("first") != -F.col("_b.neg_line")).select("sam_id", "qname")
+    marked = cand.join(copies, ["sam_id", "qname"]).select("sam_id", "line_no", F.lit(True).alias("duplicate"))
     return base.select("sam_id", "line_no").join(marked, ["sam_id", "line_no"], "left") \
         .select("sam_id", "line_no", F.coalesce("duplicate", F.lit(False)).alias("duplicate"))

@@ -80,7 +80,7 @@ def trim_preview_job(records: DataFrame, n: int = 10, bad: str = DEFAULT_BAD_SCO
 _LATEST = "_LATEST"
 
 
-def read_versioned(spark: SparkSession, table_dir: str) -> DataFrame:
+def read_versioned(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
     """The current version of a table written by ``write_versioned``: the newest pointer's target."""
     from readsmith.tables import filesystem
 
@@ -88,7 +88,8 @@ def read_versioned(spark: SparkSession, table_dir: str) -> DataFrame:
     pointers = sorted(st.getPath().getName() for st in fs.listStatus(jdir)
                       if st.isFile() and st.getPath().getName().startswith(_LATEST + "-"))
     version = read_text_file(spark, posixpath.join(table_dir, pointers[-1])).strip()
-    return spark.read.parquet(posixpath.join(table_dir, version))
+    reader = spark.read.schema(schema) if schema else spark.read  # a version without rows may hold no file to infer it from
+    return reader.parquet(posixpath.join(table_dir, version))
 
 
 def write_versioned(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
@@ -130,7 +131,7 @@ def reads_ingest_job(spark: SparkSession, lines: DataFrame, files: DataFrame, ru
         bad = parsed.where(~F.col("valid")).join(kept, "file_id").select("path", "file_id", "read_idx", "reason")
         write_versioned(bad, quarantine_dir)
     parsed.unpersist()
-    return reads.typed(read_versioned(spark, table_dir))
+    return reads.typed(read_versioned(spark, table_dir, rows.schema))
 
 
 def delivery_batches(files: DataFrame, n_batches: int) -> DataFrame:
@@ -149,8 +150,10 @@ def merge_deliveries(spark: SparkSession, lines: DataFrame, batch_files: DataFra
     """Upsert one batch of deliveries into the reads table at ``table_dir``.
 
     For every path in the batch, all rows of that path are replaced by the valid
-    records of the batch's latest delivery of it.  Only the run partitions the
-    batch touches are rewritten (dynamic partition overwrite).  The merged
+    records of the batch's latest delivery of it, also if the path belonged to
+    another run before.  Only the run partitions that gain or lose rows are
+    rewritten (dynamic partition overwrite).  Each gets an empty marker row, so that one that
+    loses all its reads is replaced too; ``merged_reads`` leaves the markers out.  The merged
     file_ids are logged; a batch whose file_ids are all logged is skipped, so
     a rerun changes nothing.  Returns whether the batch was merged.
     """
@@ -164,13 +167,13 @@ def merge_deliveries(spark: SparkSession, lines: DataFrame, batch_files: DataFra
     new_rows = reads.reads_table(parse_fastq_lines(lines.join(batch_files.select("file_id"), "file_id", "left_semi"))
                                  .where("valid").drop("valid", "reason"), batch_files, runs)
     paths = batch_files.select("path").distinct()
-    runs_touched = batch_files.select("run_id").distinct()
+    touched, merged = batch_files.select("run_id"), new_rows.select(*reads.READ_COLUMNS)
     if path_exists(spark, data_dir):
-        old = spark.read.parquet(data_dir).join(runs_touched, "run_id", "left_semi").join(paths, "path", "left_anti")
-        merged = old.select(*reads.READ_COLUMNS).unionByName(new_rows.select(*reads.READ_COLUMNS))
-    else:
-        merged = new_rows.select(*reads.READ_COLUMNS)
-    merged = checkpointed(merged)
+        old = spark.read.schema(merged.schema).parquet(data_dir)
+        touched = touched.unionByName(old.join(paths, "path", "left_semi").select("run_id"))
+        merged = old.join(touched.distinct(), "run_id", "left_semi").join(paths, "path", "left_anti").where(F.col("path").isNotNull()) \
+            .select(*reads.READ_COLUMNS).unionByName(merged)
+    merged = checkpointed(merged.unionByName(touched.distinct(), allowMissingColumns=True))
     conf = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(conf, None)
     spark.conf.set(conf, "dynamic")
@@ -191,7 +194,12 @@ def reads_ingest_incremental(spark: SparkSession, lines: DataFrame, files: DataF
     numbered = checkpointed(delivery_batches(files, n_batches))
     for b in range(n_batches):
         merge_deliveries(spark, lines, numbered.where(F.col("batch") == b).drop("batch"), runs, table_dir)
-    return reads.typed(spark.read.parquet(posixpath.join(table_dir, "data")))
+    return merged_reads(spark, table_dir)
+
+
+def merged_reads(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The reads of a table kept by ``merge_deliveries``."""
+    return reads.typed(spark.read.parquet(posixpath.join(table_dir, "data")).where(F.col("path").isNotNull()))
 
 
 # ---- exports --------------------------------------------------------------------------
@@ -231,7 +239,9 @@ def fastq_export_by_run(spark: SparkSession, reads_df: DataFrame, out_root: str)
     per_part = per_part.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     recs = recs.join(per_part, ["run_name", "mate", "file"]).withColumn("k", F.col("_off") + F.col("part_idx"))
     out = recs.join(expect, ["run_name", "mate", "k"])
-    return out.select("run_name", "mate", "path", "read_idx", *FIELDS)
+    # An empty read at the end of a file leaves an empty last line, which parsing drops.
+    phred = F.when((F.col("seq") == "") & F.col("phred").isNull(), F.lit("")).otherwise(F.col("phred"))
+    return out.withColumn("phred", phred).select("run_name", "mate", "path", "read_idx", *FIELDS)
 
 
 # ---- alignment, reference and SAM jobs ----------------------------------------------
@@ -283,10 +293,14 @@ def trimmer_chain(records: DataFrame, files: DataFrame, runs: DataFrame, adapter
 
 def trimmer_chain_job(spark: SparkSession, records: DataFrame, files: DataFrame, runs: DataFrame,
                       adapters: DataFrame, out_dir: str, lines: DataFrame | None = None) -> DataFrame:
-    """Run the trimmer chain; write cleaned FASTQ per input file and per-file read counts in and out."""
+    """Run the trimmer chain; write the cleaned reads as a table and as FASTQ per input file, and read counts in and out.
+
+    Returns ``path, read_idx, name1, seq, phred`` from the written table.
+    """
     _refuse_existing(spark, out_dir)
     records = reused(records)
-    out = reused(trimmer_chain(records, files, runs, adapters, lines=lines))
+    trimmer_chain(records, files, runs, adapters, lines=lines).write.mode("errorifexists").parquet(posixpath.join(out_dir, "reads"))
+    out = spark.read.parquet(posixpath.join(out_dir, "reads"))
     out.orderBy("file_id", "read_idx").select(F.concat_ws("\n", *FIELDS).alias("value"), "file_id") \
         .write.mode("errorifexists").partitionBy("file_id").text(posixpath.join(out_dir, "fastq"))
     kept = latest_deliveries(files).select("file_id", "path")
@@ -295,7 +309,6 @@ def trimmer_chain_job(spark: SparkSession, records: DataFrame, files: DataFrame,
     reads_in.join(reads_out, "file_id", "left").select("file_id", "path", "reads_in",
                                                        F.coalesce("reads_out", F.lit(0)).alias("reads_out")) \
         .write.mode("errorifexists").parquet(posixpath.join(out_dir, "counts"))
-    out.unpersist()
     records.unpersist()
     return out.select("path", "read_idx", "name1", "seq", "phred")
 
@@ -320,15 +333,16 @@ def write_mate_fastq(df: DataFrame, out_dir: str) -> DataFrame:
 def write_sorted_sam(aln: DataFrame, sam_lines: DataFrame, ranked: DataFrame, out_dir: str) -> DataFrame:
     """Write all records in coordinate order behind one merged header."""
     _refuse_existing(aln.sparkSession, out_dir)
-    order = sam_ops.contig_order(sam_lines)
-    lengths = header_contigs(sam_lines).groupBy("contig").agg(F.first("length").alias("length"))
-    sq = order.join(lengths, order.rname == lengths.contig).select(
-        F.lit(0).alias("_g"), F.col("contig_rank").cast("long").alias("_k"),
-        F.concat(F.lit("@SQ\tSN:"), F.col("rname"), F.lit("\tLN:"), F.col("length").cast("string")).alias("value"))
-    hd = aln.sparkSession.range(1).select(F.lit(0).alias("_g"), F.lit(-1).cast("long").alias("_k"),
-                                          F.lit("@HD\tVN:1.6\tSO:coordinate").alias("value"))
+    lengths = header_contigs(sam_lines).where(F.col("contig").isNotNull()).groupBy(F.col("contig").alias("rname")).agg(F.first("length").alias("length"))
+    known = lengths.join(sam_ops.contig_order(sam_lines), "rname", "left")  # contigs of other files follow by name, as their records do
+    header = lambda group, key, name, value: (F.lit(group).alias("_g"), key.cast("long").alias("_k"), name.alias("_n"), value.alias("value"))
+    none = F.lit("")
+    hd = aln.sparkSession.range(1).select(*header(0, F.lit(0), none, F.lit("@HD\tVN:1.6\tSO:coordinate")))
+    sq = known.select(*header(1, F.coalesce("contig_rank", F.lit(2**62)), F.col("rname"),
+                              F.concat(F.lit("@SQ\tSN:"), F.col("rname"), F.lit("\tLN:"), F.col("length").cast("string"))))
+    other = sam_lines.where(F.col("line").rlike("^@(RG|PG|CO)\t")).select("line").distinct()
+    other = other.select(*header(2, F.when(F.col("line").startswith("@RG"), 0).when(F.col("line").startswith("@PG"), 1).otherwise(2), F.col("line"), F.col("line")))
     src = sam_lines.select("sam_id", "line_no", "line")
-    body = ranked.join(src, ["sam_id", "line_no"]).select(F.lit(1).alias("_g"), F.col("rank").alias("_k"),
-                                                          F.col("line").alias("value"))
-    hd.unionByName(sq).unionByName(body).orderBy("_g", "_k").select("value").write.mode("errorifexists").text(out_dir)
+    body = ranked.join(src, ["sam_id", "line_no"]).select(*header(3, F.col("rank"), none, F.col("line")))
+    hd.unionByName(sq).unionByName(other).unionByName(body).orderBy("_g", "_k", "_n").select("value").write.mode("errorifexists").text(out_dir)
     return ranked

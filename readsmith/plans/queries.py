@@ -400,7 +400,8 @@ def hits_to_sam(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = Inputs(spark, tables_dir)
     h = A.best_hits(_hits(t), ["file_id", "read_idx"])
-    return render_sam(h, t.records, fa.contig_lengths(t.fasta))
+    records = quality.to_phred33(quality.with_offsets(t.records, t.files, t.runs, t.lines))  # as SAM asks for
+    return render_sam(h, records, fa.contig_lengths(t.fasta))
 
 
 # ---- SAM ------------------------------------------------------------------------

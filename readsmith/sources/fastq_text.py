@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from readsmith.sources.fastq_lines import FIELDS, parse_fastq_lines
-from readsmith.tables import path_exists
+from readsmith.tables import checkpointed, path_exists
 
 
 def read_fastq_compat(spark: SparkSession, paths) -> DataFrame:
@@ -28,24 +28,35 @@ def read_fastq_compat(spark: SparkSession, paths) -> DataFrame:
     cols = [F.try_element_at(parts, F.lit(i + 1)).alias(n) for i, n in enumerate(FIELDS)]
     rec = raw.select(*cols)
     bad = F.col("phred").isNull() | (F.col("phred") == "")
-    checked = F.when(bad, F.raise_error(F.lit("FASTQ record without a quality line"))).otherwise(F.col("phred"))
-    return rec.select("name1", "seq", "name2", checked.alias("phred"))
+    # A filter, so that the check also runs when the quality column is not read.
+    return rec.where(F.when(bad, F.raise_error(F.lit("FASTQ record without a quality line")).cast("boolean")).otherwise(F.lit(True)))
 
 
-def numbered_lines(spark: SparkSession, paths, keep: list[str] | None = None) -> DataFrame:
-    """Every line of the input files with its 0-based line number: ``file_path, file, line_no, line``.
+def _lines_and_splits(spark: SparkSession, paths, keep: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The text lines, and for each input split its file and the number of lines before it.
 
-    ``keep`` names partition columns discovered from the folder layout to carry along.
+    The split table is stored at once: it is small, and joins with it need its true size.
     """
-    keep = keep or []
     raw = spark.read.text(paths, lineSep="\n").select(
         *keep, F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("_id"))
-    splits = raw.groupBy("file_path", "block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_id0"))
+    splits = raw.groupBy("file_path", "file", "block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_id0"))
     w = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_first", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    return raw.join(splits, ["file_path", "block"]).select(
+    return raw, checkpointed(splits.withColumn("_first", F.coalesce(F.sum("_n").over(w), F.lit(0))))
+
+
+def numbered_lines(spark: SparkSession, paths, keep: list[str] | None = None) -> DataFrame:
+    """Every line of the input files with its 0-based line number: ``file_path, file, line_no, line``.
+
+    ``keep`` names partition columns discovered from the folder layout to carry along.
+    """
+    keep = keep or []
+    return _number(*_lines_and_splits(spark, paths, keep), keep)
+
+
+def _number(raw: DataFrame, splits: DataFrame, keep: list[str]) -> DataFrame:
+    return raw.join(splits.drop("file"), ["file_path", "block"]).select(
         *keep, "file_path", "file", (F.col("_first") + F.col("_id") - F.col("_id0")).alias("line_no"), "line")
 
 
@@ -54,9 +65,9 @@ def read_fastq(spark: SparkSession, paths) -> DataFrame:
 
     ``file`` is the file name without its folder.
     """
-    lines = numbered_lines(spark, paths).select(F.col("file_path").alias("file_id"), "file", "line_no", "line")
-    names = lines.select("file_id", "file").distinct()
-    parsed = parse_fastq_lines(lines.select("file_id", "line_no", "line"))
+    raw, splits = _lines_and_splits(spark, paths, [])
+    names = splits.select(F.col("file_path").alias("file_id"), "file").distinct()
+    parsed = parse_fastq_lines(_number(raw, splits, []).select(F.col("file_path").alias("file_id"), "line_no", "line"))
     return parsed.join(names, "file_id").select("file", "read_idx", *FIELDS, "valid", "reason")
 
 

@@ -23,7 +23,7 @@ def _split(lines: DataFrame) -> DataFrame:
 
 
 def _tags(f):
-    raw = F.slice(f, 12, 1 << 20)
+    raw = F.slice(f, F.lit(12), F.size(f))
     entries = F.transform(F.filter(raw, lambda t: F.size(F.split(t, ":", 3)) == 3),
                           lambda t: F.struct(F.split(t, ":", 3).getItem(0).alias("key"),
                                              F.split(t, ":", 3).getItem(2).alias("value")))

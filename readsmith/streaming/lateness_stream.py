@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from readsmith.tables import batch_output_dir, completed_batches
+from readsmith.tables import completed_batches, replayed_output_dir
 
 
 def lateness(deliveries: DataFrame, runs: DataFrame, late_days: int = 7) -> DataFrame:
@@ -34,9 +34,7 @@ def start_lateness_stream(spark: SparkSession, deliveries_stream: DataFrame, run
     result = lateness(deliveries_stream, runs)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        target = batch_output_dir(batch.sparkSession, output_dir, batch_id)
-        if target:
-            batch.write.mode("errorifexists").parquet(target)
+        batch.write.mode("errorifexists").parquet(replayed_output_dir(output_dir, batch_id))
 
     writer = result.writeStream.outputMode("complete").foreachBatch(each).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -26,7 +26,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from readsmith.functions import ship_with_udfs
 from readsmith.functions.patterns import DEFAULT_BAD_SCORES
-from readsmith.tables import batch_output_dir, completed_batches
+from readsmith.tables import completed_batches, replayed_output_dir, reused
 
 ship_with_udfs(__name__)
 
@@ -91,15 +91,12 @@ def start_qc_stream(spark: SparkSession, lines_stream: DataFrame, files: DataFra
         _update, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        deltas_dir = batch_output_dir(spark_, posixpath.join(output_dir, "deltas"), batch_id)
-        if deltas_dir:
-            per_run = batch.groupBy("run_id").agg(*[F.sum(c).alias(c) for c in
-                                                    ["d_records", "d_valid", "d_bases", "d_kept", "d_invalid"]])
-            per_run.write.mode("errorifexists").parquet(deltas_dir)
-        files_dir = batch_output_dir(spark_, posixpath.join(output_dir, "files"), batch_id)
-        if files_dir:
-            batch.select("run_id", "file_id").distinct().write.mode("errorifexists").parquet(files_dir)
+        kept = reused(batch)  # both tables come from one pass over the state
+        kept.groupBy("run_id").agg(*[F.sum(c).alias(c) for c in ["d_records", "d_valid", "d_bases", "d_kept", "d_invalid"]]) \
+            .write.mode("errorifexists").parquet(replayed_output_dir(posixpath.join(output_dir, "deltas"), batch_id))
+        kept.select("run_id", "file_id").distinct() \
+            .write.mode("errorifexists").parquet(replayed_output_dir(posixpath.join(output_dir, "files"), batch_id))
+        kept.unpersist()
 
     writer = deltas.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -114,6 +114,14 @@ def batch_output_dir(spark: SparkSession, root: str, batch_id: int) -> str | Non
     return posixpath.join(root, f"batch={batch_id}-{uuid.uuid4().hex[:12]}")
 
 
+def replayed_output_dir(root: str, batch_id: int) -> str:
+    """A fresh folder for one attempt of a micro-batch whose state has to be computed again on a replay.
+
+    Readers take one complete attempt per batch (``completed_batches``), so a batch written twice counts once.
+    """
+    return posixpath.join(root, f"batch={batch_id}-{uuid.uuid4().hex[:12]}")
+
+
 def completed_batches(spark: SparkSession, root: str) -> list[str]:
     """One complete attempt folder per batch id, in batch order."""
     return [sorted(v)[0] for _, v in sorted(_batch_dirs(spark, root).items())]

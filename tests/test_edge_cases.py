@@ -114,7 +114,7 @@ def test_max_info_cuts_low_quality_tail():
     assert max_info_length(good, 33) == 60
     assert max_info_length(good + "#" * 20, 33) == 60
     assert max_info_length("", 33) == 0
-    assert max_info_length("!" + good, 33) == 0
+    assert max_info_length("!" + good, 33) == 61
 
 
 def test_palindrome_finds_insert_length():

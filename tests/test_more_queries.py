@@ -365,30 +365,19 @@ def test_hits_to_sam_round_trip(spark):
     assert back == best
 
 
-def test_duplicate_marking(spark, folder):
-    import re
-    recs = B.sam_records(folder)
-    groups = defaultdict(list)
-    for r in recs:
-        f = r["flag"]
-        if f & 4 or f & 256 or f & 2048 or r["cigar"] == "*":
-            continue
-        ops = [(int(n), o) for n, o in re.findall(r"(\d+)([MIDNSHP=X])", r["cigar"])]
-        ref_len = sum(n for n, o in ops if o in "MDN=X")
-        lead = ops[0][0] if ops and ops[0][1] in "SH" else 0
-        tail = ops[-1][0] if ops and ops[-1][1] in "SH" else 0
-        rev = bool(f & 16)
-        five = r["pos"] + ref_len - 1 + tail if rev else r["pos"] - lead
-        score = 0 if r["qual"] == "*" else sum(map(ord, r["qual"]))
-        groups[(r["sam_id"], r["rname"], rev, bool(f & 128), five)].append((score, -r["line_no"], r["line_no"]))
-    dup = {}
-    for (sid, *_), v in groups.items():
-        keep = max(v)[2]
-        for _, _, ln in v:
-            dup[(sid, ln)] = ln != keep
-    exp = [dict(sam_id=r["sam_id"], line_no=r["line_no"], duplicate=dup.get((r["sam_id"], r["line_no"]), False))
-           for r in recs]
-    assert_same(q.sam_duplicate_marking(spark, folder), exp)
+def test_duplicate_marking(spark):
+    """Three pairs at the same two ends, one that shares a single end with them, and a lone read there."""
+    from readsmith.operators.sam_ops import mark_duplicates
+
+    rows = [("a", 99, 100, "10M", "IIIIIIIIII"), ("a", 147, 300, "10M", "IIIIIIIIII"),
+            ("b", 99, 102, "2S8M", "##########"), ("b", 147, 300, "8M2S", "##########"),  # the same unclipped ends
+            ("c", 163, 100, "10M", "5555555555"), ("c", 83, 300, "10M", "5555555555"),
+            ("d", 99, 100, "10M", "##########"), ("d", 147, 350, "10M", "##########"),
+            ("e", 0, 100, "10M", "##########"), ("a", 355, 100, "10M", "*"), ("f", 4, 0, "*", "IIII")]
+    aln = spark.createDataFrame([(1, i, n, "chr1", f, c, p, q) for i, (n, f, p, c, q) in enumerate(rows)],
+                                "sam_id long, line_no long, qname string, rname string, flag int, cigar string, pos long, qual string")
+    got = {r.line_no for r in mark_duplicates(aln).collect() if r.duplicate}
+    assert got == {2, 3, 4, 5}
 
 
 def test_qc_stream_survives_restarts_and_split_records(spark):
