@@ -7,13 +7,13 @@ and each pair becomes one row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readsmith.functions.headers import header_columns, pair_id
 from readsmith.functions.trims import standard_prefix_len
 from readsmith.operators.delivery import latest_deliveries
-
+from readsmith.sources.fastq_lines import FIELDS
 
 
 def mate_reads(records: DataFrame, files: DataFrame) -> DataFrame:
@@ -41,11 +41,26 @@ def pairs(records: DataFrame, files: DataFrame) -> DataFrame:
     return _side(m, 1).join(_side(m, 2), ["run_id", "lane", "pair_id"])
 
 
+def pairs_of(mate1: DataFrame, mate2: DataFrame) -> DataFrame:
+    """Pairs between two tables of reads (``file, read_idx`` and the four fields): ``pair_id`` and both mates' fields.
+
+    A pair_id repeated within a table counts once, with its first read.
+    """
+    def side(reads: DataFrame, mate: int) -> DataFrame:
+        first = reads.groupBy(pair_id("name1").alias("pair_id")).agg(F.min(F.struct("file", "read_idx", *FIELDS)).alias("r"))
+        return first.select("pair_id", *[F.col(f"r.{c}").alias(f"{c}{mate}") for c in FIELDS])
+
+    return side(mate1, 1).join(side(mate2, 2), "pair_id")
+
+
+def interleaved() -> Column:
+    """Both mates' records as eight lines of text."""
+    return F.concat_ws("\n", *[f"{c}{mate}" for mate in (1, 2) for c in FIELDS])
+
+
 def interleave(records: DataFrame, files: DataFrame) -> DataFrame:
     """Eight-line interleaved record per pair: ``run_id, lane, pair_id, value``."""
-    p = pairs(records, files)
-    value = F.concat_ws("\n", "name11", "seq1", "name21", "phred1", "name12", "seq2", "name22", "phred2")
-    return p.select("run_id", "lane", "pair_id", value.alias("value"))
+    return pairs(records, files).select("run_id", "lane", "pair_id", interleaved().alias("value"))
 
 
 def orphans(records: DataFrame, files: DataFrame) -> DataFrame:

@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from readsmith.functions import ship_with_udfs
+from readsmith.operators.overlaps import fragment_length
 
 ship_with_udfs(__name__)
 
-_COMP = {ord("A"): ord("T"), ord("C"): ord("G"), ord("G"): ord("C"), ord("T"): ord("A")}
-
-
 def max_info_length(phred: str, offset: int, target: int = 40, strictness: float = 0.5) -> int:
     """Prefix length ``l`` maximising ``(1 - s) * (ln l + ln sigmoid(l - target)) + s * sum(ln(1 - p_i))``.
 
@@ -49,44 +47,6 @@ def max_info_trim(records_with_offset: DataFrame) -> DataFrame:
                      F.col("phred").substr(F.lit(1), F.col("kept")).alias("phred"), "kept")
 
 
-def _codes(s: str) -> np.ndarray:
-    return np.frombuffer(s.upper().encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
-
-
-def fragment_length(seq1: str, seq2: str, adapter: str | None, min_overlap: int = 12) -> int | None:
-    """Insert length when mate 1 reads through into adapter, judged by overlap with mate 2.
-
-    The smallest ``f`` (``min_overlap <= f < min(len1, len2)``) is chosen at which
-    ``seq1[:f]`` equals the reverse complement of ``seq2[:f]`` with at most
-    ``f // 10`` mismatches (N never matches) and, when an adapter is known and
-    at least 5 bases follow, the bases after ``f`` start like the adapter with
-    at most ``m // 10`` mismatches.  None when there is no read-through.
-    """
-    if not seq1 or not seq2:
-        return None
-    a, b = _codes(seq1), _codes(seq2)
-    rc = np.array([_COMP.get(int(x), int(x)) for x in b[::-1]], dtype=np.int64)
-    top = min(len(a), len(b))
-    ad = _codes(adapter) if adapter else None
-    for f in range(min_overlap, top):
-        x, y = a[:f], rc[len(rc) - f:]
-        mism = int(((x != y) | (x == ord("N"))).sum())
-        if mism > f // 10:
-            continue
-        if ad is not None and len(a) - f >= 5:
-            m = min(len(ad), len(a) - f)
-            tail = a[f:f + m]
-            if int(((tail != ad[:m]) | (tail == ord("N"))).sum()) > m // 10:
-                continue
-        return f
-    return None
-
-
-@F.pandas_udf(T.IntegerType())
-def fragment_udf(s1: pd.Series, s2: pd.Series, ad: pd.Series) -> pd.Series:
-    return pd.Series([fragment_length(a, b, c) for a, b, c in zip(s1, s2, ad)], dtype="Int32")
-
-
 def palindrome_clip(pairs_df: DataFrame, adapter_of_file: DataFrame) -> DataFrame:
     """Clip both mates of read-through pairs to the insert length.
 
@@ -94,7 +54,7 @@ def palindrome_clip(pairs_df: DataFrame, adapter_of_file: DataFrame) -> DataFram
     ``run_id, lane, pair_id, fragment, seq1, phred1, seq2, phred2``.
     """
     ad = adapter_of_file.select(F.col("file_id").alias("file_id1"), F.col("adapter"))
-    p = pairs_df.join(ad, "file_id1", "left").withColumn("fragment", fragment_udf("seq1", "seq2", "adapter"))
+    p = pairs_df.join(ad, "file_id1", "left").withColumn("fragment", fragment_length("seq1", F.translate(F.upper("seq2"), "ACGT", "TGCA"), "adapter"))
     cut = F.coalesce("fragment", F.greatest(F.length("seq1"), F.length("seq2")))
     return p.select("run_id", "lane", "pair_id", "fragment",
                     *[F.col(f"{c}{i}").substr(F.lit(1), cut).alias(f"{c}{i}") for i in (1, 2) for c in ("seq", "phred")])

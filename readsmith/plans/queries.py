@@ -612,6 +612,29 @@ def fastq_parse_wrapped(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_wrapped_fastq(Inputs(spark, tables_dir).lines)
 
 
+def fastq_parse_wrapped_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries with wrapped records, written as plain four-line FASTQ and read back."""
+    from readsmith.plans.file_jobs import unwrap_fastq
+
+    return unwrap_fastq(spark, Inputs(spark, tables_dir).lines, _work(spark, "unwrapped"))
+
+
+def merge_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overlapping mates merged into one longer read each."""
+    from readsmith.plans.file_jobs import merge_pairs
+
+    t = Inputs(spark, tables_dir)
+    return merge_pairs(t.records, t.files, _work(spark, "merged_pairs"))
+
+
+def sam_recalibrate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Base qualities set to the error rates seen against the reference."""
+    from readsmith.plans.file_jobs import recalibrate_qualities
+
+    t = Inputs(spark, tables_dir)
+    return recalibrate_qualities(t.sam, t.fasta, _work(spark, "recalibrated"))
+
+
 def max_info_trim(spark: SparkSession, tables_dir: str) -> DataFrame:
     from readsmith.operators.readthrough import max_info_trim as trim_max_info
 

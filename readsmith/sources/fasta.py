@@ -8,11 +8,17 @@ tiles of bounded size rather than on whole-contig strings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readsmith.operators.ordering import DEFAULT_BLOCK, carry_forward, prefix_sum
 from readsmith.sources.fastq_lines import strip_cr
+from readsmith.sources.fastq_text import numbered_lines
+
+
+def read_fasta_lines(spark: SparkSession, paths) -> DataFrame:
+    """Lines of a genome's FASTA files, in path order: ``line_no, line``."""
+    return numbered_lines(spark, paths, through=True).select("line_no", "line")
 
 
 def contig_lines(fasta: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:

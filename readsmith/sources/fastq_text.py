@@ -32,31 +32,43 @@ def read_fastq_compat(spark: SparkSession, paths) -> DataFrame:
     return rec.where(F.when(bad, F.raise_error(F.lit("FASTQ record without a quality line")).cast("boolean")).otherwise(F.lit(True)))
 
 
-def _lines_and_splits(spark: SparkSession, paths, keep: list[str]) -> tuple[DataFrame, DataFrame]:
+def _lines_and_splits(spark: SparkSession, paths, keep: list[str], through: bool = False) -> tuple[DataFrame, DataFrame]:
     """The text lines, and for each input split its file and the number of lines before it.
 
     The split table is stored at once: it is small, and joins with it need its true size.
     """
+    numbered_as_one = keep if through else ["file_path"]
     raw = spark.read.text(paths, lineSep="\n").select(
         *keep, F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("_id"))
-    splits = raw.groupBy("file_path", "file", "block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_id0"))
-    w = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = raw.groupBy("file_path", "file", "block", *(keep if through else [])).agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_id0"))
+    w = Window.partitionBy(*numbered_as_one).orderBy("file_path", "block").rowsBetween(Window.unboundedPreceding, -1)
     return raw, checkpointed(splits.withColumn("_first", F.coalesce(F.sum("_n").over(w), F.lit(0))))
 
 
-def numbered_lines(spark: SparkSession, paths, keep: list[str] | None = None) -> DataFrame:
+def numbered_lines(spark: SparkSession, paths, keep: list[str] | None = None, through: bool = False) -> DataFrame:
     """Every line of the input files with its 0-based line number: ``file_path, file, line_no, line``.
 
     ``keep`` names partition columns discovered from the folder layout to carry along.
+    With ``through``, numbers run on from file to file, in path order, within equal ``keep`` columns.
     """
     keep = keep or []
-    return _number(*_lines_and_splits(spark, paths, keep), keep)
+    return _number(*_lines_and_splits(spark, paths, keep, through), keep)
+
+
+def read_four_line_records(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """Records as they stand in a folder of FASTQ text partitioned by ``key``: ``key, read_idx`` and the four fields.
+
+    Every four lines are a record, empty ones included, so empty reads come back as they were written.
+    """
+    lines = numbered_lines(spark, path, [key], through=True)
+    fields = [F.max(F.when(F.col("line_no") % 4 == i, F.col("line"))).alias(name) for i, name in enumerate(FIELDS)]
+    return lines.groupBy(key, F.expr("line_no div 4").alias("read_idx")).agg(*fields)
 
 
 def _number(raw: DataFrame, splits: DataFrame, keep: list[str]) -> DataFrame:
-    return raw.join(splits.drop("file"), ["file_path", "block"]).select(
+    return raw.join(splits.select("file_path", "block", "_first", "_id0"), ["file_path", "block"]).select(
         *keep, "file_path", "file", (F.col("_first") + F.col("_id") - F.col("_id0")).alias("line_no"), "line")
 
 

@@ -8,15 +8,22 @@ tag repeats, the first copy wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from readsmith.sources.fastq_text import numbered_lines
+
 SAM_COLUMNS = ["sam_id", "line_no", "qname", "flag", "rname", "pos", "mapq", "cigar", "rnext", "pnext", "tlen",
                "seq", "qual", "tags"]
 _INT_FIELDS = {"flag": (2, "int"), "pos": (4, "long"), "mapq": (5, "int"), "pnext": (8, "long"), "tlen": (9, "long")}
 _TEXT_FIELDS = {"qname": 1, "rname": 3, "cigar": 6, "rnext": 7, "seq": 10, "qual": 11}
 
 
+def read_sam_lines(spark: SparkSession, paths) -> DataFrame:
+    """Lines of SAM files (a file, a folder or a glob, plain or gzip): ``sam_id`` (the file's path), ``line_no, line``."""
+    return numbered_lines(spark, paths).select(F.col("file_path").alias("sam_id"), "line_no", "line")
+
+
 def _split(lines: DataFrame) -> DataFrame:
     body = lines.where(~F.col("line").startswith("@") & (F.col("line") != ""))
     return body.select("sam_id", "line_no", "line", F.split("line", "\t", -1).alias("f"))
@@ -67,11 +74,11 @@ def alignments(lines: DataFrame) -> DataFrame:
 
 def header_contigs(lines: DataFrame) -> DataFrame:
     """``@SQ`` lines: ``sam_id, line_no, contig, length`` (every @SQ line, repeats included)."""
-    sq = lines.where(F.col("line").startswith("@SQ")).select("sam_id", "line_no", F.split("line", "\t").alias("f"))
+    sq = lines.where(F.col("line").startswith("@SQ")).select("sam_id", "line_no", "line", F.split("line", "\t").alias("f"))
 
     def field(tag):
         hit = F.filter("f", lambda x: x.startswith(tag + ":"))
-        return F.try_element_at(hit, F.lit(1)).substr(F.lit(len(tag) + 2), F.lit(1 << 30))
+        return F.try_element_at(hit, F.lit(1)).substr(F.lit(len(tag) + 2), F.length("line"))
 
     return sq.select("sam_id", "line_no", field("SN").alias("contig"),
                      F.when(field("LN").rlike(r"^\d+$"), field("LN").try_cast("long")).alias("length"))

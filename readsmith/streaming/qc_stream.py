@@ -1,119 +1,69 @@
 """Running per-run read totals while FASTQ lines stream in.
 
-Lines of one record may arrive in different micro-batches, and repeated rows
-may arrive at any time.  A stateful operator keyed by record keeps the four
-line slots; whenever a batch changes a record it emits the change in that
-record's contribution (a delta), so totals are plain sums of deltas.  A
-completed record keeps only a small marker, so late copies of its lines change
-nothing.  Each batch's deltas are pre-aggregated per run and written to a fresh
-folder per batch attempt; a replayed batch with a complete attempt is skipped, so
-nothing counts twice and nothing is overwritten.
-
-A record is counted once it has a non-empty line; an incomplete record counts
-as invalid until its last line arrives.
+Lines of one file may arrive in different micro-batches, and repeated rows may arrive
+at any time.  Each batch stores its lines, in folders by file, and then parses the files it touched
+again from all of their lines, just as a table of lines is parsed.  The newest totals of
+each file count.  So the stream keeps no state per read, and late lines, copies and
+replayed batches change a file's totals only if they change its records.
 """
 
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from readsmith.functions import ship_with_udfs
-from readsmith.functions.patterns import DEFAULT_BAD_SCORES
-from readsmith.tables import completed_batches, replayed_output_dir, reused
-
-ship_with_udfs(__name__)
 
-STATE_SCHEMA = "run_id long, s0 string, s1 string, s2 string, s3 string, done boolean"
-_DELTAS = "run_id long, d_records long, d_valid long, d_bases long, d_kept long, d_invalid long"
-DELTA_SCHEMA = "run_id long, file_id long, d_records long, d_valid long, d_bases long, d_kept long, d_invalid long"
+from readsmith.functions.trims import standard_prefix_len
+from readsmith.sources.fastq_lines import parse_fastq_lines
+from readsmith.tables import checkpointed, completed_batches, replayed_output_dir
 
+#: Folders that a batch's lines are spread over, so that a later batch reads only those of its files.
+BUCKETS = 64
+_LINES = "file_id long, run_id long, line_no long, line string, bucket int"
+_TOTALS = ["reads", "bases", "kept", "invalid"]
+_FILES = "file_id long, run_id long, batch long, reads long, bases long, kept long, invalid long"
 
-def _contribution(slots, bad: str):
-    present = [s for s in slots if s is not None]
-    if not present:
-        return (0, 0, 0, 0, 0)
-    if len(present) < 4:
-        if all(s == "" for s in present):
-            return (0, 0, 0, 0, 0)
-        return (1, 0, 0, 0, 1)
-    n1, seq, n2, ph = slots
-    if n1.startswith("@") and n2.startswith("+") and len(seq) == len(ph):
-        k = 0
-        while k < len(ph) and ph[k] not in bad:
-            k += 1
-        return (1, 1, len(seq), k, 0)
-    return (1, 0, 0, 0, 1)
 
-
-def _update(key, batches: Iterator[pd.DataFrame], state, bad: str = DEFAULT_BAD_SCORES):
-    file_id, _ = key
-    if state.exists:
-        run_id, s0, s1, s2, s3, done = state.get
-        slots = [s0, s1, s2, s3]
-    else:
-        run_id, slots, done = None, [None] * 4, False
-    if done:
-        for _ in batches:
-            pass
-        return
-    old = _contribution(slots, bad)
-    for pdf in batches:
-        for run, line_no, line in zip(pdf["run_id"], pdf["line_no"], pdf["line"]):
-            run_id = int(run)
-            i = int(line_no) % 4
-            if slots[i] is None:
-                slots[i] = line[:-1] if line.endswith("\r") else line
-    new = _contribution(slots, bad)
-    complete = all(s is not None for s in slots)
-    if complete:
-        state.update((run_id, None, None, None, None, True))
-    else:
-        state.update((run_id, *slots, False))
-    delta = tuple(b - a for a, b in zip(old, new))
-    if any(delta):
-        yield pd.DataFrame([(run_id, int(file_id), *delta)],
-                           columns=["run_id", "file_id", "d_records", "d_valid", "d_bases", "d_kept", "d_invalid"])
+def file_totals(lines: DataFrame) -> DataFrame:
+    """Per file of ``lines`` (with ``run_id``): valid reads, their bases, bases kept by the standard trim, and invalid records."""
+    valid = F.col("valid")
+    per_file = parse_fastq_lines(lines).groupBy("file_id").agg(
+        F.count(F.when(valid, 1)).alias("reads"), F.sum(F.when(valid, F.length("seq"))).alias("bases"),
+        F.sum(F.when(valid, standard_prefix_len("phred"))).alias("kept"), F.count(F.when(~valid, 1)).alias("invalid"))
+    return lines.groupBy("file_id").agg(F.max("run_id").alias("run_id")).join(per_file, "file_id", "left").select(
+        "file_id", "run_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in _TOTALS])
 
 
 def start_qc_stream(spark: SparkSession, lines_stream: DataFrame, files: DataFrame, output_dir: str,
                     checkpoint_dir: str, available_now: bool = False) -> StreamingQuery:
     """Start the running-totals stream over a streaming DataFrame of ``(file_id, line_no, line)``."""
-    runs_of = files.dropDuplicates(["file_id"]).select("file_id", "run_id")
-    keyed = lines_stream.join(runs_of, "file_id").withColumn("rec", F.expr("line_no div 4"))
-    deltas = keyed.select("file_id", "rec", "run_id", "line_no", "line").groupBy("file_id", "rec").applyInPandasWithState(
-        _update, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    runs_of = files.groupBy("file_id").agg(F.max("run_id").alias("run_id"))
+    stored, totals = posixpath.join(output_dir, "lines"), posixpath.join(output_dir, "files")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        kept = reused(batch)  # both tables come from one pass over the state
-        kept.groupBy("run_id").agg(*[F.sum(c).alias(c) for c in ["d_records", "d_valid", "d_bases", "d_kept", "d_invalid"]]) \
-            .write.mode("errorifexists").parquet(replayed_output_dir(posixpath.join(output_dir, "deltas"), batch_id))
-        kept.select("run_id", "file_id").distinct() \
-            .write.mode("errorifexists").parquet(replayed_output_dir(posixpath.join(output_dir, "files"), batch_id))
-        kept.unpersist()
-
-    writer = deltas.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir).outputMode("append")
+        session = batch.sparkSession
+        known = batch.join(runs_of, "file_id").withColumn("bucket", F.pmod(F.xxhash64("file_id"), F.lit(BUCKETS)).cast("int"))
+        new = replayed_output_dir(stored, batch_id)
+        known.select("file_id", "run_id", "line_no", "line", "bucket").write.partitionBy("bucket").parquet(new)
+        read = lambda path: session.read.schema(_LINES).parquet(path)
+        touched = checkpointed(read(new).select("bucket", "file_id").distinct())
+        lines = read(new)
+        for path in completed_batches(session, stored):
+            if f"/batch={batch_id}-" not in path:
+                lines = lines.unionByName(read(path))
+        file_totals(lines.join(touched, ["bucket", "file_id"], "left_semi")).withColumn("batch", F.lit(batch_id).cast("long")) \
+            .write.parquet(replayed_output_dir(totals, batch_id))
+
+    writer = lines_stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def run_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     """Current totals per run: ``run_id, deliveries, reads, bases, kept, invalid``."""
-    if not completed_batches(spark, posixpath.join(output_dir, "deltas")):
-        return spark.createDataFrame([], "run_id long, deliveries long, reads long, bases long, kept long, invalid long")
-    d = spark.read.schema(_DELTAS).parquet(*completed_batches(spark, posixpath.join(output_dir, "deltas"))) \
-        .groupBy("run_id").agg(
-        F.sum("d_valid").alias("reads"), F.sum("d_bases").alias("bases"), F.sum("d_kept").alias("kept"),
-        F.sum("d_invalid").alias("invalid"))
-    f = spark.read.schema("run_id long, file_id long") \
-        .parquet(*completed_batches(spark, posixpath.join(output_dir, "files"))).groupBy("run_id").agg(
-        F.countDistinct("file_id").alias("deliveries"))
-    return f.join(d, "run_id", "full").select(
-        F.col("run_id").cast("long"), *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-                                        for c in ["deliveries", "reads", "bases", "kept", "invalid"]])
+    batches = completed_batches(spark, posixpath.join(output_dir, "files"))
+    found = spark.read.schema(_FILES).parquet(*batches) if batches else spark.createDataFrame([], _FILES)
+    newest = found.groupBy("file_id").agg(F.max(F.struct("batch", "run_id", *_TOTALS)).alias("f")).select("file_id", "f.*")
+    return newest.groupBy("run_id").agg(F.count(F.lit(1)).alias("deliveries"), *[F.sum(c).alias(c) for c in _TOTALS])

@@ -118,12 +118,16 @@ def test_max_info_cuts_low_quality_tail():
 
 
 def test_palindrome_finds_insert_length():
-    from readsmith.operators.readthrough import fragment_length
+    import pandas as pd
+
+    from readsmith.operators.overlaps import fragment_lengths
 
     # Made-up fragment and adapters: both mates read 20 bases past a 40-base insert.
     frag = "ACGTTGCAAGGCTTAACCGGTTAGCATGCAAGTCCGATGA"
     ad1, ad2 = "AGATCGGAAGAGCACACGTC", "AGATCGGAAGAGCGTCGTGT"
     rc = frag.translate(str.maketrans("ACGT", "TGCA"))[::-1]
     m1, m2 = frag + ad1, rc + ad2
-    assert fragment_length(m1, m2, ad1) == 40
-    assert fragment_length(frag[:30], rc[:30], ad1) is None
+    swap = str.maketrans("ACGT", "TGCA")
+    pairs = [(m1, m2), (frag[:30], rc[:30])]
+    found = fragment_lengths(pd.Series([a for a, _ in pairs]), pd.Series([b.translate(swap) for _, b in pairs]), pd.Series([ad1, ad1]))
+    assert found.tolist() == [40, -1]
