@@ -128,8 +128,8 @@ def test_mates_merge_at_their_best_overlap(spark):
     assert 50 < sum(w[1] is not None for w in wanted) < 250
 
 
-def test_unwrapped_text_reads_back(spark, sf01, tmp_path):
-    lines = spark.read.parquet(os.path.join(sf01, "fastq_lines.parquet"))
+def test_unwrapped_text_reads_back(spark, tmp_path):
+    lines = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "fastq_lines.parquet"))
     odd = [(1, i, x) for i, x in enumerate("@a\nACG\nT\n+\nII\nII\n@empty\n+\n@b\nAC\n+\nI".split("\n"))]
     lines = lines.unionByName(spark.createDataFrame(odd, "file_id long, line_no long, line string"))
     got = file_jobs.unwrap_fastq(spark, lines, str(tmp_path / "out"))
