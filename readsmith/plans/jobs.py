@@ -58,13 +58,12 @@ def trim_fastq_job_standard(spark: SparkSession, input_path: str, output_path: s
     Returns ``file, read_idx, name1, seq, name2, phred`` of the written records.
     """
     _refuse_existing(spark, output_path, quarantine_path)
-    parsed = reused(read_fastq(spark, input_path))
+    parsed = checkpointed(read_fastq(spark, input_path))
     trimmed = standard_trailing(parsed.where("valid"), bad).select("file", "read_idx", *FIELDS)
     write_fastq(trimmed, output_path, order_by=["file", "read_idx"] if ordered else None)
     if quarantine_path:
         parsed.where(~F.col("valid")).select("file", "read_idx", "reason").write.mode("errorifexists") \
             .parquet(quarantine_path)
-    parsed.unpersist()
     return trimmed
 
 
@@ -324,6 +323,7 @@ def write_table(df: DataFrame, out_dir: str) -> DataFrame:
 def write_mate_fastq(df: DataFrame, out_dir: str) -> DataFrame:
     """Write FASTQ records into ``mate=1``, ``mate=2`` and ``mate=0`` (unpaired) folders."""
     _refuse_existing(df.sparkSession, out_dir)
+    df = checkpointed(df)
     df.orderBy("sam_id", "line_no").select(F.concat_ws("\n", *FIELDS).alias("value"),
                                            F.coalesce(F.col("mate"), F.lit(0)).alias("mate")) \
         .write.mode("errorifexists").partitionBy("mate").text(out_dir)

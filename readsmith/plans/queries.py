@@ -18,6 +18,7 @@ from readsmith.plans.inputs import Inputs
 from readsmith.sources import fasta as fa
 from readsmith.sources.fastq_lines import distinct_lines
 from readsmith.sources.sam import alignments
+from readsmith.tables import checkpointed
 
 # Bad-score set 0 to 10 in Phred+33, used by the custom standard trim query.
 PHRED33_Q0_TO_Q10 = "!\"#$%&'()*+"
@@ -531,7 +532,7 @@ def dedup_reads_by_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fastq_interleave_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Interleaved pairs, written as text with both mates of a pair in one record."""
     out = _work(spark, "interleave")
-    df = fastq_interleave(spark, tables_dir)
+    df = checkpointed(fastq_interleave(spark, tables_dir))
     df.select("value").write.mode("errorifexists").text(out)
     return df
 
@@ -539,9 +540,7 @@ def fastq_interleave_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trim_pairs_sync_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trim both mates; write paired survivors interleaved and single survivors to an unpaired folder."""
     t = Inputs(spark, tables_dir)
-    from readsmith.tables import reused
-
-    p = reused(pairs.trim_pairs_sync(t.records, t.files, 36))
+    p = checkpointed(pairs.trim_pairs_sync(t.records, t.files, 36))
     root = _work(spark, "pairs_sync")
     k1, k2 = F.col("len1"), F.col("len2")
 
@@ -554,7 +553,6 @@ def trim_pairs_sync_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     single = p.where("status = 'mate1_only'").select(F.concat_ws("\n", *rec(1, k1)).alias("value")).unionByName(
         p.where("status = 'mate2_only'").select(F.concat_ws("\n", *rec(2, k2)).alias("value")))
     single.write.mode("errorifexists").text(root + "/unpaired")
-    p.unpersist()
     return p.select("run_id", "lane", "pair_id", "len1", "len2", "status")
 
 
