@@ -159,11 +159,13 @@ def score(documents: DataFrame, model: bytes) -> DataFrame:
 def quality_scores(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """``documents`` (``doc_id``, ``text``) with a ``score`` learned from ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
-    Learns from at most ``sample`` labelled texts; labels that are null or without a document are ignored.
+    Learns from at most ``sample`` labelled texts, one for each id; labels that are null or without a document are ignored.
     Only the text enters a score.  Null and empty texts get the score of a text without n-grams.
     Without labels of both classes every text gets the same score.
     """
     chosen = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("label")) \
         .withColumn("order", F.xxhash64("doc_id")).orderBy("order", "doc_id").limit(sample)
-    texts = documents.select("doc_id", "text").join(chosen, "doc_id").select("text", F.col("label").cast("int").alias("label"), F.xxhash64("order", "text").alias("order"))
+    # One text for each id, so that the sample stays bounded when an id is repeated.
+    texts = documents.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id", "label", "order").agg(F.max("text").alias("text")) \
+        .select("text", F.col("label").cast("int").alias("label"), F.xxhash64("order", "text").alias("order"))
     return score(documents, train(texts))
