@@ -22,7 +22,10 @@ LEAST_SCORE = 0.7
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that the quality classifier accepts."""
-    return quality_scores(docs, learning_labels(spark, tables_dir)).where(F.col("score") >= LEAST_SCORE).select(docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    rows = docs.select("doc_id", "text", F.struct(F.lit(0), *others).alias("others"))  # a column named score stays as it is
+    kept = quality_scores(rows, learning_labels(spark, tables_dir)).where(F.col("score") >= LEAST_SCORE)
+    return kept.select([F.col("others")[c].alias(c) if c in others else c for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
