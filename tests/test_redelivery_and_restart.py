@@ -92,3 +92,10 @@ def test_long_reads_align_piece_by_piece(spark):
     reads = [(0, genome[100:5100]), (1, swap(swap(genome[:1025], 3), 1024)), (2, swap(swap(swap(genome[50:900], 1), 400), 800)), (3, genome[5900:])]
     got = align(spark.createDataFrame(reads, "id long, seq string"), fasta).collect()
     assert sorted((r.id, r.pos, r.strand, r.mismatches, r.length) for r in got) == [(0, 101, "+", 0, 5000), (1, 1, "+", 2, 1025), (3, 5901, "+", 0, 100)]
+
+
+def test_empty_lines_at_a_files_end_are_no_record(spark):
+    from readsmith.streaming.qc_stream import file_totals
+
+    lines = fastq_lines(spark, {0: "@a\nAC#T\n+\nII#I\n\n\n\n\n", 1: "@b\nAC\n+"}).withColumn("run_id", F.lit(7).cast("long"))
+    assert sorted(map(tuple, file_totals(lines).collect())) == [(0, 7, 1, 4, 2, 0), (1, 7, 0, 0, 0, 1)]
