@@ -25,9 +25,7 @@ def carry_forward(df: DataFrame, order: str, value: str, out: str, block_size: i
     part = list(partition or [])
     key = -F.col(order) if reverse else F.col(order)
     df = df.withColumn("_o", key).withColumn("_blk", F.floor(F.col("_o") / block_size))
-    last_in_block = df.where(F.col(value).isNotNull()).groupBy(*part, "_blk").agg(
-        F.max_by(F.col(value), F.col("_o")).alias("_v"))
-    blocks = df.select(*part, "_blk").distinct().join(last_in_block, part + ["_blk"], "left")
+    blocks = df.groupBy(*part, "_blk").agg(F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col("_o"))).alias("_v"))
     prior = Window.partitionBy(*part).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carry = blocks.select(*part, "_blk", F.last("_v", ignorenulls=True).over(prior).alias("_carry"))
     upto = 0 if inclusive else -1
