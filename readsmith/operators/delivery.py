@@ -23,10 +23,14 @@ def _latest_key():
 
 
 def latest_deliveries(files: DataFrame) -> DataFrame:
-    """One row per path: the delivery that counts, with all of its columns."""
-    files = unique_files(files)
-    best = files.groupBy("path").agg(F.max(_latest_key()).alias("_best"))
-    return files.join(best.select("path", F.col("_best.k2").alias("file_id")), ["path", "file_id"])
+    """One row per path: the delivery that counts, with all of its columns.
+
+    Written without a join, whose result Spark would take for far larger than it is: the true size
+    lets it broadcast this table instead of shuffling reads by file.
+    """
+    others = [c for c in files.columns if c != "path"]
+    best = unique_files(files).groupBy("path").agg(F.max_by(F.struct(*others), _latest_key()).alias("_best"))
+    return best.select("path", "_best.*").where("path is not null and file_id is not null")
 
 
 def delivery_resolution(files: DataFrame, lines: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from readsmith.functions.dna import canonical_kmer, is_acgt, kmers
 from readsmith.sources.fasta import contig_lines
+from readsmith.tables import checkpointed
 
 
 CHUNK = 256
@@ -30,11 +31,15 @@ def read_chunks(seq, k: int, chunk: int = CHUNK):
         .otherwise(F.array().cast("array<string>"))
 
 
+def _read_kmers(records: DataFrame, k: int) -> DataFrame:
+    """Every canonical all-ACGT k-mer of every read: ``kmer``."""
+    pieces = records.select(F.explode(read_chunks(F.upper("seq"), k)).alias("p"))
+    return pieces.select(F.explode(kmers(F.col("p"), k)).alias("w")).where(is_acgt("w")).select(canonical_kmer("w").alias("kmer"))
+
+
 def read_kmer_counts(records: DataFrame, k: int = 21) -> DataFrame:
     """Occurrences of each canonical all-ACGT k-mer over all reads: ``kmer, occurrences``."""
-    pieces = records.select(F.explode(read_chunks(F.upper("seq"), k)).alias("p"))
-    w = pieces.select(F.explode(kmers(F.col("p"), k)).alias("w")).where(is_acgt("w"))
-    return w.groupBy(canonical_kmer("w").alias("kmer")).agg(F.count(F.lit(1)).alias("occurrences"))
+    return _read_kmers(records, k).groupBy("kmer").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
 def frequent_kmers(records: DataFrame, k: int = 21, min_count: int = 5) -> DataFrame:
@@ -42,15 +47,24 @@ def frequent_kmers(records: DataFrame, k: int = 21, min_count: int = 5) -> DataF
     return read_kmer_counts(records, k).where(F.col("occurrences") >= min_count)
 
 
-def top_kmers(records: DataFrame, k: int = 21, top: int = 20) -> DataFrame:
-    """The ``top`` most frequent canonical k-mers (a distributed top-k): ``kmer, est_count``.
+def top_kmers(records: DataFrame, k: int = 21, top: int = 20, cells: int = 1 << 20) -> DataFrame:
+    """The ``top`` most frequent canonical k-mers and their counts: ``kmer, est_count``.
 
-    Counts are exact, which satisfies any error bound; the aggregation spills
-    rather than holding all k-mers in memory, and the top-k keeps ``top`` rows per task.
+    K-mers are first counted by hash in ``cells`` cells, a table of fixed size however many there are.  The k-mers in
+    the fullest cells give a count that the result must reach.  Only cells that reach it can hold such k-mers, so
+    only theirs are counted one by one.  Nothing is missed, and counts are exact.
     """
-    c = read_kmer_counts(records, k)
-    return c.orderBy(F.col("occurrences").desc(), F.col("kmer")).limit(top) \
-        .select("kmer", F.col("occurrences").cast("double").alias("est_count"))
+    found = _read_kmers(records, k).withColumn("cell", F.pmod(F.xxhash64("kmer"), F.lit(cells)))
+    sizes = checkpointed(found.groupBy("cell").agg(F.count(F.lit(1)).alias("size")))
+
+    def leading(of: DataFrame) -> DataFrame:
+        counts = found.join(of.select("cell"), "cell", "left_semi").groupBy("kmer").agg(F.count(F.lit(1)).alias("occurrences"))
+        return counts.orderBy(F.col("occurrences").desc(), F.col("kmer")).limit(top)
+
+    fullest = leading(sizes.orderBy(F.col("size").desc(), "cell").limit(50 * top))
+    known = fullest.agg(F.count(F.lit(1)).alias("n"), F.min("occurrences").alias("least")).first()
+    least = known["least"] if known["n"] == top else 0
+    return leading(sizes.where(F.col("size") >= least)).select("kmer", F.col("occurrences").cast("double").alias("est_count"))
 
 
 def reference_kmer_index(tiled: DataFrame, k: int = 24, tile: int = 256, min_count: int = 2) -> DataFrame:

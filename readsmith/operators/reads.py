@@ -26,13 +26,12 @@ def typed(df: DataFrame) -> DataFrame:
 def reads_table(records: DataFrame, files: DataFrame, runs: DataFrame) -> DataFrame:
     """Valid records of each path's latest delivery joined to their run.
 
-    The delivery and run tables are one row per file and per run, so adaptive
-    execution broadcasts them and the records are never shuffled for the join.
+    The delivery and run tables hold one row per file and per run.  Each is joined on its own, so that
+    Spark knows their sizes, broadcasts them and does not shuffle the records.
     """
     kept = latest_deliveries(files).select("file_id", "path", "run_id", F.col("mate").cast("int").alias("mate"))
-    meta = kept.join(runs.select("run_id", "run_name", F.col("qual_offset").cast("int").alias("qual_offset")),
-                     "run_id", "left")
-    return records.join(meta, "file_id").select(*READ_COLUMNS)
+    named = runs.select("run_id", "run_name", F.col("qual_offset").cast("int").alias("qual_offset"))
+    return records.join(kept, "file_id").join(named, "run_id", "left").select(*READ_COLUMNS)
 
 
 def reads_per_sample(reads: DataFrame, runs: DataFrame) -> DataFrame:

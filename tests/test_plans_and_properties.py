@@ -132,3 +132,30 @@ def test_parsers_match_sequential_versions(spark, files, dup_every):
     wrapped = sorted((tuple(r) for r in parse_wrapped_fastq(df, block_size=4).collect()), key=repr)
     exp_w = sorted((tuple(d.values()) for d in B.parse_wrapped_df(pdf)), key=repr)
     assert wrapped == exp_w
+
+
+def test_most_frequent_kmers_with_shared_cells(spark):
+    import random
+    from collections import Counter
+
+    from readsmith.operators.kmers import top_kmers
+
+    rng = random.Random(5)
+    reads = ["".join(rng.choice("ACGT") for _ in range(rng.randrange(0, 60))) for _ in range(40)] + ["ACGTTGCA" * 4] * 7 + [None, "NNNN"]
+    pair = str.maketrans("ACGT", "TGCA")
+    words = (s[i:i + 5] for s in reads if s for i in range(len(s) - 4) if "N" not in s[i:i + 5])
+    counts = Counter(min(w, w.translate(pair)[::-1]) for w in words)
+    expected = sorted(counts.items(), key=lambda x: (-x[1], x[0]))
+    df = spark.createDataFrame([(s,) for s in reads], "seq string")
+    for top, cells in ((3, 16), (3, 1 << 20), (10_000, 64)):
+        assert [(r.kmer, r.est_count) for r in top_kmers(df, 5, top, cells).collect()] == expected[:top]
+
+
+def test_reads_join_their_files_and_runs_without_a_shuffle(spark, sf01):
+    from readsmith.operators.reads import reads_table
+    from readsmith.plans.inputs import Inputs
+
+    t = Inputs(spark, sf01)
+    records = spark.range(1000).selectExpr("id file_id", "id read_idx", "'@a' name1", "'A' seq", "'+' name2", "'I' phred")
+    plan = reads_table(records, t.files, t.runs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
