@@ -53,11 +53,14 @@ def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def even_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A uniform shuffle of all documents into 16 shards whose row counts differ by one at most."""
+    """Write a uniform shuffle of all documents as 16 shards whose row counts differ by one at most, and report it from their files."""
+    path = new_work_dir(spark, "shards")
+    shards = shard_rows(read_table(spark, tables_dir, "documents"), 16)
+    shards.write.partitionBy("shard").option("compression", "zstd").parquet(path)
     text = F.coalesce("text", F.lit(""))
-    docs = read_table(spark, tables_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"))
-    return shard_rows(docs, 16).select("doc_id", "size", "text_crc32", "law", "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    return spark.read.schema(shards.schema).parquet(path).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 How many rows each input partition sends to each shard is drawn first, as a matrix
 of hypergeometric counts: exactly the counts that a uniform permutation of all rows
 would give.  Each partition permutes its rows and deals them out by its line of
-the matrix, and each shard permutes what it gets.  Rows move once, no partition
-needs to know another's rows, and shard sizes differ by one at most.
+the matrix, and each shard permutes what it gets.  Whole rows are stored once and
+move once, no partition needs to know another's rows, and shard sizes differ by one at most.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ import random
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from readsmith.tables import checkpointed
+from readsmith.tables import new_work_dir
 
-#: Rows that one task puts in order when a shard is permuted.
-ORDERED_ROWS = 250_000
+#: Rows that one task puts in order when a shard is permuted; they are whole documents.
+ORDERED_ROWS = 10_000
 
 
 def hypergeometric(rng: random.Random, good: int, bad: int, drawn: int) -> int:
@@ -67,7 +67,7 @@ def communication_matrix(partitions: list[int], shards: list[int], seed: int) ->
 def shard_rows(df: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """``df`` with ``shard`` (0 to ``shards`` - 1) and ``slot``, the row's place in it from 0 without gaps.
 
-    Any columns are allowed, nulls and repeated rows included; columns named ``shard`` or ``slot`` are replaced.
+    Any columns that Parquet can hold are allowed, nulls and repeated rows included; columns named ``shard`` or ``slot`` are replaced.
     With fewer rows than shards, some shards stay empty.  An equal ``seed`` gives equal shards for input read in
     the same partitions.
     """
@@ -75,18 +75,21 @@ def shard_rows(df: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     # Permuting each partition before it is stored makes a row's place in it its rank.
     stored = df.select(F.struct(*kept).alias("kept") if kept else F.lit(0).alias("kept"), F.rand(seed).alias("draw")) \
         .sortWithinPartitions("draw").select("kept", F.monotonically_increasing_id().alias("at"))
-    stored = checkpointed(stored).select("kept", F.shiftright("at", 33).alias("part"), F.col("at").bitwiseAND(F.lit((1 << 33) - 1)).alias("rank"))
+    path = new_work_dir(df.sparkSession, "permuted")
+    stored.write.option("compression", "zstd").parquet(path)  # by columns, so that counting reads no documents
+    stored = df.sparkSession.read.schema(stored.schema).parquet(path).select(
+        "kept", F.shiftright("at", 33).alias("part"), F.col("at").bitwiseAND(F.lit((1 << 33) - 1)).alias("rank"))
     sizes = sorted(tuple(r) for r in stored.groupBy("part").count().collect())  # one row for each input partition
     total = sum(n for _, n in sizes)
     matrix = communication_matrix([n for _, n in sizes], [(total + s) // shards for s in range(shards)], seed)
     ends = [(part, [sum(line[:s + 1]) for s in range(shards)]) for (part, _), line in zip(sizes, matrix)]
     ends = df.sparkSession.createDataFrame(ends, "part long, ends array<long>")
-    dealt = stored.join(ends, "part").select("kept", F.size(F.filter("ends", lambda e: e <= F.col("rank"))).alias("shard"),
-                                             F.xxhash64(F.lit(seed), "part", "rank").alias("draw"), "part", "rank")
+    dealt = stored.join(F.broadcast(ends), "part").select(
+        "kept", F.size(F.filter("ends", lambda e: e <= F.col("rank"))).alias("shard"), F.xxhash64(F.lit(seed), "part", "rank").alias("draw"), "part", "rank")
     # A shard is permuted in random blocks that a task can sort; counts of the blocks before give each its first slot.
     blocks = max(1, -(-total // (shards * ORDERED_ROWS)))
-    dealt = checkpointed(dealt.withColumn("block", F.pmod(F.xxhash64("draw", F.lit(1)), F.lit(blocks))))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("draw", F.lit(1)), F.lit(blocks)))
     ahead = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     first = dealt.groupBy("shard", "block").count().select("shard", "block", F.coalesce(F.sum("count").over(ahead), F.lit(0)).alias("first"))
     slot = F.row_number().over(Window.partitionBy("shard", "block").orderBy("draw", "part", "rank")) - 1 + F.col("first")
-    return dealt.join(first, ["shard", "block"]).select(*([F.col("kept.*")] if kept else []), "shard", slot.cast("long").alias("slot"))
+    return dealt.join(F.broadcast(first), ["shard", "block"]).select(*([F.col("kept.*")] if kept else []), "shard", slot.cast("long").alias("slot"))

@@ -1,6 +1,9 @@
+import glob
 import random
+import zlib
 from collections import Counter
 
+from readsmith.llm import queries, sharding
 from readsmith.llm.sharding import communication_matrix, hypergeometric, shard_rows
 
 
@@ -34,3 +37,20 @@ def test_few_or_no_rows(spark):
     df = spark.createDataFrame([(1,), (2,)], "a long")
     assert sorted(r.slot for r in shard_rows(df, 16).collect()) == [0, 0]
     assert shard_rows(df.limit(0), 16).collect() == []
+
+
+def test_shards_hold_the_whole_documents(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharding, "new_work_dir", lambda _, label: str(tmp_path / label))
+    monkeypatch.setattr(queries, "new_work_dir", lambda _, label: str(tmp_path / label))
+    monkeypatch.setattr(sharding, "ORDERED_ROWS", 5)
+    rows = [(i, f"text {i} é" if i % 9 else None, "en") for i in range(300)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(5).write.parquet(str(tmp_path / "documents.parquet"))
+    got = queries.even_shards(spark, str(tmp_path)).collect()
+    texts = {i: (text or "").encode() for i, text, _ in rows}
+    assert sorted((r.doc_id, r.size, r.text_crc32) for r in got) == [(i, len(t) + 1, zlib.crc32(t)) for i, t in texts.items()]
+    assert len(glob.glob(str(tmp_path / "shards" / "shard=*"))) == 16
+    stored = spark.read.parquet(str(tmp_path / "shards"))
+    assert {tuple(r) for r in stored.select("doc_id", "text", "lang").collect()} == set(rows)
+    assert {(r.doc_id, r.shard, r.slot) for r in got} == {(r.doc_id, r.shard, r.slot) for r in stored.collect()}
+    places = Counter((r.shard, r.slot) for r in got)
+    assert set(places.values()) == {1} and max(slot for _, slot in places) == 18
