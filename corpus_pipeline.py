@@ -42,7 +42,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place the remaining documents' tokens in as few sequences of 2,048 as possible."""
+    """The remaining documents' token ids in as few sequences of up to 2,048 as possible."""
     return pack_documents(docs, tokenizer_file(None, TOKENIZER), end_id=0, capacity=2048)
 
 

@@ -9,6 +9,9 @@ The pieces are dealt into blocks that a task can hold.  Several islands evolve
 each block apart from each other and then exchange their elites.  Bins that end up
 (nearly) full are final; pieces of the others are dealt anew among fewer blocks,
 until one block holds what is left.
+
+The ids are stored once, compressed, while lengths alone are packed, and are then
+gathered into their sequences.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 
 from readsmith.llm.encoding import shared_encoder
 from readsmith.llm.words import slices
-from readsmith.tables import checkpointed
+from readsmith.tables import checkpointed, new_work_dir
 
 #: Pieces that one island packs together.
 BLOCK = 4096
@@ -35,6 +38,8 @@ POPULATION = 4
 CROSSOVERS = 8
 #: A bin is final if it wastes no more than this share of its capacity.
 FINAL_WASTE = 0.002
+#: Sequences handed on at once.
+SEQUENCES = 512
 
 Bins = list[tuple[int, list[int]]]  # free room and the items of each bin
 
@@ -177,38 +182,93 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
         F.col("item.key").alias("key"), "bin", before.alias("offset"))
 
 
+def squeezed(ids: np.ndarray) -> bytes:
+    """Unsigned 32-bit ids compressed, first bytes first: the upper bytes are mostly zero."""
+    return pa.compress(ids.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def unsqueezed(data: bytes, length: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * length, codec="zstd"), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, length).T).view("<u4").ravel()
+
+
 def cut_documents(documents: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
-    """``documents`` with ``pieces`` in place of ``text``: each text's ids and ``end_id``, cut to ``capacity``.
+    """The ids of each text and ``end_id``, cut to ``capacity``: ``doc_id, piece, start, length, squeezed``.
 
-    Only the first piece may be shorter.  A piece has ``piece, start, length, ids_crc32``.
+    Only the first piece may be shorter.
     """
-    schema = [f.name for f in documents.schema if f.name != "text"]
     content = documents.sparkSession.sparkContext.broadcast(tokenizer)
-    kind = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]))
-
-    def pieces(ids: np.ndarray) -> list[dict]:
-        cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
-        return [{"piece": i, "start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[a:b])} for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = shared_encoder(content.value), np.array([end_id], dtype="<u4")
         for batch in slices(batches, "text"):
-            found = [pieces(np.concatenate([x, end])) for x in encoder.many(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in schema), pa.array(found, kind)], names=[*schema, "pieces"])
+            found = []
+            for row, ids in enumerate(encoder.many(batch.column("text"))):
+                ids = np.concatenate([ids, end])
+                cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
+                found += [(row, i, a, b - a, squeezed(ids[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+            row, piece, start, length, data = zip(*found)
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id").take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int32()),
+                pa.array(data, pa.binary())], names=["doc_id", "piece", "start", "length", "squeezed"])
 
-    kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in documents.schema if f.name != "text")
-    return documents.mapInArrow(scan, kept + "pieces array<struct<piece:int,start:long,length:long,ids_crc32:long>>")
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(scan, f"doc_id {kind}, piece int, start long, length int, squeezed binary")
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = 2048, seed: int = 0) -> DataFrame:
-    """Place every token of ``documents`` (``doc_id``, ``text``) in a sequence of at most ``capacity`` tokens.
+    """Sequences of at most ``capacity`` token ids that hold every token of ``documents`` (``doc_id``, ``text``) once.
 
-    Returns a row for each piece: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.  Null and
-    empty texts hold only the end id.  Rows with a repeated or null doc_id are packed each on their own.
-    Other columns are not read.
+    Returns a row for each sequence: ``sequence_id, token_ids, pieces``.  ``pieces`` tells in order whose ids these are:
+    ``doc_id``, the number of the ``piece`` of that document, its ``start`` among the document's ids and its ``offset`` in
+    the sequence, where it reaches to the next piece.  Null and empty texts hold only the end id.  Rows with a repeated or
+    null doc_id are packed each on their own.  Other columns are not read.
     """
-    pieces = cut_documents(documents.select("doc_id", "text"), tokenizer, end_id, capacity).select("doc_id", F.inline("pieces"))
-    pieces = checkpointed(pieces.withColumn("key", F.monotonically_increasing_id()))
+    spark, path = documents.sparkSession, new_work_dir(documents.sparkSession, "pieces")
+    pieces = cut_documents(documents, tokenizer, end_id, capacity).withColumn("key", F.monotonically_increasing_id())
+    pieces.write.parquet(path)
+    pieces = spark.read.schema(pieces.schema).parquet(path)
     packed = pack_pieces(pieces.where(F.col("length") < capacity), capacity, seed)
-    return pieces.join(packed, "key", "left").select("doc_id", "piece", "start", "length", "ids_crc32",
-                                                     F.coalesce("bin", "key").alias("sequence_id"), F.coalesce("offset", F.lit(0)).cast("long").alias("offset"))
+    item = lambda offset: F.struct(offset.cast("int").alias("offset"), "doc_id", "piece", "start", "length", "squeezed")
+    full = pieces.where(F.col("length") == capacity).select(F.col("key").alias("sequence_id"), F.array(item(F.lit(0))).alias("items"))
+    shared = pieces.where(F.col("length") < capacity).join(packed, "key").groupBy(F.col("bin").alias("sequence_id")).agg(
+        F.sort_array(F.collect_list(item(F.col("offset")))).alias("items"))
+    gathered = full.unionByName(shared).select(  # full pieces are sequences where they stand
+        "sequence_id", F.col("items.length").alias("lengths"), F.col("items.squeezed").alias("squeezed"),
+        F.transform("items", lambda x: F.struct(x["doc_id"].alias("doc_id"), x["piece"].alias("piece"), x["start"].alias("start"), x["offset"].alias("offset"))).alias("pieces"))
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, SEQUENCES):
+                batch = whole.slice(at, SEQUENCES)
+                ids = [np.concatenate([unsqueezed(x, n) for x, n in zip(data, lengths)])
+                       for data, lengths in zip(batch.column("squeezed").to_pylist(), batch.column("lengths").to_pylist())]
+                ends = np.cumsum([0, *map(len, ids)])
+                tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).view("<i4")))
+                yield pa.RecordBatch.from_arrays([batch.column("sequence_id"), tokens, batch.column("pieces")], names=["sequence_id", "token_ids", "pieces"])
+
+    kind = gathered.schema["pieces"].dataType.simpleString()
+    return gathered.mapInArrow(join, f"sequence_id long, token_ids array<int>, pieces {kind}")
+
+
+def placed_pieces(sequences: DataFrame) -> DataFrame:
+    """Each piece as it stands in ``sequences``: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
+
+    The checksum covers the piece's ids as little-endian unsigned 32-bit integers.
+    """
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens, pieces = batch.column("token_ids"), batch.column("pieces")
+            ids, sizes, counts = tokens.flatten().to_numpy().astype("<i4"), tokens.value_lengths().to_numpy(), pieces.value_lengths().to_numpy()
+            doc_id, piece, start, offset = pieces.flatten().flatten()
+            # The pieces of a sequence follow each other up to its end, and so do the sequences.
+            first = np.repeat(np.cumsum(sizes, dtype=np.int64) - sizes, counts) + offset.to_numpy()
+            cuts = np.append(first, len(ids))
+            checksums = [zlib.crc32(ids[a:b]) for a, b in zip(cuts.tolist(), cuts[1:].tolist())]
+            yield pa.RecordBatch.from_arrays([
+                doc_id, piece, start, pa.array(np.diff(cuts)), pa.array(checksums, pa.int64()), pa.array(np.repeat(batch.column("sequence_id").to_numpy(), counts)),
+                offset.cast(pa.int64())], names=["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
+
+    kind = sequences.schema["pieces"].dataType.elementType["doc_id"].dataType.simpleString()
+    return sequences.select("sequence_id", "token_ids", "pieces").mapInArrow(
+        scan, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")

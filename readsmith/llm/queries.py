@@ -13,7 +13,7 @@ from readsmith.llm import quality
 from readsmith.llm.decontaminate import benchmark_hits
 from readsmith.llm.encoding import tokenizer_file
 from readsmith.llm.html_text import extract_text
-from readsmith.llm.packing import pack_documents
+from readsmith.llm.packing import pack_documents, placed_pieces
 from readsmith.llm.sharding import shard_rows
 from readsmith.llm.simhash import near_duplicate_groups
 from readsmith.llm.token_counts import count_tokens
@@ -64,8 +64,11 @@ def even_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into as few sequences of 2,048 tokens as possible."""
-    return pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file(None, TOKENIZER), end_id=0, capacity=2048)
+    """Write all documents as few sequences of up to 2,048 tokens and report, from the sequences, where each document lies in them."""
+    path = new_work_dir(spark, "sequences")
+    sequences = pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file(None, TOKENIZER), end_id=0, capacity=2048)
+    sequences.write.option("compression", "zstd").parquet(path)
+    return placed_pieces(spark.read.schema(sequences.schema).parquet(path))
 
 
 def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ def test_every_token_is_placed_once(spark):
     library, rnd = Tokenizer.from_str(content), random.Random(2)
     texts = ["word " * rnd.randint(0, 300) for _ in range(200)] + [None, "", "x " * 31]
     rows = [(i, t, 0) for i, t in enumerate(texts)] + [(None, "no id", 0), (3, texts[3], 0)]
-    got = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string, piece int").repartition(4), content, capacity=64).collect()
+    documents = spark.createDataFrame(rows, "doc_id long, text string, piece int").repartition(4)
+    got = packing.placed_pieces(packing.pack_documents(documents, content, capacity=64)).collect()
     by_doc = defaultdict(list)
     for r in got:
         by_doc[r.doc_id].append(r)
@@ -42,6 +43,23 @@ def test_every_token_is_placed_once(spark):
     assert check(got, 64) <= 1.02 * sum(r.length for r in got) / 64 + 1
 
 
+def test_sequences_hold_the_token_ids(spark):
+    from tokenizers import Tokenizer
+
+    content = tokenizer_file(None, "byte_bpe_50k.json")
+    library = Tokenizer.from_str(content)
+    texts = [f"Text {i} " + "of some more words " * (i % 40) for i in range(120)] + ["", None]
+    sequences = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), content, capacity=50).collect()
+    assert len({s.sequence_id for s in sequences}) == len(sequences)
+    found = defaultdict(dict)
+    for s in sequences:
+        assert 0 < len(s.token_ids) <= 50 and s.pieces[0].offset == 0
+        for p, end in zip(s.pieces, [*(p.offset for p in s.pieces[1:]), len(s.token_ids)]):
+            found[p.doc_id][p.start] = s.token_ids[p.offset:end]
+    for i, text in enumerate(texts):
+        assert [x for _, ids in sorted(found[i].items()) for x in ids] == [*library.encode(text or "", add_special_tokens=False).ids, 0]
+
+
 def test_blocks_and_odd_lengths(spark, monkeypatch):
     monkeypatch.setattr(packing, "BLOCK", 200)
     rnd = random.Random(4)
