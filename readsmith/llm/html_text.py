@@ -29,6 +29,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 UNSEEN = frozenset("head title script style template noscript iframe object audio video canvas datalist noembed noframes".split())
 #: Elements whose content is text up to their end tag.
 RAW = frozenset("script style title textarea iframe noscript noembed noframes xmp".split())
+_RAW_END = {name: re.compile(f"</(?ai:{name})") for name in RAW}
 IN_HEAD = frozenset("head title meta link base style script template noscript html".split())
 #: Blocks and the empty lines they keep from their neighbours.
 BLOCKS = dict.fromkeys("address article aside body center dd details dialog div dt fieldset figcaption figure footer form header hgroup html "
@@ -234,7 +235,7 @@ def _aligned(rows: list[list[str]]) -> str:
 
 def page_text(source: str) -> str:
     """All visible text of a page."""
-    page, at, lower = Renderer(), 0, None
+    page, at = Renderer(), 0
     while True:
         tag = source.find("<", at)
         text = source[at:tag if tag >= 0 else len(source)]
@@ -271,9 +272,8 @@ def page_text(source: str) -> str:
             continue
         page.start(name, {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(attributes)} if attributes else {})
         if name in RAW:
-            lower = source.lower() if lower is None or len(lower) != len(source) else lower
-            end = lower.find("</" + name, at) if len(lower) == len(source) else source.find("</" + name, at)
-            end = len(source) if end < 0 else end
+            end_tag = _RAW_END[name].search(source, at)
+            end = end_tag.start() if end_tag else len(source)
             if page.open[-1].seen:
                 page.open[-1].flow.text(html.unescape(source[at:end]), True)
             at = end

@@ -16,6 +16,7 @@ CASES = {
     "<dl><dt>t<dd>d<dt>u</dl>": "t\nd\nu", "1 < 2 &lt; 3": "1 < 2 < 3", "</p></div>x</td></table>": "x", "<a title=\"a>b\" x='>'>k</a>": "k", "<p": "", "a<b c=\"": "a", "": "",
     "<textarea>a <b>c</textarea>": "a <b>c", "<div><table><tr><td>a</div>b</table>c</div>d": "ab\n\nc\nd", "<select><option>a<option>b</select>": "a\nb",
     "<h1>T</h1>text<hr>more": "T\n\ntext\n\nmore", "x<title>İ</title>y": "xy",
+    "x<title>İ</TITLE>y": "xy", "İ<SCRIPT>a</SCRIPT>b<style>c</STYLE >d<textarea>e</TextArea>f": "İbdef",
 }
 
 
