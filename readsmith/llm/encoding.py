@@ -5,6 +5,7 @@ other than white space always begins a new piece, whatever stands before it; so
 after a visible character, what is visible after such a line feed, and a full stop or comma after a letter or digit.  A text may be cut there and its parts
 encoded on their own.  Most parts (words) come up again and again: each is
 encoded by the library once and its ids are then looked up by its hash, a batch at a time.
+Every part found is compared with the one that was encoded; where two share a hash, the library encodes the whole text.
 
 Texts above ``CHUNK`` characters are encoded in overlapping chunks instead.
 Both chunks of an overlap report where their tokens begin.  A position where
@@ -50,12 +51,41 @@ def part_starts(data: np.ndarray) -> np.ndarray:
     return starts
 
 
+def _ends(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The first and the last eight bytes of each part; zeros stand for what a shorter part lacks."""
+    eight = np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+    first = eight[start] & (np.uint64(2**64 - 1) >> (8 * (8 - np.minimum(length, 8))).astype(np.uint64))
+    return np.stack([first, np.where(length > 8, eight[start + np.maximum(length - 8, 0)], np.uint64(0))])
+
+
+def _bytes_of(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The bytes of all parts end to end."""
+    return data[np.repeat(start - np.cumsum(length) + length, length) + np.arange(length.sum())]
+
+
+class _Pool:
+    """An array that grows at its end."""
+
+    def __init__(self, kind: str):
+        self.data, self.used = np.zeros(1 << 20, kind), 0
+
+    def add(self, values: np.ndarray) -> int:
+        """Append ``values``; returns where they begin."""
+        at, self.used = self.used, self.used + len(values)
+        if self.used > len(self.data):
+            self.data = np.concatenate([self.data, np.zeros(max(len(self.data), len(values)), self.data.dtype)])
+        self.data[at:self.used] = values
+        return at
+
+
 class PartTable:
     """Ids by the hash of a part: a hash table in NumPy arrays."""
 
     def __init__(self):
-        self.key, self.entry = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS, np.int32)
-        self.start, self.count, self.pool, self.size, self.used = np.zeros(SLOTS, np.int64), np.zeros(SLOTS, np.int64), np.zeros(1 << 20, "<u4"), 0, 0
+        self.key, self.entry, self.size = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS, np.int32), 0
+        self.start, self.count, self.ids = np.zeros(SLOTS, np.int64), np.zeros(SLOTS, np.int64), _Pool("<u4")
+        self.ends, self.length = np.zeros((2, SLOTS), np.uint64), np.zeros(SLOTS, np.int64)
+        self.text_start, self.text = np.zeros(SLOTS, np.int64), _Pool("u1")  # of parts above 16 bytes
 
     def find(self, h: np.ndarray) -> np.ndarray:
         """The entry of each hash, or -1."""
@@ -69,14 +99,14 @@ class PartTable:
             at, slot = at[go], (slot[go] + 1) & (SLOTS - 1)
         return out
 
-    def add(self, h: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
-        """Add distinct new hashes with their ids end to end."""
-        while self.used + len(ids) > len(self.pool):
-            self.pool = np.concatenate([self.pool, np.zeros_like(self.pool)])
-        self.pool[self.used:self.used + len(ids)] = ids
+    def add(self, h: np.ndarray, ids: np.ndarray, counts: np.ndarray, data: np.ndarray, at: np.ndarray, length: np.ndarray) -> None:
+        """Add distinct new hashes with their ids end to end; ``at`` and ``length`` say where the parts stand in ``data``."""
         entry = np.arange(self.size, self.size + len(h))
-        self.start[entry], self.count[entry] = self.used + np.cumsum(counts) - counts, counts
-        self.size, self.used = self.size + len(h), self.used + len(ids)
+        self.start[entry], self.count[entry] = self.ids.add(ids) + np.cumsum(counts) - counts, counts
+        self.ends[:, entry], self.length[entry] = _ends(data, at, length), length
+        more = np.where(length > 16, length, 0)
+        self.text_start[entry] = self.text.add(_bytes_of(data, at, more)) + np.cumsum(more) - more
+        self.size += len(h)
         slot = (h & np.uint64(SLOTS - 1)).astype(np.int64)
         while len(h):
             free = self.key[slot] == 0
@@ -85,6 +115,16 @@ class PartTable:
             self.entry[slot[won]] = entry[won]
             h, entry, slot = h[~won], entry[~won], (slot[~won] + 1) & (SLOTS - 1)
 
+    def differ(self, found: np.ndarray, data: np.ndarray, at: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Which parts of ``data`` aren't the bytes behind the entries that their hashes led to."""
+        out = (self.length[found] != length) | (self.ends[:, found] != _ends(data, at, length)).any(axis=0)
+        rows = np.flatnonzero(~out & (length > 16))
+        if len(rows):
+            n = length[rows]
+            unlike = _bytes_of(data, at[rows], n) != _bytes_of(self.text.data, self.text_start[found[rows]], n)
+            out[rows] = np.add.reduceat(unlike, np.cumsum(n) - n, dtype=np.int64) > 0
+        return out
+
 
 class Encoder:
     """Ids of texts under one byte-level BPE file."""
@@ -126,14 +166,16 @@ class Encoder:
         if apart.any():
             near = ~apart[np.searchsorted(offsets, start, "right") - 1]
             start, end = start[near], end[near]
-        found = self._find(whole, start, end, self._reader.hashes(data, start, end))
+        found = self._find(data, start, end, self._reader.hashes(data, start, end))
+        clash = self._known.differ(found, data, start, end - start)
+        apart[np.searchsorted(offsets, start[clash], "right") - 1] = True
         count = self._known.count[found]
         upto = np.concatenate([[0], np.cumsum(count)])
-        ids = self._known.pool[np.repeat(self._known.start[found] - upto[:-1], count) + np.arange(upto[-1])]
+        ids = self._known.ids.data[np.repeat(self._known.start[found] - upto[:-1], count) + np.arange(upto[-1])]
         cuts = upto[np.searchsorted(start, offsets)].tolist()
         return [self._long(whole[offsets[i]:offsets[i + 1]].decode()) if far else ids[cuts[i]:cuts[i + 1]] for i, far in enumerate(apart.tolist())]
 
-    def _find(self, data: bytes, start: np.ndarray, end: np.ndarray, h: np.ndarray) -> np.ndarray:
+    def _find(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, h: np.ndarray) -> np.ndarray:
         """The entry of each part in the table; the library encodes those not seen before."""
         found = self._known.find(h)
         missing = np.flatnonzero(found < 0)
@@ -146,7 +188,7 @@ class Encoder:
         if len(new) > SLOTS // 2:
             raise ValueError("too many different words in one batch")
         at, to = start[missing[first]], end[missing[first]]
-        parts = [data[a:b] for a, b in zip(at.tolist(), to.tolist())]
+        parts = [data[a:b].tobytes() for a, b in zip(at.tolist(), to.tolist())]
         words = np.array([len(p) > 1 and p[0] == 32 and not _MAYBE_SPACE[p[1]] for p in parts])
         visible = np.array([p[0] not in b" \n" and not (p[:4].decode("utf-8", "ignore")[:1].isspace() or p.decode()[-1].isspace()) for p in parts])
         # Words with their blank, and visible parts on a line each, begin pieces wherever they stand: many go in one text.
@@ -159,11 +201,11 @@ class Encoder:
                 counts = np.diff(ends, prepend=0)
                 if lead:
                     ids, counts = np.delete(ids, ends - counts), counts - 1
-                self._known.add(new[some], ids, counts)
+                self._known.add(new[some], ids, counts, data, at[some], (to - at)[some])
         rest = np.flatnonzero(~words & ~visible)
         ids = [np.frombuffer(self._library(parts[j].decode()), dtype="<u4") for j in rest]
         if ids:
-            self._known.add(new[rest], np.concatenate(ids), np.array([len(x) for x in ids]))
+            self._known.add(new[rest], np.concatenate(ids), np.array([len(x) for x in ids]), data, at[rest], (to - at)[rest])
         return self._known.find(h)
 
     def _library(self, text: str) -> bytes:

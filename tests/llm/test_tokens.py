@@ -8,8 +8,10 @@ import pytest
 
 from readsmith.llm import simple8b
 from readsmith.llm.encoding import Encoder, tokenizer_file
+from readsmith.llm.packing import pack_documents, placed_pieces
 from readsmith.llm.token_counts import count_tokens
 from readsmith.llm.token_files import read_token_files, write_token_files
+from readsmith.llm.words import WordReader
 
 PIECES = ["\0", "a", "b", " ", "  ", "\n", " \n", "\t", "é", "'s", "1", "<|endoftext|>", "!!", "the", ".", ",", "_", "　", "\x1c", "漢字", " word", "\xa0", "😀"]
 
@@ -37,6 +39,29 @@ def test_ids_equal_the_librarys(content, library):
     assert [x.tolist() for x in Encoder(content).many(pa.array(texts))] == [library(t) for t in texts]
 
 
+def test_words_with_equal_hashes_keep_their_own_ids(spark, content, library, tmp_path):
+    # Each letter depends on the number of ones in its place's binary form: a word and its mirror image, in which the two
+    # letters are swapped, have the same polynomial hash modulo 2^64.
+    a = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    b = a.translate(str.maketrans("ab", "ba"))
+    column = pa.array([a, b])
+    words = WordReader().read(column)
+    assert words.hash[0] == words.hash[1]
+    texts = [f"one {a} two {b} three", f"see {b}", f"see {a}", "see", f"{b}", f"{a}"]
+    assert [x.tolist() for x in Encoder(content).many(pa.array(texts))] == [library(t) for t in texts]
+    again = Encoder(content)
+    assert [again.ids(t).tolist() for t in texts] == [library(t) for t in texts]
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.n_tokens for r in count_tokens(docs, content).collect()} == {i: len(library(t)) for i, t in enumerate(texts)}
+    path = os.path.join(tmp_path, "ids")
+    write_token_files(docs, content, 2, path)
+    assert {r.doc_id: r.ids for r in read_token_files(spark, path, with_ids=True).collect()} == {i: library(t) + [2] for i, t in enumerate(texts)}
+    pieces = placed_pieces(pack_documents(docs, content, end_id=0, capacity=2048)).where("piece = 0 and length < 2048")
+    alone = {i: zlib.crc32(np.array(library(t) + [0], "<u4").tobytes()) for i, t in enumerate(texts) if len(library(t)) < 2048}
+    assert {r.doc_id: r.ids_crc32 for r in pieces.collect() if r.doc_id in alone} == alone
+
+
 def test_chunks_splice_to_the_librarys_ids(content, library):
     texts = random_texts(1500, seed=2) + ["x" * 500 + " y", " " * 300 + "z", "no blanks:" * 60]
     assert [x.tolist() for x in Encoder(content, chunk=40, overlap=4).many(pa.array(texts))] == [library(t) for t in texts]
