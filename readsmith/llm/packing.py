@@ -8,7 +8,8 @@ hold the same pieces again, and puts displaced pieces where they fit best.
 The pieces are dealt into blocks that a task can hold.  Several islands evolve
 each block apart from each other and then exchange their elites.  Bins that end up
 (nearly) full are final; pieces of the others are dealt anew among fewer blocks,
-until one block holds what is left.
+until one block holds what is left.  Where few bins can be filled, as when all pieces are equally
+long, only the emptiest bins of each block are dealt anew.
 
 The ids are stored once, compressed, while lengths alone are packed, and are then
 gathered into their sequences.
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from readsmith.llm.encoding import shared_encoder
@@ -38,6 +39,8 @@ POPULATION = 4
 CROSSOVERS = 8
 #: A bin is final if it wastes no more than this share of its capacity.
 FINAL_WASTE = 0.002
+#: A block fills so many bins at least, so that its emptiest ones are a small part of it.
+LEAST_BINS = 16
 #: Sequences handed on at once.
 SEQUENCES = 512
 
@@ -145,9 +148,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
     """Bins for ``pieces`` (``key`` long and unique, ``length`` int from 1 to ``capacity``): ``key, bin, offset``."""
     spark = pieces.sparkSession
     packed, left, tour = [], pieces.select("key", F.col("length").cast("int").alias("length")), 0
-    count = left.count()
+    size = lambda of: of.agg(F.count("key"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    count, total = size(left)
     while count:
-        blocks = -(-count // BLOCK)
+        blocks = max(1, min(-(-count // BLOCK), total // (LEAST_BINS * capacity)))
         state = left.groupBy(F.pmod(F.xxhash64("key", F.lit(seed + tour)), F.lit(blocks)).alias("block")) \
             .agg(F.sort_array(F.collect_list(F.struct("key", "length"))).alias("items"))
         none = F.lit(None).cast("array<int>")
@@ -163,23 +167,26 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
         bins = placed.groupBy("block", "label").agg(F.sort_array(F.collect_list("item")).alias("items")).select(
             "block", "label", "items", F.aggregate("items", F.lit(0), lambda a, x: a + x["length"]).alias("used"))
         bins = checkpointed(bins.select(F.struct(F.lit(tour).alias("tour"), "block", "label").alias("id"), "items", "used"))
-        final = bins.where(F.col("used") >= capacity * (1 - FINAL_WASTE))
-        again = bins.where(F.col("used") < capacity * (1 - FINAL_WASTE)).select(F.inline("items"))
-        rest = again.count() if blocks > 1 else 0
-        if blocks == 1 or rest > count / 2:  # dealing anew would gain little
+        if blocks == 1:
             packed.append(bins)
             break
-        packed.append(final)
-        left, count, tour = again, rest, tour + 1
+        is_open = F.col("used") < capacity * (1 - FINAL_WASTE)
+        rest, used = size(bins.where(is_open).select(F.inline("items")))
+        if rest > count / 2:
+            emptiest = F.row_number().over(Window.partitionBy("id.block").orderBy("used", "id.label"))
+            bins, is_open = bins.withColumn("place", emptiest), is_open & (F.col("place") <= 2)
+            rest, used = size(bins.where(is_open).select(F.inline("items")))
+        packed.append(bins.where(~is_open).select("id", "items", "used"))
+        left, count, total, tour = bins.where(is_open).select(F.inline("items")), rest, used, tour + 1
     if not packed:
         return spark.createDataFrame([], "key long, bin long, offset long")
     out = packed[0]
     for more in packed[1:]:
         out = out.unionByName(more)
     # A bin is named by its first piece, so names are unique and need no count over all bins.
-    before = F.aggregate(F.slice("items", 1, F.col("at")), F.lit(0).cast("long"), lambda a, x: a + x["length"])
-    return out.select("items", F.col("items")[0]["key"].alias("bin"), F.posexplode("items").alias("at", "item")).select(
-        F.col("item.key").alias("key"), "bin", before.alias("offset"))
+    places = out.select(F.col("items")[0]["key"].alias("bin"), F.posexplode("items").alias("at", "item")).select("bin", "at", "item.*")
+    before = F.sum("length").over(Window.partitionBy("bin").orderBy("at")) - F.col("length")
+    return places.select("key", "bin", before.cast("long").alias("offset"))
 
 
 def squeezed(ids: np.ndarray) -> bytes:

@@ -75,6 +75,41 @@ def test_blocks_and_odd_lengths(spark, monkeypatch):
     assert packing.pack_pieces(items.limit(0), 2048).count() == 0
 
 
+def bins_used(spark, lengths, capacity):
+    items = spark.createDataFrame(list(enumerate(lengths)), "key long, length int")
+    used = defaultdict(int)
+    for r in packing.pack_pieces(items, capacity).collect():
+        used[r.bin] += lengths[r.key]
+    assert sum(used.values()) == sum(lengths) and max(used.values()) <= capacity
+    return len(used)
+
+
+def test_equal_pieces_in_many_blocks_waste_no_bin(spark):
+    assert bins_used(spark, [9] * 20_000, 2048) == -(-20_000 // (2048 // 9))
+    assert bins_used(spark, [1] * 9_000, 2048) == 5
+    assert bins_used(spark, [3] * 10_000, 100_000) == 1  # all blocks together fill a part of one bin
+
+
+def fewest_bins(lengths, capacity):
+    """The optimum by dynamic programming over subsets: fewest bins, then least use of the last one."""
+    best = [(0, capacity)] + [None] * ((1 << len(lengths)) - 1)
+    for subset in range(1, 1 << len(lengths)):
+        ways = []
+        for i, n in enumerate(lengths):
+            if subset >> i & 1:
+                bins, used = best[subset ^ 1 << i]
+                ways.append((bins, used + n) if used + n <= capacity else (bins + 1, n))
+        best[subset] = min(ways)
+    return best[-1][0]
+
+
+def test_small_cases_reach_the_optimum():
+    rng = random.Random(11)
+    for _ in range(40):
+        lengths = [rng.randint(10, 70) for _ in range(rng.randint(1, 11))]
+        assert len(packing.evolve(lengths, [], 100, rng)) == fewest_bins(lengths, 100)
+
+
 def test_crossover_keeps_every_item():
     rng = random.Random(7)
     lengths = [rng.randint(1, 100) for _ in range(300)]
