@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readsmith.llm import quality
+from readsmith.llm import quality, toxicity
 from readsmith.llm.decontaminate import benchmark_hits
 from readsmith.llm.encoding import tokenizer_file
 from readsmith.llm.html_text import extract_text
@@ -100,3 +100,11 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     return quality.quality_scores(docs, learning_labels(spark, tables_dir)).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def toxicity_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned without a fifth of the documents, which is held out to measure it."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return toxicity.toxicity_scores(docs, read_table(spark, tables_dir, "labels").where(~held_out)).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
