@@ -24,7 +24,7 @@ from types import ModuleType
 import numpy as np
 import pyarrow as pa
 
-from readsmith.llm.words import ALPHANUMERIC, WordReader, utf8
+from readsmith.llm.words import ALPHANUMERIC, WordReader, both_ends, utf8
 
 CHUNK = 1 << 16
 OVERLAP = 256
@@ -51,13 +51,6 @@ def part_starts(data: np.ndarray) -> np.ndarray:
     return starts
 
 
-def _ends(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """The first and the last eight bytes of each part; zeros stand for what a shorter part lacks."""
-    eight = np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
-    first = eight[start] & (np.uint64(2**64 - 1) >> (8 * (8 - np.minimum(length, 8))).astype(np.uint64))
-    return np.stack([first, np.where(length > 8, eight[start + np.maximum(length - 8, 0)], np.uint64(0))])
-
-
 def _bytes_of(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
     """The bytes of all parts end to end."""
     return data[np.repeat(start - np.cumsum(length) + length, length) + np.arange(length.sum())]
@@ -103,7 +96,7 @@ class PartTable:
         """Add distinct new hashes with their ids end to end; ``at`` and ``length`` say where the parts stand in ``data``."""
         entry = np.arange(self.size, self.size + len(h))
         self.start[entry], self.count[entry] = self.ids.add(ids) + np.cumsum(counts) - counts, counts
-        self.ends[:, entry], self.length[entry] = _ends(data, at, length), length
+        self.ends[:, entry], self.length[entry] = both_ends(data, at, length), length
         more = np.where(length > 16, length, 0)
         self.text_start[entry] = self.text.add(_bytes_of(data, at, more)) + np.cumsum(more) - more
         self.size += len(h)
@@ -117,7 +110,7 @@ class PartTable:
 
     def differ(self, found: np.ndarray, data: np.ndarray, at: np.ndarray, length: np.ndarray) -> np.ndarray:
         """Which parts of ``data`` aren't the bytes behind the entries that their hashes led to."""
-        out = (self.length[found] != length) | (self.ends[:, found] != _ends(data, at, length)).any(axis=0)
+        out = (self.length[found] != length) | (self.ends[:, found] != both_ends(data, at, length)).any(axis=0)
         rows = np.flatnonzero(~out & (length > 16))
         if len(rows):
             n = length[rows]

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from readsmith.llm import quality, toxicity
 from readsmith.llm.decontaminate import benchmark_hits
 from readsmith.llm.encoding import tokenizer_file
+from readsmith.llm.filter_audit import audit_filters
 from readsmith.llm.html_text import extract_text
+from readsmith.llm.importance import resample
 from readsmith.llm.packing import pack_documents, placed_pieces
 from readsmith.llm.sharding import shard_rows
 from readsmith.llm.simhash import near_duplicate_groups
@@ -108,3 +110,13 @@ def toxicity_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return toxicity.toxicity_scores(docs, read_table(spark, tables_dir, "labels").where(~held_out)).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each language in every order that they can be applied in."""
+    return audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words are distributed as in the benchmark."""
+    return resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), percent=10, longest=1)

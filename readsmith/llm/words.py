@@ -75,6 +75,16 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
+def both_ends(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The first and the last eight bytes of each part; zeros stand for what a shorter part lacks.
+
+    Together with the length they tell parts of up to 16 bytes apart.
+    """
+    eight = np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+    first = eight[start] & (np.uint64(2**64 - 1) >> (8 * (8 - np.minimum(length, 8))).astype(np.uint64))
+    return np.stack([first, np.where(length > 8, eight[start + np.maximum(length - 8, 0)], np.uint64(0))])
+
+
 class WordReader:
     """Cuts text columns into words whose bytes (after lower-casing A-Z) are all in ``inside``."""
 
