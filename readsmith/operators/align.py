@@ -52,19 +52,20 @@ def align(reads: DataFrame, fasta: DataFrame, max_mismatches: int = 2, seed_len:
     """All placements of reads ``(key..., seq)`` with at most ``max_mismatches`` mismatches.
 
     ``reads`` must have a ``seq`` column; every other column is a key carried to
-    the output.  Reads shorter than ``min_len`` (default ``(m + 1) * seed_len``)
+    the output.  Reads with equal keys are told apart by their bases, and count once if these are equal too.  Reads shorter than ``min_len`` (default ``(m + 1) * seed_len``)
     are not aligned.  Output: keys, ``contig, pos`` (1-based), ``strand``,
     ``mismatches``, ``length``.
     """
     m = max_mismatches
     if min_len is None:
         min_len = (m + 1) * seed_len
-    keys = [c for c in reads.columns if c != "seq"]
-    r = reads.select(*keys, F.upper("seq").alias("s")).where(F.length("s") >= min_len) \
-        .withColumn("length", F.length("s")).withColumn("k", _seed_len(F.col("length"), m, seed_len))
+    names = [c for c in reads.columns if c != "seq"]
+    keys = [*names, "_bases"]
+    r = reads.select(*names, F.upper("seq").alias("s")).where(F.length("s") >= min_len) \
+        .withColumn("_bases", F.xxhash64("s")).withColumn("length", F.length("s")).withColumn("k", _seed_len(F.col("length"), m, seed_len))
     ks = sorted(int(row["k"]) for row in r.select("k").distinct().collect())  # at most seed_len values
     if not ks:
-        return r.select(*keys, F.lit(None).cast("string").alias("contig"), F.lit(None).cast("long").alias("pos"),
+        return r.select(*names, F.lit(None).cast("string").alias("contig"), F.lit(None).cast("long").alias("pos"),
                         F.lit(None).cast("string").alias("strand"), F.lit(None).cast("int").alias("mismatches"),
                         F.col("length")).limit(0)
     layout = checkpointed(contig_lines(fasta))
@@ -85,16 +86,17 @@ def align(reads: DataFrame, fasta: DataFrame, max_mismatches: int = 2, seed_len:
     # Each piece of a read is compared with the genome bases below it; the pieces' mismatches add up.
     piece_no = F.explode(F.sequence(F.lit(0), F.floor((F.col("length") - 1) / PIECE).cast("int")))
     pieces = cand.select("*", piece_no.alias("i")).select(
-        *keys, "contig", "p0", "strand", "length", (F.col("p0") + F.col("i") * PIECE).alias("at"),
+        *keys, "contig", "p0", "strand", "length", "i", (F.col("p0") + F.col("i") * PIECE).alias("at"),
         F.col("t").substr(F.col("i") * PIECE + 1, F.lit(PIECE)).alias("piece"))
     pieces = pieces.withColumn("tile_no", F.floor(F.col("at") / PIECE_TILE))
     placed = pieces.join(tiles(fasta, PIECE_TILE, PIECE, layout), ["contig", "tile_no"]) \
         .where(F.col("p0") + F.col("length") <= F.col("contig_length"))
     window = F.col("bases").substr(F.col("at") - F.col("start") + 1, F.length("piece"))
     placement = [*keys, "contig", "p0", "strand", "length"]
-    hits = placed.select(*placement, genome_mismatches(F.col("piece"), window).alias("n")) \
-        .groupBy(*placement).agg(F.sum("n").cast("int").alias("mismatches")).where(F.col("mismatches") <= m)
-    return hits.select(*keys, "contig", (F.col("p0") + 1).alias("pos"), "strand", "mismatches", "length")
+    copies = F.count_if(F.col("i") == 0)  # of one read
+    hits = placed.select(*placement, "i", genome_mismatches(F.col("piece"), window).alias("n")) \
+        .groupBy(*placement).agg((F.sum("n") / copies).cast("int").alias("mismatches")).where(F.col("mismatches") <= m)
+    return hits.select(*names, "contig", (F.col("p0") + 1).alias("pos"), "strand", "mismatches", "length")
 
 
 def best_hits(hits: DataFrame, keys: list[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from readsmith.functions.text import sample_key
 from readsmith.functions.trims import standard_prefix_len
 from readsmith.operators.delivery import latest_deliveries
+from readsmith.operators.trim import standard_trailing
 
 READ_COLUMNS = ["path", "read_idx", "file_id", "run_id", "run_name", "mate",
                 "name1", "seq", "name2", "phred", "qual_offset"]
@@ -34,6 +35,12 @@ def reads_table(records: DataFrame, files: DataFrame, runs: DataFrame) -> DataFr
     return records.join(kept, "file_id").join(named, "run_id", "left").select(*READ_COLUMNS)
 
 
+def trimmed_reads(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Valid records of each path's latest delivery after the standard trailing trim: ``path, read_idx`` and the four fields."""
+    kept = latest_deliveries(files).select("file_id", "path")
+    return standard_trailing(records.join(kept, "file_id")).select("path", "read_idx", "name1", "seq", "name2", "phred")
+
+
 def reads_per_sample(reads: DataFrame, runs: DataFrame) -> DataFrame:
     """Runs, files, reads and bases per normalised sample name.
 

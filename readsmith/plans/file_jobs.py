@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readsmith.operators import pairs
+from readsmith.operators.assembly import assemble
+from readsmith.operators.kmers import frequent_kmers
 from readsmith.operators.overlaps import merge_mates
 from readsmith.operators.variants import aligned_runs, quality_errors, recalibrated, render_vcf, variants
 from readsmith.sources.fasta import read_fasta_lines
@@ -65,6 +67,20 @@ def merge_pairs(records: DataFrame, files: DataFrame, out_dir: str) -> DataFrame
     return merged.select("run_id", "lane", "pair_id", "overlap", "seq", "phred")
 
 
+def assemble_reads(reads: DataFrame, out_dir: str, k: int = 31, min_count: int = 3) -> DataFrame:
+    """Assemble ``reads`` (``seq``) from k-mers that occur ``min_count`` times: ``seq, length, coverage``.
+
+    Writes the sequences as a table and as FASTA, named by their length, coverage and a part of their checksum.
+    """
+    spark = reads.sparkSession
+    _new(spark, out_dir)
+    assemble(checkpointed(frequent_kmers(reads, k, min_count)), k).write.parquet(posixpath.join(out_dir, "sequences"))
+    found = spark.read.parquet(posixpath.join(out_dir, "sequences"))
+    name = F.format_string(">%s length=%d coverage=%.1f", F.substring(F.sha2("seq", 256), 1, 16), "length", "coverage")
+    found.select(F.concat_ws("\n", name, "seq")).write.text(posixpath.join(out_dir, "fasta"))
+    return found
+
+
 def find_variants(spark: SparkSession, sam_paths, fasta_path, out_dir: str) -> DataFrame:
     """Where the reads of SAM files disagree with a genome FASTA file.
 

@@ -264,15 +264,17 @@ def sam_ingest_job(spark: SparkSession, sam_lines: DataFrame, out_dir: str) -> D
 
 def align_pairs_job(spark: SparkSession, records: DataFrame, files: DataFrame, fasta: DataFrame, out_dir: str,
                     max_mismatches: int = 2) -> DataFrame:
-    """Interleave mates, align both mates to the reference and write the hits table."""
+    """Interleave mates, align both mates to the reference and write the hits table.
+
+    Pairs of different lanes may share a ``pair_id``; where both have a mate at one place, the better hit counts.
+    """
     _refuse_existing(spark, out_dir)
     p = reused(pairs.pairs(records, files))
     value = F.concat_ws("\n", "name11", "seq1", "name21", "phred1", "name12", "seq2", "name22", "phred2")
     p.select(value.alias("value")).write.mode("errorifexists").text(posixpath.join(out_dir, "interleaved"))
     mates = p.select("pair_id", F.lit(1).alias("mate"), F.col("seq1").alias("seq")).unionByName(
         p.select("pair_id", F.lit(2).alias("mate"), F.col("seq2").alias("seq")))
-    hits = A.align(mates, fasta, max_mismatches, 24, min_len=24).select(
-        "pair_id", F.col("mate").cast("int").alias("mate"), "contig", "pos", "strand", "mismatches")
+    hits = A.align(mates, fasta, max_mismatches, 24, min_len=24).groupBy("pair_id", "mate", "contig", "pos", "strand").agg(F.min("mismatches").alias("mismatches"))
     hits.write.mode("errorifexists").parquet(posixpath.join(out_dir, "hits"))
     p.unpersist()
     return spark.read.parquet(posixpath.join(out_dir, "hits"))

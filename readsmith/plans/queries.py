@@ -625,6 +625,14 @@ def merge_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_pairs(t.records, t.files, _work(spark, "merged_pairs"))
 
 
+def assemble_reads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trimmed reads assembled into longer unbranched sequences."""
+    from readsmith.plans.file_jobs import assemble_reads
+
+    t = Inputs(spark, tables_dir)
+    return assemble_reads(reads.trimmed_reads(t.records, t.files), _work(spark, "assembly"))
+
+
 def sam_recalibrate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Base qualities set to the error rates seen against the reference."""
     from readsmith.plans.file_jobs import recalibrate_qualities

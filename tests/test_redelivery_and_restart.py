@@ -1,6 +1,7 @@
 """Small cases worked out by hand: redelivered files, restarted streams, broken and repeated records."""
 
 import os
+import random
 import shutil
 from datetime import datetime
 
@@ -99,3 +100,14 @@ def test_empty_lines_at_a_files_end_are_no_record(spark):
 
     lines = fastq_lines(spark, {0: "@a\nAC#T\n+\nII#I\n\n\n\n\n", 1: "@b\nAC\n+"}).withColumn("run_id", F.lit(7).cast("long"))
     assert sorted(map(tuple, file_totals(lines).collect())) == [(0, 7, 1, 4, 2, 0), (1, 7, 0, 0, 0, 1)]
+
+
+def test_reads_with_equal_keys_keep_their_hits(spark):
+    rnd = random.Random(12)
+    genome = "".join(rnd.choice("ACGT") for _ in range(2000))
+    fasta = spark.createDataFrame([(0, ">c"), (1, genome)], "line_no long, line string")
+    changed = "T" if genome[150] != "T" else "A"
+    reads = [("x", genome[100:200]), ("x", genome[700:800]), ("x", genome[700:800]), ("x", genome[100:150] + changed + genome[151:200]),
+             ("long", genome[900:1500]), ("long", genome[900:1500])]
+    got = align(spark.createDataFrame(reads, "id string, seq string"), fasta).collect()
+    assert sorted((r.id, r.pos, r.mismatches) for r in got) == [("long", 901, 0), ("x", 101, 0), ("x", 101, 1), ("x", 701, 0)]
