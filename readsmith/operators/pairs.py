@@ -17,13 +17,18 @@ from readsmith.sources.fastq_lines import FIELDS
 
 
 def mate_reads(records: DataFrame, files: DataFrame) -> DataFrame:
-    """Valid reads of the latest delivery of each mate-1 or mate-2 path, one per pair_id and file.
+    """Valid reads of the latest delivery of each mate-1 or mate-2 path, one per pair_id and file."""
+    kept = latest_deliveries(files).where(F.col("mate").isin(1, 2)).select("file_id", "run_id", "lane", "mate")
+    return first_reads(records.join(kept, "file_id"))
+
+
+def first_reads(reads: DataFrame) -> DataFrame:
+    """Reads (``file_id, run_id, lane, mate, read_idx`` and the four fields), one per pair_id and file.
 
     A pair_id repeated within one file counts once, with its lowest read_idx
     (``min`` over a struct keyed by read_idx, so no window and no skew on a file).
     """
-    kept = latest_deliveries(files).where(F.col("mate").isin(1, 2)).select("file_id", "run_id", "lane", "mate")
-    r = records.join(kept, "file_id").withColumn("pair_id", pair_id("name1"))
+    r = reads.withColumn("pair_id", pair_id("name1"))
     first = r.groupBy("file_id", "run_id", "lane", "mate", "pair_id").agg(
         F.min(F.struct("read_idx", "name1", "seq", "name2", "phred")).alias("r"))
     return first.select("file_id", "run_id", "lane", "mate", "pair_id", "r.*")
@@ -37,8 +42,12 @@ def _side(m: DataFrame, mate: int) -> DataFrame:
 
 def pairs(records: DataFrame, files: DataFrame) -> DataFrame:
     """One row per mate pair with both mates' fields suffixed 1 and 2."""
-    m = mate_reads(records, files)
-    return _side(m, 1).join(_side(m, 2), ["run_id", "lane", "pair_id"])
+    return pair_up(mate_reads(records, files))
+
+
+def pair_up(mates: DataFrame) -> DataFrame:
+    """``mates`` (see ``first_reads``) side by side, for pairs that have both."""
+    return _side(mates, 1).join(_side(mates, 2), ["run_id", "lane", "pair_id"])
 
 
 def pairs_of(mate1: DataFrame, mate2: DataFrame) -> DataFrame:

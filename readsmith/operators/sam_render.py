@@ -35,3 +35,37 @@ def render_sam(best: DataFrame, records: DataFrame, contig_lengths: DataFrame) -
         F.lit(None).cast("long").alias("file_id"), F.lit(None).cast("long").alias("read_idx"),
         F.lit("@HD\tVN:1.6\tSO:unsorted").alias("line"))
     return hd.unionByName(header).unionByName(body)
+
+
+def render_pairs(pairs: DataFrame, contig_lengths: DataFrame) -> DataFrame:
+    """SAM text in column ``value``, in order: a header that names every contig and lane, then two records for each pair.
+
+    ``pairs`` holds ``run_id, lane, pair_id, seq1, phred1, seq2, phred2`` and the columns of ``best_placements``, null for
+    pairs without a placement.  Qualities are taken as Phred+33.
+    """
+    lane = F.concat_ws(":", "run_id", "lane")
+    tab = lambda *fields: F.concat_ws("\t", *[F.lit(f) if isinstance(f, str) else f for f in fields])
+    is_placed = F.col("contig").isNotNull()
+
+    def record(i: int, other: int):
+        minus = is_placed & (F.col(f"strand{i}") == "-")
+        strands = F.when(minus, 16).otherwise(0) + F.when(F.col(f"strand{other}") == "-", 32).otherwise(0)
+        which = 64 if i == 1 else 128
+        seq, phred = F.upper(f"seq{i}"), F.col(f"phred{i}")
+        text = lambda c: F.when(c == "", "*").otherwise(c)
+        of_placed = lambda value, otherwise: F.when(is_placed, value.cast("string")).otherwise(otherwise)
+        return tab(
+            F.col("pair_id"), of_placed(strands + (3 + which), str(13 + which)), of_placed(F.col("contig"), "*"), of_placed(F.col(f"pos{i}"), "0"), of_placed(F.lit(255), "0"),
+            of_placed(F.concat(F.length(seq).cast("string"), F.lit("M")), "*"), of_placed(F.lit("="), "*"), of_placed(F.col(f"pos{other}"), "0"),
+            of_placed(F.when(minus, -F.col("insert_size")).otherwise(F.col("insert_size")), "0"),
+            text(F.when(minus, reverse_complement(seq)).otherwise(seq)), text(F.when(minus, F.reverse(phred)).otherwise(phred)),
+            F.concat(F.lit("RG:Z:"), lane), F.when(is_placed, F.concat(F.lit("NM:i:"), F.col(f"mismatches{i}").cast("string"))))
+
+    def part(df: DataFrame, order: int, key, value):
+        return df.select(F.lit(order).alias("_part"), key.cast("string").alias("_key"), F.lit(0).alias("_mate"), value.alias("value"))
+
+    head = part(pairs.sparkSession.range(1), 0, F.lit(""), F.lit("@HD\tVN:1.6\tSO:unsorted\tGO:query"))
+    contigs = part(contig_lengths, 1, F.col("contig"), tab("@SQ", F.concat(F.lit("SN:"), "contig"), F.concat(F.lit("LN:"), F.col("length").cast("string"))))
+    lanes = part(pairs.select("run_id", "lane").distinct(), 2, lane, tab("@RG", F.concat(F.lit("ID:"), lane)))
+    body = pairs.select(F.lit(3).alias("_part"), F.concat_ws(":", "run_id", "lane", "pair_id").alias("_key"), F.posexplode(F.array(record(1, 2), record(2, 1))).alias("_mate", "value"))
+    return head.unionByName(contigs).unionByName(lanes).unionByName(body).orderBy("_part", "_key", "_mate").select("value")

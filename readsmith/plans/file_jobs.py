@@ -11,12 +11,17 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from readsmith.functions.quality import detect_offset
 from readsmith.operators import pairs
+from readsmith.operators.align import align
 from readsmith.operators.assembly import assemble
 from readsmith.operators.kmers import frequent_kmers
 from readsmith.operators.overlaps import merge_mates
+from readsmith.operators.placement import best_placements
+from readsmith.operators.quality import char_extremes, to_phred33
+from readsmith.operators.sam_render import render_pairs
 from readsmith.operators.variants import aligned_runs, quality_errors, recalibrated, render_vcf, variants
-from readsmith.sources.fasta import read_fasta_lines
+from readsmith.sources.fasta import contig_lengths, read_fasta_lines
 from readsmith.sources.fastq_lines import FIELDS
 from readsmith.sources.fastq_text import read_fastq, read_four_line_records
 from readsmith.sources.fastq_wrapped import parse_wrapped_fastq
@@ -38,6 +43,32 @@ def interleave_files(spark: SparkSession, mate1, mate2, out_dir: str) -> DataFra
     return found
 
 
+def align_files(spark: SparkSession, fastq_paths, sheet: DataFrame, fasta_path, out_dir: str, max_mismatches: int = 2) -> DataFrame:
+    """Place the pairs of mate FASTQ files on a genome FASTA file, write SAM text and return its records.
+
+    ``sheet`` tells for each ``file`` name its ``run_id``, ``lane``, ``mate`` (1 or 2) and ``qual_offset`` (null: found from the
+    qualities).  Files that it doesn't name are ignored.  The SAM text lies in part files; put together in the order of their
+    names they are one SAM file, whose header names every contig and has a read group ``run_id:lane`` for each lane.
+    """
+    _new(spark, out_dir)
+    known = sheet.where("mate in (1, 2)").select("file", "run_id", "lane", "mate", "qual_offset")
+    reads = read_fastq(spark, fastq_paths).where("valid").join(known, "file").withColumnRenamed("file", "file_id")
+    found = char_extremes(reads.where("qual_offset is null")).select("file_id", detect_offset("min_char", "max_char").alias("found"))
+    reads = reads.join(found, "file_id", "left").withColumn("offset", F.coalesce("qual_offset", "found", F.lit(33)))
+    mates = pairs.pair_up(pairs.first_reads(to_phred33(reads)))
+    mates = checkpointed(mates.select("run_id", "lane", "pair_id", "seq1", "phred1", "seq2", "phred2"))
+    fasta = checkpointed(read_fasta_lines(spark, fasta_path))
+    each = mates.select("run_id", "lane", "pair_id", F.inline(F.array(*[F.struct(F.lit(i).alias("mate"), F.col(f"seq{i}").alias("seq")) for i in (1, 2)])))
+    placed = best_placements(align(each, fasta, max_mismatches, 24, min_len=24))
+    path = posixpath.join(out_dir, "sam")
+    render_pairs(mates.join(placed, ["run_id", "lane", "pair_id"], "left"), contig_lengths(fasta)).write.text(path)
+    group = F.split(F.col("tags")["RG"], ":")
+    is_placed = F.col("cigar") != "*"
+    return alignments(read_sam_lines(spark, path)).select(
+        group[0].cast("long").alias("run_id"), group[1].cast("int").alias("lane"), "qname", F.when(F.col("flag").bitwiseAND(64) > 0, 1).otherwise(2).alias("mate"),
+        "flag", "rname", "pos", "cigar", "tlen", "seq", F.when(is_placed, F.col("tags")["NM"].cast("int")).alias("nm"))
+
+
 def unwrap_fastq(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Write FASTQ whose records may wrap over several lines as plain four-line FASTQ, a folder for each file.
 
