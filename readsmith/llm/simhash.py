@@ -133,10 +133,10 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 3, max_distance:
 def one_of_each_group(documents: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
     """``documents`` with one row of each near-duplicate group, all columns kept."""
     grouped = near_duplicate_groups(documents, shingle, max_distance)
-    copies = grouped.groupBy("doc_id", "text_hash").agg(F.count(F.lit(1)).alias("_copies"), F.max("first").alias("_first"))
-    chosen = checkpointed(copies.where("_first").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "_copies"))
-    kept = documents.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")))
-    if chosen.where("_copies > 1").isEmpty():
-        return kept.select(documents.columns)
-    again = kept.where("_copies > 1").dropDuplicates(["_id", "_hash"])  # rows repeated with their id
-    return kept.where("_copies = 1").select(documents.columns).unionByName(again.select(documents.columns))
+    copies = grouped.groupBy(F.col("doc_id").alias("its_id"), F.col("text_hash").alias("its_hash")).agg(F.count(F.lit(1)).alias("copies"), F.max("first").alias("first"))
+    chosen = checkpointed(copies.where("first").drop("first"))
+    rows = documents.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))  # a struct, whatever its columns are called
+    kept = rows.join(chosen, F.col("doc_id").eqNullSafe(F.col("its_id")) & (F.col("text_hash") == F.col("its_hash")))
+    if not chosen.where("copies > 1").isEmpty():  # rows repeated with their id
+        kept = kept.where("copies = 1").unionByName(kept.where("copies > 1").dropDuplicates(["its_id", "its_hash"]))
+    return kept.select("row.*")
