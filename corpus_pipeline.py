@@ -2,6 +2,10 @@
 
 ``STAGES`` lists the steps in order.  Each takes ``(spark, docs, tables_dir)`` and works on
 all documents that the step before it kept; ``run`` stores each result as Parquet and hands it on.
+
+All steps but the last keep a document's columns, whatever they are called.  A null or empty text is judged like any other:
+by the classifier's score for a text without words, as a near-duplicate of all texts without words, as free of
+benchmark passages, and as an end id alone.  Rows that repeat an id with its text count as near-duplicates.
 """
 
 from __future__ import annotations
@@ -35,10 +39,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that share a passage with the benchmark."""
-    marked = docs.select("doc_id", "text", F.xxhash64("text").alias("_hash"))
-    hits = benchmark_hits(marked, read_table(spark, tables_dir, "benchmark")).where(F.col("n_hit") > 0)
-    dropped = hits.select(F.col("doc_id").alias("_id"), "_hash").distinct()  # an id alone may be null or repeated
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left_anti")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    hits = benchmark_hits(texts, read_table(spark, tables_dir, "benchmark")).where(F.col("n_hit") > 0)
+    dropped = hits.select(F.col("doc_id").alias("its_id"), F.col("text_hash").alias("its_hash")).distinct()  # an id alone may be null or repeated
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    return rows.join(dropped, F.col("doc_id").eqNullSafe(F.col("its_id")) & (F.col("text_hash") == F.col("its_hash")), "left_anti").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
