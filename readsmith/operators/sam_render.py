@@ -69,3 +69,24 @@ def render_pairs(pairs: DataFrame, contig_lengths: DataFrame) -> DataFrame:
     lanes = part(pairs.select("run_id", "lane").distinct(), 2, lane, tab("@RG", F.concat(F.lit("ID:"), lane)))
     body = pairs.select(F.lit(3).alias("_part"), F.concat_ws(":", "run_id", "lane", "pair_id").alias("_key"), F.posexplode(F.array(record(1, 2), record(2, 1))).alias("_mate", "value"))
     return head.unionByName(contigs).unionByName(lanes).unionByName(body).orderBy("_part", "_key", "_mate").select("value")
+
+
+def render_realigned(reads: DataFrame, contig_lengths: DataFrame) -> DataFrame:
+    """SAM text in column ``value``, in order: a header that names every contig, then every read, placed or not.
+
+    ``reads`` holds FASTQ fields and ``mate`` beside the columns of ``best_gapped``, null for reads without a place.
+    """
+    is_placed, minus = F.col("contig").isNotNull(), F.coalesce(F.col("strand") == "-", F.lit(False))
+    name = F.regexp_replace(F.substring("name1", 2, 1 << 30), "/[12]$", "")
+    mate = F.when(F.col("mate") == 1, 65).when(F.col("mate") == 2, 129).otherwise(0)
+    flag = mate + F.when(minus, 16).when(is_placed, 0).otherwise(4)
+    text = lambda forward, backward: F.when(F.col("seq") == "", "*").when(minus, backward).otherwise(forward)
+    line = F.concat_ws(
+        "\t", name, flag.cast("string"), F.coalesce("contig", F.lit("*")), F.coalesce(F.col("pos"), F.lit(0)).cast("string"), F.when(is_placed, "255").otherwise("0"),
+        F.coalesce("cigar", F.lit("*")), F.lit("*"), F.lit("0"), F.lit("0"), text(F.col("seq"), reverse_complement(F.upper("seq"))), text(F.col("phred"), F.reverse("phred")),
+        F.when(is_placed, F.concat(F.lit("NM:i:"), F.col("edits").cast("string"))))
+    body = reads.select(F.lit(2).alias("_part"), F.col("sam_id").cast("string").alias("_key"), F.col("line_no").alias("_no"), line.alias("value"))
+    contigs = contig_lengths.select(F.lit(1).alias("_part"), F.col("contig").alias("_key"), F.lit(0).cast("long").alias("_no"),
+                                    F.concat(F.lit("@SQ\tSN:"), "contig", F.lit("\tLN:"), F.col("length").cast("string")).alias("value"))
+    head = reads.sparkSession.range(1).select(F.lit(0).alias("_part"), F.lit("").alias("_key"), F.col("id").alias("_no"), F.lit("@HD\tVN:1.6\tSO:unsorted").alias("value"))
+    return head.unionByName(contigs).unionByName(body).orderBy("_part", "_key", "_no").select("value")

@@ -15,11 +15,13 @@ from readsmith.functions.quality import detect_offset
 from readsmith.operators import pairs
 from readsmith.operators.align import align
 from readsmith.operators.assembly import assemble
+from readsmith.operators.gapped import best_gapped
 from readsmith.operators.kmers import frequent_kmers
 from readsmith.operators.overlaps import merge_mates
 from readsmith.operators.placement import best_placements
 from readsmith.operators.quality import char_extremes, to_phred33
-from readsmith.operators.sam_render import render_pairs
+from readsmith.operators.sam_render import render_pairs, render_realigned
+from readsmith.operators.sam_ops import to_fastq
 from readsmith.operators.variants import aligned_runs, quality_errors, recalibrated, render_vcf, variants
 from readsmith.sources.fasta import contig_lengths, read_fasta_lines
 from readsmith.sources.fastq_lines import FIELDS
@@ -127,6 +129,23 @@ def find_variants(spark: SparkSession, sam_paths, fasta_path, out_dir: str) -> D
     return found
 
 
+def realign_reads(sam_lines: DataFrame, fasta: DataFrame, out_dir: str) -> DataFrame:
+    """Move the reads of SAM files to another reference, with gaps: ``sam_id, line_no`` and the columns of ``best_gapped``.
+
+    All columns but the first two are null for reads that fit nowhere.  Writes the placements as a table and all reads as SAM
+    text, in part files that follow each other in the order of their names.
+    """
+    spark = sam_lines.sparkSession
+    _new(spark, out_dir)
+    reads = checkpointed(to_fastq(alignments(sam_lines)))
+    fasta = checkpointed(fasta)
+    placed = best_gapped(reads.select("sam_id", "line_no", "seq"), fasta)
+    reads.select("sam_id", "line_no").join(placed, ["sam_id", "line_no"], "left").write.parquet(posixpath.join(out_dir, "placements"))
+    found = spark.read.parquet(posixpath.join(out_dir, "placements"))
+    render_realigned(reads.join(found, ["sam_id", "line_no"]), contig_lengths(fasta)).write.text(posixpath.join(out_dir, "sam"))
+    return found
+
+
 def recalibrate_qualities(sam_lines: DataFrame, fasta: DataFrame, out_dir: str) -> DataFrame:
     """Set reported base qualities to the error rates seen against the reference: ``sam_id, line_no, qual``.
 

@@ -24,6 +24,11 @@ def read_sam_lines(spark: SparkSession, paths) -> DataFrame:
     return numbered_lines(spark, paths).select(F.col("file_path").alias("sam_id"), "line_no", "line")
 
 
+def read_sam_folders(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of SAM text kept in a folder ``sam_id=<number>`` for each file: ``sam_id, line_no, line``."""
+    return numbered_lines(spark, path, ["sam_id"], through=True).select(F.col("sam_id").cast("long").alias("sam_id"), "line_no", "line")
+
+
 def _split(lines: DataFrame) -> DataFrame:
     body = lines.where(~F.col("line").startswith("@") & (F.col("line") != ""))
     return body.select("sam_id", "line_no", "line", F.split("line", "\t", -1).alias("f"))
