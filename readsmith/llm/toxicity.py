@@ -193,5 +193,6 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, sample: int = SAMPL
     """
     chosen = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label")) \
         .withColumn("order", F.xxhash64("doc_id")).orderBy("order", "doc_id").limit(sample)
-    texts = documents.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id", "label", "order").agg(F.max("text").alias("text"))
+    # ``chosen`` has at most ``sample`` short rows, so the texts need not be shuffled to meet it.
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label", "order").agg(F.max("text").alias("text"))
     return score(documents, train(checkpointed(texts.select("text", "label", "order"))))
