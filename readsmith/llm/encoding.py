@@ -24,7 +24,7 @@ from types import ModuleType
 import numpy as np
 import pyarrow as pa
 
-from readsmith.llm.words import ALPHANUMERIC, WordReader, both_ends, utf8
+from readsmith.llm.words import ALPHANUMERIC, WordReader, both_ends, eights, first_eight, utf8
 
 CHUNK = 1 << 16
 OVERLAP = 256
@@ -41,13 +41,24 @@ _LETTER_OR_DIGIT[65:91] = True
 _LETTER_OR_DIGIT[128:] = False
 
 
+#: What a byte can do for a cut.  After it: line feed 1, full stop or comma 2, surely visible 4.  Before it: the byte that each
+#: of these needs there, times 16: visible ASCII, a letter or digit, a blank.
+_ROLE = np.zeros(256, dtype=np.uint8)
+_ROLE[10] |= 1
+_ROLE[[44, 46]] |= 2
+_ROLE[~_MAYBE_SPACE] |= 4
+_ROLE[:128][~_SPACE[:128]] |= 16
+_ROLE[_LETTER_OR_DIGIT] |= 32
+_ROLE[32] |= 64
+
+
 def part_starts(data: np.ndarray) -> np.ndarray:
     """Which bytes of a UTF-8 text surely begin a new piece."""
-    starts = np.zeros(len(data), dtype=bool)
-    this, before = data[1:], data[:-1]
-    starts[1:] = (this == 10) & (before < 128) & ~_SPACE[before] | ((this == 44) | (this == 46)) & _LETTER_OR_DIGIT[before]
-    starts[2:] |= (before[1:] == 10) & ~_MAYBE_SPACE[this[1:]] & (data[:-2] < 128) & ~_SPACE[data[:-2]]
-    starts[:-1] |= (before == 32) & ~_MAYBE_SPACE[this]
+    starts, role = np.zeros(len(data), dtype=bool), _ROLE[data]
+    met = role[1:] & (role[:-1] >> 4)
+    starts[1:] = (met & 3) != 0
+    starts[:-1] |= (met & 4) != 0
+    starts[2:] |= (met[:-1] & (role[2:] >> 2) & 1) != 0
     return starts
 
 
@@ -110,8 +121,10 @@ class PartTable:
 
     def differ(self, found: np.ndarray, data: np.ndarray, at: np.ndarray, length: np.ndarray) -> np.ndarray:
         """Which parts of ``data`` aren't the bytes behind the entries that their hashes led to."""
-        out = (self.length[found] != length) | (self.ends[:, found] != both_ends(data, at, length)).any(axis=0)
-        rows = np.flatnonzero(~out & (length > 16))
+        out = (self.length[found] != length) | (self.ends[0, found] != first_eight(data, at, length))
+        rows = np.flatnonzero(~out & (length > 8))
+        out[rows] = self.ends[1, found[rows]] != eights(data)[at[rows] + length[rows] - 8]
+        rows = rows[~out[rows] & (length[rows] > 16)]
         if len(rows):
             n = length[rows]
             unlike = _bytes_of(data, at[rows], n) != _bytes_of(self.text.data, self.text_start[found[rows]], n)

@@ -75,14 +75,25 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def both_ends(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """The first and the last eight bytes of each part; zeros stand for what a shorter part lacks.
+#: For each length up to 8, the bytes of a 64-bit integer that a part so long takes up.
+_TAKEN = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
+
+
+def eights(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each byte on as an integer; zeros follow the last."""
+    return np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+
 
-    Together with the length they tell parts of up to 16 bytes apart.
-    """
-    eight = np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
-    first = eight[start] & (np.uint64(2**64 - 1) >> (8 * (8 - np.minimum(length, 8))).astype(np.uint64))
-    return np.stack([first, np.where(length > 8, eight[start + np.maximum(length - 8, 0)], np.uint64(0))])
+def first_eight(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The first eight bytes of each part; zeros stand for what a shorter part lacks."""
+    return eights(data)[start] & _TAKEN[np.minimum(length, 8)]
+
+
+def both_ends(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The first and, of longer parts, the last eight bytes.  With the length they tell parts of up to 16 bytes apart."""
+    last, longer = np.zeros(len(start), np.uint64), np.flatnonzero(length > 8)
+    last[longer] = eights(data)[start[longer] + length[longer] - 8]
+    return np.stack([first_eight(data, start, length), last])
 
 
 class WordReader:
