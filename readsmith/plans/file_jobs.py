@@ -15,6 +15,7 @@ from readsmith.functions.quality import detect_offset
 from readsmith.operators import pairs
 from readsmith.operators.align import align
 from readsmith.operators.assembly import assemble
+from readsmith.operators.delivery import latest_deliveries
 from readsmith.operators.gapped import best_gapped
 from readsmith.operators.kmers import frequent_kmers
 from readsmith.operators.overlaps import merge_mates
@@ -22,6 +23,7 @@ from readsmith.operators.placement import best_placements
 from readsmith.operators.quality import char_extremes, to_phred33
 from readsmith.operators.sam_render import render_pairs, render_realigned
 from readsmith.operators.sam_ops import to_fastq
+from readsmith.operators.screen import screen
 from readsmith.operators.variants import aligned_runs, quality_errors, recalibrated, render_vcf, variants
 from readsmith.sources.fasta import contig_lengths, read_fasta_lines
 from readsmith.sources.fastq_lines import FIELDS
@@ -146,6 +148,23 @@ def realign_reads(sam_lines: DataFrame, fasta: DataFrame, out_dir: str) -> DataF
     return found
 
 
+def screen_reads(records: DataFrame, files: DataFrame, fasta: DataFrame, out_dir: str) -> DataFrame:
+    """Part reads from a genome from all others: ``path, read_idx, matches, from_genome``, for each path's latest delivery.
+
+    Writes both as FASTQ, records unchanged, in folders ``from_genome=<true or false>/mate=<1, 2 or 0>``.  The files of mates 1 and 2 hold
+    the same pairs in the same order; reads without just one mate are under 0.
+    """
+    spark = records.sparkSession
+    _new(spark, out_dir)
+    kept = latest_deliveries(files).select("file_id", "path", "run_id", "lane", "mate")
+    screen(records.join(kept, "file_id"), checkpointed(fasta)).write.parquet(posixpath.join(out_dir, "reads"))
+    found = spark.read.parquet(posixpath.join(out_dir, "reads"))
+    folder = F.when(F.col("in_pair"), F.col("mate")).otherwise(0).alias("mate")
+    found.orderBy("run_id", "lane", "fragment", "path", "read_idx").select(F.concat_ws("\n", *FIELDS).alias("value"), "from_genome", folder) \
+        .write.partitionBy("from_genome", "mate").text(posixpath.join(out_dir, "fastq"))
+    return found.select("path", "read_idx", "matches", "from_genome")
+
+
 def recalibrate_qualities(sam_lines: DataFrame, fasta: DataFrame, out_dir: str) -> DataFrame:
     """Set reported base qualities to the error rates seen against the reference: ``sam_id, line_no, qual``.
 
