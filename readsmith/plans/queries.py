@@ -633,6 +633,15 @@ def assemble_reads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assemble_reads(reads.trimmed_reads(t.records, t.files), _work(spark, "assembly"))
 
 
+def run_similarity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pairs of runs compared by the k-mers of their reads."""
+    from readsmith.operators.similarity import run_similarity
+    from readsmith.plans.jobs import write_table
+
+    t = Inputs(spark, tables_dir)
+    return write_table(run_similarity(reads.reads_table(t.records, t.files, t.runs), t.runs), _work(spark, "run_similarity"))
+
+
 def sam_recalibrate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Base qualities set to the error rates seen against the reference."""
     from readsmith.plans.file_jobs import recalibrate_qualities
