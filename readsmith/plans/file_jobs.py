@@ -15,6 +15,7 @@ from readsmith.functions.quality import detect_offset
 from readsmith.operators import pairs
 from readsmith.operators.align import align
 from readsmith.operators.assembly import assemble
+from readsmith.operators.correction import correct_reads
 from readsmith.operators.delivery import latest_deliveries
 from readsmith.operators.gapped import best_gapped
 from readsmith.operators.kmers import frequent_kmers
@@ -27,7 +28,7 @@ from readsmith.operators.screen import screen
 from readsmith.operators.variants import aligned_runs, quality_errors, recalibrated, render_vcf, variants
 from readsmith.sources.fasta import contig_lengths, read_fasta_lines
 from readsmith.sources.fastq_lines import FIELDS
-from readsmith.sources.fastq_text import read_fastq, read_four_line_records
+from readsmith.sources.fastq_text import read_fastq, read_four_line_records, write_fastq
 from readsmith.sources.fastq_wrapped import parse_wrapped_fastq
 from readsmith.sources.sam import alignments, parse_sam, read_sam_lines
 from readsmith.tables import checkpointed, path_exists
@@ -116,6 +117,19 @@ def assemble_reads(reads: DataFrame, out_dir: str, k: int = 31, min_count: int =
     return found
 
 
+def repair_reads(reads: DataFrame, out_dir: str) -> DataFrame:
+    """Repair the errors in ``reads`` by the evidence of all of them: ``path, read_idx, name1, seq, phred, corrected``.
+
+    Writes the reads, changed or not, as a table and as FASTQ in their order.
+    """
+    spark = reads.sparkSession
+    _new(spark, out_dir)
+    correct_reads(checkpointed(reads)).write.parquet(posixpath.join(out_dir, "reads"))
+    found = spark.read.parquet(posixpath.join(out_dir, "reads"))
+    write_fastq(found, posixpath.join(out_dir, "fastq"), order_by=["path", "read_idx"])
+    return found.select("path", "read_idx", "name1", "seq", "phred", "corrected")
+
+
 def find_variants(spark: SparkSession, sam_paths, fasta_path, out_dir: str) -> DataFrame:
     """Where the reads of SAM files disagree with a genome FASTA file.
 

@@ -633,6 +633,14 @@ def assemble_reads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assemble_reads(reads.trimmed_reads(t.records, t.files), _work(spark, "assembly"))
 
 
+def correct_reads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trimmed reads with their errors repaired by the evidence of all other reads."""
+    from readsmith.plans.file_jobs import repair_reads
+
+    t = Inputs(spark, tables_dir)
+    return repair_reads(reads.trimmed_reads(t.records, t.files), _work(spark, "corrected"))
+
+
 def run_similarity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All pairs of runs compared by the k-mers of their reads."""
     from readsmith.operators.similarity import run_similarity
