@@ -25,20 +25,32 @@ def _total(ops: Column, kinds: tuple[str, ...]) -> Column:
     return F.aggregate(ops, F.lit(0).cast("long"), lambda a, e: a + F.when(e["o"].isin(*kinds), e["l"]).otherwise(F.lit(0)))
 
 
-def aligned_runs(aln: DataFrame) -> DataFrame:
-    """Runs of upper-case bases on neighbouring positions: ``sam_id, line_no, rg, contig, start, bases, quals``.
+def comparable_records(aln: DataFrame) -> DataFrame:
+    """Primary, well-mapped records whose CIGAR string and qualities fit their bases.
 
-    Taken from primary, well-mapped records whose CIGAR string and qualities fit
-    their bases.  ``start`` is 1-based; ``quals`` is null for records without qualities.
+    ``ops`` holds the CIGAR operations, and ``first`` and ``last`` are the positions that the record spans.
     """
     lens, ops = cigar_ops("cigar")
     records = primary_filter(aln).withColumn("ops", F.arrays_zip(lens.alias("l"), ops.alias("o"))).where(
         (_total(F.col("ops"), ON_READ) == F.length("seq")) & ((F.col("qual") == "*") | (F.length("qual") == F.length("seq"))))
+    return records.select("sam_id", "line_no", F.col("tags")["RG"].alias("rg"), F.col("rname").alias("contig"), "seq", "qual", "ops", F.col("pos").alias("first"),
+                          (F.col("pos") + _total(F.col("ops"), ON_REFERENCE) - 1).alias("last"))
+
+
+def cigar_runs(records: DataFrame) -> DataFrame:
+    """Each CIGAR operation of ``comparable_records`` in ``run``: ``op``, its length ``n``, and where it begins in the read (``at``) and on the contig (``start``), both 1-based."""
     before = lambda i, kinds: _total(F.slice("ops", F.lit(1), i), kinds)
     runs = F.transform("ops", lambda e, i: F.struct(e["o"].alias("op"), e["l"].alias("n"), (before(i, ON_READ) + 1).cast("int").alias("at"),
-                                                    (F.col("pos") + before(i, ON_REFERENCE)).alias("start")))
-    found = records.select("sam_id", "line_no", F.col("tags")["RG"].alias("rg"), F.col("rname").alias("contig"), "seq", "qual", F.explode(runs).alias("run")) \
-        .where(F.col("run.op").isin("M", "=", "X") & (F.col("run.n") > 0))
+                                                    (F.col("first") + before(i, ON_REFERENCE)).alias("start")))
+    return records.withColumn("run", F.explode(runs)).drop("ops")
+
+
+def aligned_runs(aln: DataFrame) -> DataFrame:
+    """Runs of upper-case bases on neighbouring positions: ``sam_id, line_no, rg, contig, start, bases, quals``.
+
+    Taken from ``comparable_records``.  ``start`` is 1-based; ``quals`` is null for records without qualities.
+    """
+    found = cigar_runs(comparable_records(aln)).where(F.col("run.op").isin("M", "=", "X") & (F.col("run.n") > 0))
     cut = lambda c: F.col(c).substr(F.col("run.at"), F.col("run.n"))
     return found.select("sam_id", "line_no", "rg", "contig", "run.start", F.upper(cut("seq")).alias("bases"),
                         F.when(F.col("qual") != "*", cut("qual")).alias("quals"))

@@ -7,6 +7,7 @@ existing output folder and returns what it wrote.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from readsmith.operators.assembly import assemble
 from readsmith.operators.correction import correct_reads
 from readsmith.operators.delivery import latest_deliveries
 from readsmith.operators.gapped import best_gapped
+from readsmith.operators.indels import indels
 from readsmith.operators.kmers import frequent_kmers
 from readsmith.operators.overlaps import merge_mates
 from readsmith.operators.placement import best_placements
@@ -135,11 +137,20 @@ def find_variants(spark: SparkSession, sam_paths, fasta_path, out_dir: str) -> D
 
     Writes all differences as a table, called variants as VCF text, and malformed SAM lines.
     """
+    return _write_variants(spark, sam_paths, fasta_path, out_dir, lambda good, fasta: variants(aligned_runs(good), fasta))
+
+
+def find_indels(spark: SparkSession, sam_paths, fasta_path, out_dir: str) -> DataFrame:
+    """Insertions and deletions that the reads of SAM files show against a genome FASTA file; writes what ``find_variants`` does."""
+    return _write_variants(spark, sam_paths, fasta_path, out_dir, indels)
+
+
+def _write_variants(spark: SparkSession, sam_paths, fasta_path, out_dir: str, find: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     _new(spark, out_dir)
     fasta = read_fasta_lines(spark, fasta_path)
     good, malformed = parse_sam(read_sam_lines(spark, sam_paths))
     malformed.write.parquet(posixpath.join(out_dir, "quarantine"))
-    variants(aligned_runs(good), fasta).write.parquet(posixpath.join(out_dir, "variants"))
+    find(good, fasta).write.parquet(posixpath.join(out_dir, "variants"))
     found = spark.read.parquet(posixpath.join(out_dir, "variants"))
     render_vcf(found.where("called"), fasta).write.text(posixpath.join(out_dir, "vcf"))
     return found
