@@ -46,6 +46,7 @@ def leftmost(found: DataFrame, fasta: DataFrame) -> DataFrame:
     ``pos`` is that of the base before the gap, which begins ``ref`` and ``alt``.  At a contig's start it is 1, and the
     base after the gap ends them.
     """
+    fasta = checkpointed(fasta.select("line_no", "line"))
     lines = checkpointed(fa.contig_lines(fasta))
     tiled = lambda size: fa.tiles(fasta, size, 0, lines=lines).select("contig", "tile_no", "start", F.col("bases").alias("tile"), "contig_length")
     first = checkpointed(tiled(TILE))
