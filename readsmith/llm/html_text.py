@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -39,10 +40,13 @@ BLOCKS = dict.fromkeys("address article aside body center dd details dialog div
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}),
         "tr": ({"tr", "td", "th", "caption"}, {"table"}), "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}),
         **dict.fromkeys(("tbody", "thead", "tfoot"), ({"tbody", "thead", "tfoot", "tr", "td", "th", "caption"}, {"table"}))}
-#: Elements that a list item or table is indented or aligned in at most so deep; deeper ones are plain blocks.
-DEPTH = 12
-#: Longer cells don't widen their column.
+#: List items and cells inside so many others are no longer indented; items keep their marks.
+DEPTH = 30
+#: Longer cells don't widen their column.  What follows them in the row stands in its own column, but lower.
 COLUMN = 40
+#: Columns that would begin further right follow the cell before them.
+WIDTH = 400
+_VISIBILITY = re.compile(r"(?:^|;)visibility:(\w+)")
 
 
 class Flow:
@@ -50,7 +54,7 @@ class Flow:
 
     def __init__(self):
         self.parts: list[str] = []
-        self.lines, self.space = 0, False  # line feeds and the blank still to come
+        self.lines, self.space, self.mark = 0, False, ""  # line feeds, the blank and the list marks still to come
 
     def text(self, text: str, keep_space: bool) -> None:
         if not keep_space:
@@ -66,7 +70,9 @@ class Flow:
     def _settle(self) -> None:
         if self.parts:
             self.parts.append("\n" * self.lines or " " * self.space)
-        self.lines, self.space = 0, False
+        if self.mark:
+            self.parts.append(self.mark)
+        self.lines, self.space, self.mark = 0, False, ""
 
     def line(self, empty: int = 0) -> None:
         self.lines = max(self.lines, 1 + empty)
@@ -84,17 +90,35 @@ class Flow:
 
 
 class Element:
-    __slots__ = ("tag", "seen", "pre", "flow", "rows", "number", "deep")
+    """An open element: ``shown`` if it takes part in the layout, ``seen`` if text directly inside it can be read."""
+
+    __slots__ = ("tag", "shown", "visible", "seen", "closed", "pre", "flow", "rows", "number", "deep", "mark", "span")
 
     def __init__(self, tag: str, parent: Element | None, attributes: dict[str, str]):
         style = _SPACE.sub("", attributes.get("style", "").lower())
-        self.tag = tag
-        self.seen = (parent is None or parent.seen) and tag not in UNSEEN and "hidden" not in attributes and "display:none" not in style \
-            and "visibility:hidden" not in style and not (tag == "dialog" and "open" not in attributes)
+        self.tag, self.mark, self.span = tag, "", (1, 1)
+        self.shown = (parent is None or parent.shown) and tag not in UNSEEN and "hidden" not in attributes and "display:none" not in style \
+            and not (tag == "dialog" and "open" not in attributes)
+        if parent is not None and parent.closed:  # closed details show their first summary alone
+            self.shown = self.shown and tag == "summary" and parent.closed == "details"
+            if tag == "summary":
+                parent.closed = "summarised"
+        self.closed = "details" if tag == "details" and "open" not in attributes else ""
+        said = _VISIBILITY.findall(style)
+        self.visible = parent is None or parent.visible
+        if said and said[-1] != "inherit":
+            self.visible = said[-1] not in ("hidden", "collapse")
+        self.seen = self.shown and self.visible and not self.closed
         self.pre = tag in ("pre", "textarea", "xmp") or parent is not None and parent.pre
         self.flow, self.rows, self.number, self.deep = parent.flow if parent else Flow(), None, None, parent.deep if parent else 0
 
 
+def _span(attributes: dict[str, str], name: str, most: int) -> int:
+    """How many columns or rows a cell spans, at most as many as browsers allow."""
+    said = re.match(r"\s*\+?([0-9]{1,9})", attributes.get(name, ""))
+    return min(int(said[1]), most) if said else 1
+
+
 class Renderer:
     """The open branch of the tree; ``counts`` has the open tags of each table cell or page."""
 
@@ -119,25 +143,37 @@ class Renderer:
                 top.flow.line(1)
             return
         new = Element(tag, top, attributes)
-        if new.seen and tag in BLOCKS:
+        if new.shown and tag in BLOCKS:
             top.flow.line(BLOCKS[tag] if not (tag in ("ul", "ol") and self.counts[-1]["li"]) else 0)
         if tag == "ol":
             first = attributes.get("start", "")
             new.number = int(first) if re.fullmatch(r"-?[0-9]{1,9}", first) else 1
         nested = tag == "li" or tag == "table" or tag in ("td", "th", "caption") and any(e.rows is not None for e in self.open[-4:])
-        if nested and top.deep < DEPTH and new.seen:
+        if nested and top.deep >= DEPTH and tag == "li" and new.shown:
+            new.mark = self._mark()
+            top.flow.mark += new.mark
+        elif nested and top.deep < DEPTH and new.shown:
             new.deep = top.deep + (tag != "table")
             if tag == "table":
                 new.rows = []
             else:
                 new.flow = Flow()
-        if tag == "tr" and (table := self._table()):
-            table.rows.append([])
+                new.span = max(1, _span(attributes, "colspan", 1000)), _span(attributes, "rowspan", 65534)
+        if tag in ("tr", "tbody", "thead", "tfoot") and (table := self._table()):
+            table.rows.append([] if tag == "tr" else None)
         self.open.append(new)
         self.counts[-1][tag] += 1
         if tag in ("td", "th", "caption"):
             self.counts.append(Counter())
 
+    def _mark(self) -> str:
+        """The bullet or number of the next item of the innermost list."""
+        owner = next((e for e in reversed(self.open) if e.tag in ("ol", "ul", "menu")), None)
+        if owner is None or owner.number is None:
+            return "- "
+        owner.number += 1
+        return f"{owner.number - 1}. "
+
     def _table(self) -> Element | None:
         return next((e for e in reversed(self.open[-4:]) if e.rows is not None), None)
 
@@ -184,8 +220,10 @@ class Renderer:
             self.counts.pop()
         self.counts[-1][e.tag] -= 1
         flow = self.open[-1].flow
-        if not e.seen:
+        if not e.shown:
             return e.tag
+        if e.mark:  # still to come if the item has no text
+            flow.mark = flow.mark[:-len(e.mark)]
         if e.rows is not None:
             flow.line(1)
             flow.block(_aligned(e.rows))
@@ -193,15 +231,12 @@ class Renderer:
         elif e.flow is not flow:
             text = e.flow.render()
             if e.tag == "li":
-                owner = next((x for x in reversed(self.open) if x.tag in ("ol", "ul", "menu")), None)
-                mark = "- "
-                if owner is not None and owner.number is not None:
-                    mark, owner.number = f"{owner.number}. ", owner.number + 1
+                mark = self._mark()
                 flow.block(mark + text.replace("\n", "\n" + " " * len(mark)) if text else "")
             elif (table := self._table()) is not None and e.tag != "caption":
-                if not table.rows:
+                if not table.rows or table.rows[-1] is None:
                     table.rows.append([])
-                table.rows[-1].append(text)
+                table.rows[-1].append((text, *e.span))
             else:
                 flow.block(text)
         elif e.tag in BLOCKS:
@@ -214,23 +249,65 @@ class Renderer:
         return self.open[0].flow.render()
 
 
-def _aligned(rows: list[list[str]]) -> str:
-    """Cells in columns of equal width, two blanks apart."""
-    widths: list[int] = []
+def _placed(rows: list[list[tuple[str, int, int]] | None]) -> list[list[tuple[int, int, list[str]]]]:
+    """Each row's cells as first column, column after the last, and lines.  Cells step aside for those that reach down from above."""
+    out, busy = [], []  # columns taken from above: first, after the last, and the row that ends them
     for row in rows:
-        for i, cell in enumerate(row):
-            longest = max(map(len, cell.split("\n")))
-            if i == len(widths):
-                widths.append(0)
-            if longest <= COLUMN:
-                widths[i] = max(widths[i], longest)
+        if row is None:  # a new section, which no cell reaches into
+            busy = []
+            continue
+        at, taken, here = 0, 0, []
+        busy = [b for b in busy if b[2] > len(out)]
+        new = []
+        for text, wide, high in row:
+            while taken < len(busy) and busy[taken][0] <= at:
+                at, taken = max(at, busy[taken][1]), taken + 1
+            here.append((at, at + wide, text.split("\n")))
+            if high != 1:
+                end = len(out) + high if high else len(rows)
+                if new and new[-1][1:] == (at, end):
+                    new[-1] = new[-1][0], at + wide, end
+                else:
+                    new.append((at, at + wide, end))
+            at += wide
+        out.append(here)
+        if new:
+            busy = sorted(busy + new)
+    return out
+
+
+def _aligned(rows: list[list[tuple[str, int, int]] | None]) -> str:
+    """The rows of a table, with the cells of each column below one another and two blanks between columns."""
+    placed = _placed(rows)
+    begun = sorted({cell[0] for row in placed for cell in row})
+    ending: dict[int, dict[int, int]] = {}  # by the column that follows: the longest cell from each first column
+    for row in placed:
+        for first, after, lines in row:
+            following = bisect_left(begun, after)
+            longest = max(map(len, lines))
+            if following < len(begun):
+                cells = ending.setdefault(begun[following], {})
+                cells[first] = max(cells.get(first, 0), longest if longest <= COLUMN else 0)
+    left, last = {}, 0
+    for column in begun:
+        last = left[column] = max([last, *(left[first] + longest + 2 for first, longest in ending.get(column, {}).items())])
     out = []
-    for row in rows:
-        cells = [cell.split("\n") for cell in row]
-        for n in range(max(map(len, cells), default=0)):
-            line = "  ".join((c[n] if n < len(c) else "").ljust(w) for c, w in zip(cells, widths))
-            out.append(line.rstrip())
-    return "\n".join(line for line in out if line)
+    for row in placed:
+        block, top = [], 0  # lines of this row, and the one where the next cell begins
+        for first, _, lines in row:
+            if lines == [""]:
+                continue
+            at = left[first]
+            if at > WIDTH:
+                at = len(block[top]) + 2 if block else 0
+            if any(len(line) + 2 > at for line in block[top:top + len(lines)]):
+                top = len(block)
+            block += [""] * (top + len(lines) - len(block))
+            for i, line in enumerate(lines, top):
+                if line:
+                    block[i] = block[i].ljust(at) + line
+        out += block
+    return "\n".join(line.rstrip() for line in out if line.strip())
 
 
 def page_text(source: str) -> str:

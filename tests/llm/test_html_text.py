@@ -17,6 +17,12 @@ CASES = {
     "<textarea>a <b>c</textarea>": "a <b>c", "<div><table><tr><td>a</div>b</table>c</div>d": "ab\n\nc\nd", "<select><option>a<option>b</select>": "a\nb",
     "<h1>T</h1>text<hr>more": "T\n\ntext\n\nmore", "x<title>İ</title>y": "xy",
     "x<title>İ</TITLE>y": "xy", "İ<SCRIPT>a</SCRIPT>b<style>c</STYLE >d<textarea>e</TextArea>f": "İbdef",
+    "<div style='visibility:hidden'>a<p style='visibility: visible'>b</p>c</div>d": "b\n\nd", "<div style='display:none'>a<p style='visibility:visible'>b</div>d": "d",
+    "<details>a<summary>b <i>c</i></summary><p>d<summary>e</summary></details>f": "b c\nf", "<details open><summary>b</summary>d</details>f": "b\nd\nf",
+    "<table><tr><td colspan=2>ab<td>c<tr><td>d<td>e<td>f</table>": "ab    c\nd  e  f", "<table><tr><td rowspan=2>ab<td>c<tr><td>d<tr><td>e<td>f</table>": "ab  c\n    d\ne   f",
+    "<table><tr><td rowspan=0>a<td>b<tr><td>c<tbody><tr><td>d<td>e</table>": "a  b\n   c\nd  e",
+    f"<table><tr><td>{'x' * 50}<td>b<td>c<tr><td>dd<td>e<td>f</table>": f"{'x' * 50}\n    b  c\ndd  e  f",
+    "<table><tr><td colspan=2>a long title<td>c<tr><td>d<td>e<td>f</table>": "a long title  c\nd  e          f",
 }
 
 
@@ -25,6 +31,13 @@ def test_layout(source):
     assert page_text(source) == CASES[source]
 
 
+def test_deep_lists_and_wide_tables():
+    deep = page_text("<ol><li>x<li></li>" * 60 + "<li>y<li><li>z")
+    assert deep.count(". x") == 60 and deep.count(". y") == 1 and deep.count(". z") == 1
+    cells = "".join(f"<td>{i:030d}" for i in range(100))
+    assert page_text(f"<table><tr>{cells}<tr>{cells}</table>").split() == [f"{i:030d}" for i in range(100)] * 2
+
+
 def test_any_tag_soup_keeps_its_visible_words():
     """Random, mostly broken markup, made up for the test."""
     rnd = random.Random(3)
@@ -41,7 +54,8 @@ def test_any_tag_soup_keeps_its_visible_words():
 
 
 def test_time_follows_length():
-    for piece in ("<div>", "<li>", "<table><tr><td>x", "<a x='", "<!--", "</p>", "<b></div>", "<p>x", "< ", "<ul><li>x", "<script>", '<a b="c'):
+    for piece in ("<div>", "<li>", "<table><tr><td>x", "<a x='", "<!--", "</p>", "<b></div>", "<p>x", "< ", "<ul><li>x", "<script>", '<a b="c', "<table><tr><td>x<td>y",
+                  "<td colspan=1000 rowspan=9>x", "<table><tr><td rowspan=65534>x<td>y</table>", "<details><summary>x", "<ol><li>x"):
         began = time.time()
         page_text(piece * 20_000)
         assert time.time() - began < 5, piece

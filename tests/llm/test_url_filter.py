@@ -33,6 +33,17 @@ def test_trees_learn_from_the_rules_urls(spark):
     assert wrong <= 2
 
 
+def test_copies_of_a_url_and_domains_of_rules(spark):
+    """Many copies of one URL do not fill the sample, and a domain with blocked paths is not blocked as a whole."""
+    bad = [f"http://shop{i % 30}.net/es/{i}" for i in range(200)] + ["http://shop1.net/es/1"] * 3000
+    good = [f"http://shop{i % 30}.com/es/{i}" for i in range(200)]
+    new = [f"http://shop{i % 30}.net/en/{i}" for i in range(200)]
+    pages = spark.createDataFrame([(u, "x", 1) for u in bad + good + new], "url string, score string, _id int")
+    rows = judge_urls(pages, RULES, sample=300).collect()
+    assert len(rows) == 3600 and rows[0].asDict().keys() == {"url", "_id", "host", "path", "rule", "verdict", "score"}
+    assert sum(r.verdict == "block" for r in rows if r.rule is None) < 20
+
+
 def test_without_examples(spark):
     pages = spark.createDataFrame([("http://a.org/",), (None,)], "url string")
     assert {r.verdict for r in judge_urls(pages, RULES).collect()} == {"allow"}
