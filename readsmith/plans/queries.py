@@ -6,6 +6,8 @@ returns a DataFrame; jobs that also write outputs live in ``readsmith.plans.jobs
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -577,9 +579,12 @@ LINES_SCHEMA = "file_id bigint, line_no bigint, line string"
 FILES_SCHEMA = "file_id bigint, run_id bigint, lane int, mate int, path string, codec string, arrived_at timestamp"
 
 
-def _table_stream(spark: SparkSession, tables_dir: str, name: str, schema: str, max_files: int = 1) -> DataFrame:
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet") \
-        .option("maxFilesPerTrigger", max_files).parquet(tables_dir)
+def _table_stream(spark: SparkSession, tables_dir: str, name: str, schema: str) -> DataFrame:
+    """A table as a stream, be it stored as one file or as a folder of files.
+
+    A plain path has to be a folder here, and a pattern may also match a file.
+    """
+    return spark.readStream.schema(schema).parquet(posixpath.join(tables_dir, f"{name}[.]parquet"))
 
 
 def stream_qc_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:

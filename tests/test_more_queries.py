@@ -405,6 +405,14 @@ def test_qc_stream_survives_restarts_and_split_records(spark):
     assert_same(run_totals(spark, f"{root}/out"), rows_as_dicts(q.stream_qc_per_run(spark, folder)))
 
 
+def test_streams_read_tables_stored_as_folders(spark, tmp_path):
+    folder = folder_of("sf0.001")
+    for name in ["fastq_lines", "fastq_files", "seq_runs"]:
+        spark.read.parquet(f"{folder}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for stream in [q.stream_delivery_lateness, q.stream_qc_per_run]:
+        assert rows_of(stream(spark, str(tmp_path))) == rows_of(stream(spark, folder))
+
+
 def rows_as_dicts(df):
     return [r.asDict() for r in df.collect()]
 
