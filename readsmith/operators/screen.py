@@ -5,22 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readsmith.functions.dna import canonical_kmer, is_acgt, kmers
 from readsmith.functions.headers import pair_id
-from readsmith.operators.align import INDEX_TILE, kmer_index
-from readsmith.operators.kmers import read_chunks
+from readsmith.operators.align import INDEX_TILE
+from readsmith.operators.kmers import coded_kmers
 from readsmith.sources.fasta import tiles
+from readsmith.tables import checkpointed
 
 
-def genome_matches(reads: DataFrame, fasta: DataFrame, k: int = 31) -> DataFrame:
-    """How many windows of ``k`` bases of each read occur in the genome, on either strand: ``path, read_idx, matches``.
+def genome_matches(reads: DataFrame, fasta: DataFrame, k: int = 31, key: str = "id") -> DataFrame:
+    """How many windows of ``k`` bases of each read occur in the genome, on either strand: ``key, matches``.
 
     Reads without such a window give no row.
     """
-    pieces = reads.select("path", "read_idx", F.explode(read_chunks(F.upper("seq"), k)).alias("piece"))
-    windows = pieces.select("path", "read_idx", F.explode(kmers("piece", k)).alias("w")).where(is_acgt("w")).select("path", "read_idx", canonical_kmer("w").alias("kmer"))
-    known = kmer_index(tiles(fasta, INDEX_TILE, k - 1), [k], INDEX_TILE).select(canonical_kmer("kmer").alias("kmer")).distinct()
-    return windows.join(known, "kmer").groupBy("path", "read_idx").agg(F.count(F.lit(1)).alias("matches"))
+    known = coded_kmers(tiles(fasta, INDEX_TILE, k - 1).select(F.col("bases").alias("seq")), k).distinct()
+    return coded_kmers(reads, k, (key,)).join(known, "code").groupBy(key).agg(F.count(F.lit(1)).alias("matches"))
 
 
 def screen(reads: DataFrame, fasta: DataFrame) -> DataFrame:
@@ -31,7 +29,8 @@ def screen(reads: DataFrame, fasta: DataFrame) -> DataFrame:
     """
     is_mate = F.coalesce(F.col("mate").isin(1, 2), F.lit(False))
     alone = F.concat_ws("\n", "path", F.col("read_idx").cast("string"))  # no name holds a line feed
-    found = reads.join(genome_matches(reads, fasta), ["path", "read_idx"], "left") \
+    reads = checkpointed(reads.withColumn("_id", F.monotonically_increasing_id()))  # a short key for every window
+    found = reads.join(genome_matches(reads, fasta, key="_id"), "_id", "left").drop("_id") \
         .withColumn("matches", F.coalesce("matches", F.lit(0)).cast("long")).withColumn("fragment", F.when(is_mate, pair_id("name1")).otherwise(alone))
     key = ["run_id", "lane", "fragment"]
     decided = found.groupBy(*key).agg(
