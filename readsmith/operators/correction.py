@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from readsmith.functions.dna import canonical_kmer, is_acgt, kmers, reverse_complement
-from readsmith.operators.kmers import CHUNK, frequent_kmers, read_chunks
+from readsmith.functions.dna import reverse_complement
+from readsmith.operators.kmers import coded_kmers, frequent_kmers
 from readsmith.tables import checkpointed
 
 #: Letters that a walk takes in one round; the rest of a walk takes half as many, and so on.
@@ -25,9 +25,8 @@ PROBLEM = ["context", "target", "size"]
 
 def trusted_starts(reads: DataFrame, trusted: DataFrame, k: int, keys: list[str]) -> DataFrame:
     """Where trusted k-mers start in each read that has any: ``keys`` and the ascending array ``starts``."""
-    pieces = reads.select(*keys, F.posexplode(read_chunks("seq", k)).alias("chunk", "piece"))
-    windows = pieces.select(*keys, "chunk", F.posexplode(kmers("piece", k)).alias("at", "w")).where(is_acgt("w"))
-    found = windows.select(*keys, (F.col("chunk") * CHUNK + F.col("at")).alias("start"), canonical_kmer("w").alias("kmer")).join(trusted.select("kmer"), "kmer")
+    codes = coded_kmers(trusted.select(F.col("kmer").alias("seq")), k)
+    found = coded_kmers(reads, k, tuple(keys), starts=True).join(codes, "code")
     return found.groupBy(*keys).agg(F.array_sort(F.collect_list("start")).alias("starts"))
 
 
@@ -99,16 +98,16 @@ def repairs(problems: DataFrame, trusted: DataFrame, k: int, most: int) -> DataF
     return best.where("best.ways = 1").select(*PROBLEM, F.substring("best.text", F.lit(1), F.col("size")).alias("text"), "best.changes")
 
 
-def correct_reads(reads: DataFrame, k: int = 21, min_count: int = 3, most: int = 4, keys: tuple[str, ...] = ("path", "read_idx")) -> DataFrame:
+def correct_reads(reads: DataFrame, k: int = 21, min_count: int = 3, most: int = 4) -> DataFrame:
     """``reads`` with ``seq`` in upper case and repaired, and the number of changed bases in ``corrected``.
 
-    K-mers with at least ``min_count`` occurrences in ``reads`` are trusted, and a stretch gets at most ``most`` changes.  ``keys``
-    tell reads apart.  Reads keep their length; those without a trusted k-mer, and stretches with several equally good repairs, stay.
+    K-mers with at least ``min_count`` occurrences in ``reads`` are trusted, and a stretch gets at most ``most`` changes.
+    Reads keep their length; those without a trusted k-mer, and stretches with several equally good repairs, stay.
     """
     if k % 2 == 0:
         raise ValueError("k must be odd, so that no k-mer is its own reverse complement")
-    keys = list(keys)
-    reads = reads.withColumn("seq", F.upper("seq"))
+    keys = ["_id"]  # a short key for every window
+    reads = checkpointed(reads.withColumn("seq", F.upper("seq")).withColumn("_id", F.monotonically_increasing_id()))
     texts = reads.select(*keys, "seq")
     trusted = checkpointed(frequent_kmers(texts, k, min_count))
     stretches = checkpointed(doubtful_stretches(texts, trusted_starts(texts, trusted, k, keys), k, most, keys))
@@ -119,4 +118,4 @@ def correct_reads(reads: DataFrame, k: int = 21, min_count: int = 3, most: int =
     repaired = F.aggregate("_repairs", F.col("seq"), lambda s, r: F.overlay(s, r["text"], r["start"] + 1, r["size"]))
     out = reads.drop("corrected").join(changes, keys, "left")
     return out.withColumn("seq", F.when(F.col("_repairs").isNull(), F.col("seq")).otherwise(repaired)) \
-        .withColumn("corrected", F.coalesce("corrected", F.lit(0))).drop("_repairs")
+        .withColumn("corrected", F.coalesce("corrected", F.lit(0))).drop("_repairs", "_id")

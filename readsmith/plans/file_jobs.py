@@ -126,7 +126,7 @@ def repair_reads(reads: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = reads.sparkSession
     _new(spark, out_dir)
-    correct_reads(checkpointed(reads)).write.parquet(posixpath.join(out_dir, "reads"))
+    correct_reads(reads).write.parquet(posixpath.join(out_dir, "reads"))
     found = spark.read.parquet(posixpath.join(out_dir, "reads"))
     write_fastq(found, posixpath.join(out_dir, "fastq"), order_by=["path", "read_idx"])
     return found.select("path", "read_idx", "name1", "seq", "phred", "corrected")
