@@ -9,13 +9,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readsmith.functions.dna import canonical_kmer, is_acgt, kmers
 from readsmith.functions.text import sample_key
-from readsmith.operators.kmers import read_chunks
+from readsmith.operators.kmers import coded_kmers
 from readsmith.tables import checkpointed
 
 #: A run keeps this many to twice as many k-mers; fewer only if it has no more.  The standard error is then 0.004 at most.
 SKETCH = 1 << 14
+#: Binary logarithm of how often a run's k-mers may occur on average before it is read twice.
+SPARE = 6
+
+
+def _content(reads: DataFrame, k: int, sketch: int) -> DataFrame:
+    """Distinct hashes of each run's k-mers that begin with at least ``least`` zero bits: ``run_id, least, h``.
+
+    ``least`` comes from the number of windows and leaves at least ``sketch`` hashes if a k-mer occurs up to ``2 ** SPARE``
+    times on average.  Runs with fewer left are taken whole: they have few k-mers for their size.
+    """
+    windows = F.sum(F.greatest(F.length("seq") - k + 1, F.lit(0)))
+    least = F.greatest(F.lit(0), F.floor(F.log2(F.greatest(windows, F.lit(1)) / sketch)) - SPARE).cast("int")
+    runs = checkpointed(reads.groupBy("run_id").agg(least.alias("least")))
+
+    def hashes(of: DataFrame) -> DataFrame:
+        found = coded_kmers(reads.join(F.broadcast(of), "run_id"), k, ("run_id", "least")).select("run_id", "least", F.xxhash64("code").alias("h"))
+        return checkpointed(found.where("least = 0 or shiftrightunsigned(h, 64 - least) = 0").distinct())
+
+    content = hashes(runs)
+    enough = content.groupBy("run_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= sketch)
+    short = checkpointed(runs.where("least > 0").join(enough, "run_id", "left_anti").select("run_id", F.lit(0).alias("least")))
+    if short.isEmpty():
+        return content
+    return content.join(F.broadcast(short), "run_id", "left_anti").unionByName(hashes(short))
 
 
 def run_similarity(reads: DataFrame, runs: DataFrame, k: int = 21, sketch: int = SKETCH) -> DataFrame:
@@ -24,12 +47,10 @@ def run_similarity(reads: DataFrame, runs: DataFrame, k: int = 21, sketch: int =
     ``similarity`` is the share of both runs' distinct canonical k-mers that they have in common: exact for runs of up to
     twice ``sketch`` k-mers, and 1 for equal ones.  ``same_sample`` compares the names in ``runs``, null where one is missing.
     """
-    pieces = reads.select("run_id", F.explode(read_chunks(F.upper("seq"), k)).alias("piece"))
-    windows = pieces.select("run_id", F.explode(kmers("piece", k)).alias("w")).where(is_acgt("w"))
-    content = checkpointed(windows.select("run_id", F.xxhash64(canonical_kmer("w")).alias("h")).distinct())
-    level = F.greatest(F.lit(0), F.floor(F.log2(F.count(F.lit(1)) / sketch))).cast("int")
-    levels = content.groupBy("run_id").agg(level.alias("level"))
-    zeros = 64 - F.length(F.bin("h"))
+    content = _content(checkpointed(reads.select("run_id", "seq")), k, sketch)
+    distinct = F.count(F.lit(1)) * F.pow(F.lit(2.0), F.max("least"))
+    levels = content.groupBy("run_id").agg(F.greatest(F.max("least"), F.floor(F.log2(distinct / sketch))).cast("int").alias("level"))
+    content, zeros = content.drop("least"), 64 - F.length(F.bin("h"))
     kept = checkpointed(content.join(levels, "run_id").withColumn("zeros", zeros).where("zeros >= level"))
     counts = kept.groupBy("run_id", "level", "zeros").agg(F.count(F.lit(1)).alias("n")).groupBy("run_id", "level").agg(F.collect_list(F.struct("zeros", "n")).alias("counts"))
     names = runs.groupBy("run_id").agg(F.max("sample_name").alias("sample_name")).select("run_id", sample_key("sample_name").alias("sample"))

@@ -1,11 +1,12 @@
 """Similarity of runs against their whole k-mer sets."""
 
 import os
+import random
 from collections import defaultdict
 from itertools import combinations
 
 from readsmith.operators.reads import reads_table
-from readsmith.operators.similarity import run_similarity
+from readsmith.operators.similarity import _content, run_similarity
 from readsmith.plans import queries as q
 from readsmith.plans.inputs import Inputs
 from tests import brute as B
@@ -33,3 +34,13 @@ def test_runs_compared_by_all_their_kmers(spark):
     rough = {(r.run_a, r.run_b): r.similarity for r in run_similarity(reads, t.runs, sketch=400).collect()}
     assert rough[-1, min(content)] == 1
     assert all(abs(rough[pair] - row["similarity"]) < 0.12 for pair, row in exact.items())
+
+
+def test_large_runs_keep_a_share_of_their_kmers(spark):
+    rnd = random.Random(3)
+    text = lambda n: "".join(rnd.choice("ACGT") for _ in range(n))
+    once, repeated = [(1, text(500)) for _ in range(40)], [(2, text(500))] * 2000
+    found = _content(spark.createDataFrame(once + repeated, "run_id long, seq string"), 21, 4).groupBy("run_id").count()
+    counts = dict(found.collect())
+    assert 4 <= counts[1] < 1000  # of 19,200
+    assert counts[2] == 480  # few for its size, so all of them
