@@ -159,3 +159,20 @@ def test_reads_join_their_files_and_runs_without_a_shuffle(spark, sf01):
     records = spark.range(1000).selectExpr("id file_id", "id read_idx", "'@a' name1", "'A' seq", "'+' name2", "'I' phred")
     plan = reads_table(records, t.files, t.runs)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+
+
+def test_records_are_not_shuffled_by_file(spark, sf01, tmp_path):
+    """Tables of a row per file are broadcast however large Spark takes them for, as one file may hold most records."""
+    from readsmith.plans import queries as q
+    from readsmith.sources.fastq_text import read_fastq
+
+    (tmp_path / "a.fastq").write_text("@a\nACGT\n+\nIIII\n")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(limit, "-1")
+    try:
+        for df in (q.fastq_parse(spark, sf01), read_fastq(spark, str(tmp_path))):
+            assert "SortMergeJoin" not in df._jdf.queryExecution().executedPlan().toString()
+        plan = q.max_info_trim(spark, sf01)._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[0]
+        assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+    finally:
+        spark.conf.unset(limit)
