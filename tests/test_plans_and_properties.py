@@ -176,3 +176,10 @@ def test_records_are_not_shuffled_by_file(spark, sf01, tmp_path):
         assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
     finally:
         spark.conf.unset(limit)
+
+
+def test_fastq_files_are_read_once_after_their_lines_are_counted(spark, tmp_path):
+    (tmp_path / "a.fastq").write_text("@a\nACGT\n+\nIIII\n\n\n")
+    found = read_fastq(spark, str(tmp_path))
+    assert _plan(found).count("FileScan text") == 1
+    assert [tuple(r) for r in found.collect()] == [("a.fastq", 0, "@a", "ACGT", "+", "IIII", True, None)]
