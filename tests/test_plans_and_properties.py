@@ -183,3 +183,28 @@ def test_fastq_files_are_read_once_after_their_lines_are_counted(spark, tmp_path
     found = read_fastq(spark, str(tmp_path))
     assert _plan(found).count("FileScan text") == 1
     assert [tuple(r) for r in found.collect()] == [("a.fastq", 0, "@a", "ACGT", "+", "IIII", True, None)]
+
+
+def test_trimmer_chain_looks_for_adapters_once(spark, sf01):
+    from readsmith.plans.inputs import Inputs
+    from readsmith.plans.jobs import trimmer_chain
+
+    t = Inputs(spark, sf01)
+    assert _plan(trimmer_chain(t.records, t.files, t.runs, t.adapters, lines=t.lines)).count("ArrowEvalPython [adapter_start") == 1
+
+
+@given(st.lists(st.tuples(QUAL, st.sampled_from([33, 64])), max_size=8), st.integers(1, 6), st.integers(-3, 30))
+@settings(max_examples=200, deadline=None)
+def test_window_cuts(reads, window, threshold):
+    import pandas as pd
+
+    from readsmith.operators.quality import window_cuts
+
+    def kept(text, offset):
+        q = [ord(c) - offset for c in text]
+        if len(q) < window:
+            return len(q) if sum(q) >= threshold * len(q) else 0
+        return next((i for i in range(len(q) - window + 1) if sum(q[i:i + window]) < window * threshold), len(q))
+
+    texts, offsets = pd.Series([r[0] for r in reads], dtype=object), pd.Series([r[1] for r in reads], dtype="int32")
+    assert window_cuts(texts, offsets, window, threshold).tolist() == [kept(*r) for r in reads]
