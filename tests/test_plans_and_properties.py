@@ -178,6 +178,19 @@ def test_records_are_not_shuffled_by_file(spark, sf01, tmp_path):
         spark.conf.unset(limit)
 
 
+def test_reads_of_a_batch_do_not_meet_by_file(spark, sf01):
+    """The delivery table of a batch comes from a checkpoint, whose size Spark does not know."""
+    from readsmith.operators.reads import reads_table
+    from readsmith.plans.inputs import Inputs
+
+    t, limit = Inputs(spark, sf01), "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(limit, "-1")
+    try:
+        assert "SortMergeJoin" not in _plan(reads_table(t.records, t.files, t.runs))
+    finally:
+        spark.conf.unset(limit)
+
+
 def test_fastq_files_are_read_once_after_their_lines_are_counted(spark, tmp_path):
     (tmp_path / "a.fastq").write_text("@a\nACGT\n+\nIIII\n\n\n")
     found = read_fastq(spark, str(tmp_path))
