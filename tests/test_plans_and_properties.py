@@ -178,6 +178,19 @@ def test_records_are_not_shuffled_by_file(spark, sf01, tmp_path):
         spark.conf.unset(limit)
 
 
+def test_lines_do_not_meet_by_file_to_find_unknown_encodings(spark, sf01):
+    from readsmith.operators.quality import file_offsets
+    from readsmith.plans.inputs import Inputs
+
+    t, limit = Inputs(spark, sf01), "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(limit, "-1")
+    try:
+        plan = _plan(file_offsets(t.records, t.files, t.runs, t.lines))
+    finally:
+        spark.conf.unset(limit)
+    assert not [x for x in plan.splitlines() if "SortMergeJoin" in x and "LeftAnti" in x]
+
+
 def test_reads_of_a_batch_do_not_meet_by_file(spark, sf01):
     """The delivery table of a batch comes from a checkpoint, whose size Spark does not know."""
     from readsmith.operators.reads import reads_table
