@@ -211,6 +211,15 @@ def test_fastq_files_are_read_once_after_their_lines_are_counted(spark, tmp_path
     assert [tuple(r) for r in found.collect()] == [("a.fastq", 0, "@a", "ACGT", "+", "IIII", True, None)]
 
 
+def test_wrapped_lines_are_shuffled_once_before_they_are_stored(spark, monkeypatch):
+    from readsmith.sources import fastq_wrapped
+
+    monkeypatch.setattr(fastq_wrapped, "checkpointed", lambda df: df)
+    lines = spark.createDataFrame([(1, 0, "@a"), (1, 1, "AC")], "file_id long, line_no long, line string")
+    plan = _plan(fastq_wrapped._lines(lines, 4))
+    assert "hashpartitioning(file_id" in plan and not [x for x in plan.splitlines() if "Exchange hashpartitioning" in x and "line_no" in x]
+
+
 def test_trimmer_chain_looks_for_adapters_once(spark, sf01):
     from readsmith.plans.inputs import Inputs
     from readsmith.plans.jobs import trimmer_chain
