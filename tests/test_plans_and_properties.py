@@ -211,6 +211,13 @@ def test_fastq_files_are_read_once_after_their_lines_are_counted(spark, tmp_path
     assert [tuple(r) for r in found.collect()] == [("a.fastq", 0, "@a", "ACGT", "+", "IIII", True, None)]
 
 
+def test_lines_of_a_file_are_shuffled_once_before_they_are_sorted(spark, tmp_path):
+    (tmp_path / "a.fastq").write_text("@a\nAC\n+\nII\n")
+    to_scan = _plan(read_fastq(spark, str(tmp_path))).partition("FileScan text")[0]
+    assert to_scan.count("Exchange hashpartitioning") == 1
+    assert "Aggregate" not in to_scan.partition("Exchange hashpartitioning")[2]
+
+
 def test_wrapped_lines_are_shuffled_once_before_they_are_stored(spark, monkeypatch):
     from readsmith.sources import fastq_wrapped
 
